@@ -1,0 +1,39 @@
+"""DuckDB statements of what the main queries return, kept beside their Spark code.
+
+They restate each query's definition in plain SQL over the raw tables
+(registered as views under their table names) and serve as independent test
+oracles. Statements built on another query's result name it as a view; the
+``compose`` helper inlines that view as a common table expression.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load(name: str) -> str:
+    """Text of ``pocketyield/operators/<name>.sql``."""
+    return resources.files("pocketyield.operators").joinpath(f"{name}.sql").read_text()
+
+
+def _strip_with(sql: str) -> str:
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
+    body = "\n".join(lines).strip()
+    return body[len("WITH"):].strip() if body.upper().startswith("WITH") else body
+
+
+def compose(sql: str, **views: str) -> str:
+    """``sql`` with each named view defined inline as a CTE (views listed in dependency order)."""
+    ctes = ",\n".join(f"{name} AS (\n{text}\n)" for name, text in views.items())
+    body = "\n".join(ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")).strip()
+    if body.upper().startswith("WITH"):
+        return f"WITH {ctes},\n{_strip_with(body)}"
+    return f"WITH {ctes}\n{body}"
+
+
+def swap_yields_sql() -> str:
+    return load("swap_yields")
+
+
+def window_yields_sql() -> str:
+    return compose(load("window_yields"), swap_yields=swap_yields_sql())
