@@ -24,3 +24,26 @@ def window_start(ts: str | Column, width: str = HALF_HOUR) -> Column:
     """Start of the tumbling window ``[start, start + width)`` holding ``ts`` (keeps TIMESTAMP_NTZ)."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.window(c, width).start
+
+
+def epoch_seconds(ts: str) -> Column:
+    """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ column, independent of the session zone."""
+    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """``end - start`` in seconds as a double (microsecond precision) for TIMESTAMP_NTZ columns."""
+    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)") / F.lit(1_000_000.0)
+
+
+def as_instant(ts: str) -> Column:
+    """A TIMESTAMP_NTZ holding UTC as the same instant in TIMESTAMP type (no session-zone shift).
+
+    Streaming watermarks need TIMESTAMP; this keeps window boundaries on UTC.
+    """
+    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)"))
+
+
+def as_utc_wallclock(ts: Column) -> Column:
+    """A TIMESTAMP instant as TIMESTAMP_NTZ holding its UTC wall-clock time (no session-zone shift)."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -14,6 +14,8 @@ fees positive; 0/0 and missing reserves leave the yield null, and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,17 @@ AGGREGATE_COLUMNS = [
 ]
 
 
-def window_aggregates(swap_yields: DataFrame, width: str = HALF_HOUR) -> DataFrame:
+def window_aggregates(swap_yields: DataFrame, width: str = HALF_HOUR, carry: Sequence[str] = ()) -> DataFrame:
     """Every non-empty window of every pool with its aggregates, incomplete ones included.
 
     ``swap_yields`` needs pool, evt_block_time, symbol0, symbol1, fee_usd,
     reserves_usd, low_tick and top_tick. ``evt_block_time`` of the result is
-    the window start.
+    the window start. ``carry`` names further per-pool attributes (such as
+    token0 or fee) to keep; they are constant per pool, so they ride along as
+    grouping keys.
     """
     keyed = swap_yields.withColumn("_start", window_start("evt_block_time", width))
-    grouped = keyed.groupBy("pool", "_start", "symbol0", "symbol1").agg(
+    grouped = keyed.groupBy("pool", "_start", "symbol0", "symbol1", *carry).agg(
         F.count(F.lit(1)).alias("swaps"),
         F.coalesce(F.sum("fee_usd"), F.lit(0.0)).alias("fee_usd"),
         F.avg("reserves_usd").alias("reserves_usd"),
@@ -52,12 +56,12 @@ def window_aggregates(swap_yields: DataFrame, width: str = HALF_HOUR) -> DataFra
     )
     return grouped.withColumnRenamed("_start", "evt_block_time").withColumn(
         "yield_per_dollar", amounts.window_yield(F.col("fee_usd"), F.col("reserves_usd"))
-    ).select(*AGGREGATE_COLUMNS)
+    ).select(*AGGREGATE_COLUMNS, *carry)
 
 
-def complete_windows(aggregates: DataFrame) -> DataFrame:
+def complete_windows(aggregates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Windows with no null output column (infinite yields stay), in the window table's columns."""
-    return aggregates.dropna(how="any", subset=WINDOW_YIELD_COLUMNS).select(*WINDOW_YIELD_COLUMNS)
+    return aggregates.dropna(how="any", subset=WINDOW_YIELD_COLUMNS).select(*WINDOW_YIELD_COLUMNS, *carry)
 
 
 def window_yields(swap_yields: DataFrame, width: str = HALF_HOUR) -> DataFrame:

@@ -140,27 +140,45 @@ def with_usd_values(df: DataFrame) -> DataFrame:
     return df.withColumn("yield_per_dollar", amounts.safe_ratio(F.col("fee_usd"), F.col("reserves_usd")))
 
 
-def valued_swaps(
+def known_pool_swaps(tables: SwapTables, rule: str = "compat", events: DataFrame | None = None) -> DataFrame:
+    """First deliveries of pools in the pool table, with pool attributes and the tick range."""
+    pools = dimensions.normalize_pools(tables.pool_created)
+    if events is None:
+        events = first_deliveries(tables.swap_events)
+    df = lookup_join(events.withColumnRenamed("contract_address", "pool"), pools, ["pool"], "inner")
+    return with_tick_range(df, rule)
+
+
+def known_token_swaps(
     tables: SwapTables,
     rule: str = "compat",
     pools: DataFrame | None = None,
     events: DataFrame | None = None,
 ) -> DataFrame:
-    """First deliveries of known pools with all intermediate columns of the yield computation.
+    """First deliveries of known pools whose tokens both have decimals, with reserves and fees in tokens.
 
     ``pools`` (column ``pool``) restricts the pool dimension before the fact-side
-    join; ``events`` replaces the deduplicated feed (for already-clean input such
-    as a stream that drops repeats itself).
+    join; ``events`` replaces the deduplicated feed (for input that is already
+    one row per event, such as a stream that drops repeats itself).
     """
     meta = dimensions.known_pools(tables.pool_created, tables.erc20_tokens).drop("pair")
     if pools is not None:
         meta = meta.join(pools.select("pool").distinct(), "pool", "left_semi")
     if events is None:
         events = first_deliveries(tables.swap_events)
-    events = events.withColumnRenamed("contract_address", "pool")
-    df = lookup_join(events, meta, ["pool"], "inner")
+    df = lookup_join(events.withColumnRenamed("contract_address", "pool"), meta, ["pool"], "inner")
     df = with_range_prices(with_tick_range(with_numbers(df), rule))
-    df = with_fees(with_reserves(df))
+    return with_fees(with_reserves(df))
+
+
+def valued_swaps(
+    tables: SwapTables,
+    rule: str = "compat",
+    pools: DataFrame | None = None,
+    events: DataFrame | None = None,
+) -> DataFrame:
+    """``known_token_swaps`` plus each token's USD price of the day, USD values and yield per dollar."""
+    df = known_token_swaps(tables, rule, pools, events)
     return with_usd_values(with_day_prices(df, tables.token_prices_daily))
 
 
