@@ -11,7 +11,9 @@ WITH deliveries AS (
         TRY_CAST(amount0 AS DOUBLE) AS amount0,
         TRY_CAST(amount1 AS DOUBLE) AS amount1,
         row_number() OVER (
-            PARTITION BY lower(trim(evt_tx_hash)), evt_index ORDER BY ingest_time
+            PARTITION BY lower(trim(evt_tx_hash)), evt_index ORDER BY swap_events.ingest_time NULLS LAST, swap_events.evt_block_time NULLS LAST,
+                     lower(trim(swap_events.contract_address)) NULLS LAST, swap_events.amount0 NULLS LAST,
+                     swap_events.amount1 NULLS LAST, swap_events.liquidity NULLS LAST, swap_events.tick NULLS LAST
         ) AS delivery
     FROM swap_events
 ),

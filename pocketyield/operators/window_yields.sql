@@ -1,26 +1,7 @@
--- Thirty-minute pool windows over the per-swap yield rows (a view named
--- swap_yields), in DuckDB SQL, as an independent statement of window_yields.
-WITH windows AS (
-    SELECT
-        pool,
-        time_bucket(INTERVAL 30 MINUTE, evt_block_time) AS evt_block_time,
-        symbol0,
-        symbol1,
-        coalesce(sum(fee_usd), 0e0) AS fee_usd,
-        avg(reserves_usd) AS reserves_usd,
-        min(low_tick) AS low_tick,
-        max(top_tick) AS top_tick
-    FROM swap_yields
-    GROUP BY pool, time_bucket(INTERVAL 30 MINUTE, evt_block_time), symbol0, symbol1
-),
-rated AS (
-    SELECT *,
-           CASE WHEN reserves_usd = 0 AND fee_usd > 0 THEN 'Infinity'::DOUBLE
-                WHEN reserves_usd <> 0 THEN fee_usd / reserves_usd END AS yield_per_dollar
-    FROM windows
-)
+-- Complete windows: the window aggregates (view window_aggregates) with no
+-- null output column.
 SELECT pool, evt_block_time, symbol0, symbol1, fee_usd, reserves_usd, low_tick, top_tick, yield_per_dollar
-FROM rated
+FROM window_aggregates
 WHERE pool IS NOT NULL AND symbol0 IS NOT NULL AND symbol1 IS NOT NULL
   AND reserves_usd IS NOT NULL AND low_tick IS NOT NULL AND top_tick IS NOT NULL
   AND yield_per_dollar IS NOT NULL

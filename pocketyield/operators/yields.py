@@ -22,6 +22,8 @@ from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS
 from pocketyield.sources.tables import SwapTables
 
 KEY = ["evt_tx_hash", "evt_index"]
+EVENT_POOL_COLUMNS = ["pool", "fee", "tickSpacing", "token0", "token1"]
+EVENT_TOKEN_COLUMNS = [*EVENT_POOL_COLUMNS, "symbol0", "decimals0", "symbol1", "decimals1"]
 
 
 def events_by_pool(swap_events: DataFrame) -> DataFrame:
@@ -33,25 +35,21 @@ def join_pools(swap_events: DataFrame, pool_created: DataFrame) -> DataFrame:
     """Every event with its pool's fee tier, spacing and tokens (nulls for an unknown pool)."""
     events = events_by_pool(swap_events).select(*KEY, "pool")
     pools = dimensions.normalize_pools(pool_created)
-    return lookup_join(events, pools, ["pool"], "left").select(*KEY, *dimensions.POOL_COLUMNS)
+    return lookup_join(events, pools, ["pool"], "left").select(*KEY, *EVENT_POOL_COLUMNS)
 
 
 def join_tokens(swap_events: DataFrame, pool_created: DataFrame, erc20_tokens: DataFrame) -> DataFrame:
     """Every event with pool attributes plus both tokens' symbols and decimals (nulls when unknown)."""
     events = events_by_pool(swap_events).select(*KEY, "pool")
     meta = dimensions.pool_token_metadata(pool_created, erc20_tokens).drop("pair")
-    return lookup_join(events, meta, ["pool"], "left").select(
-        *KEY, *dimensions.POOL_COLUMNS, "symbol0", "decimals0", "symbol1", "decimals1"
-    )
+    return lookup_join(events, meta, ["pool"], "left").select(*KEY, *EVENT_TOKEN_COLUMNS)
 
 
 def filter_known_tokens(swap_events: DataFrame, pool_created: DataFrame, erc20_tokens: DataFrame) -> DataFrame:
     """Events whose pool is known and whose two tokens both have decimals."""
     events = events_by_pool(swap_events).select(*KEY, "pool")
     meta = dimensions.known_pools(pool_created, erc20_tokens).drop("pair")
-    return lookup_join(events, meta, ["pool"], "inner").select(
-        *KEY, *dimensions.POOL_COLUMNS, "symbol0", "decimals0", "symbol1", "decimals1"
-    )
+    return lookup_join(events, meta, ["pool"], "inner").select(*KEY, *EVENT_TOKEN_COLUMNS)
 
 
 def with_numbers(df: DataFrame) -> DataFrame:

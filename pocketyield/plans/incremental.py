@@ -84,8 +84,8 @@ def _day_range(days: list[dt.date]) -> F.Column:
     return cond
 
 
-def merge_new_swaps(tables: SwapTables, batch: DataFrame, store_dir: str, rule: str = "compat") -> None:
-    """Append the per-swap rows of ``batch`` whose event keys are not yet stored.
+def merge_new_swaps(tables: SwapTables, batch: DataFrame, store_dir: str, rule: str = "compat") -> list[dt.date]:
+    """Append the per-swap rows of ``batch`` whose event keys are not yet stored; return their days.
 
     Only key columns of the stored table are scanned, restricted to the
     batch's days by partition pruning.
@@ -94,12 +94,22 @@ def merge_new_swaps(tables: SwapTables, batch: DataFrame, store_dir: str, rule:
     path = os.path.join(store_dir, SWAP_STORE)
     rows = yields.swap_yields(tables.with_swaps(batch), rule).withColumn("day", utc_day("evt_block_time"))
     rows = rows.checkpoint(eager=True)
+    days = _days_of(rows)
     stored = read_if_exists(spark, path)
     if stored is not None:
-        days = _days_of(rows)
         stored_keys = stored.where(F.col("day").isin(days)).select("day", *KEY)
         rows = lookup_join(rows, stored_keys, ["day", *KEY], "left_anti")
     append_table(rows.select(*SWAP_YIELD_COLUMNS, "day"), path, ["day"])
+    return days
+
+
+def rollup_stored_days(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
+    """Recompute the window store's partitions for ``days`` from the per-swap store."""
+    if not days:
+        return
+    swaps = spark.read.parquet(os.path.join(store_dir, SWAP_STORE)).where(F.col("day").isin(days))
+    aggregates = rollup.window_aggregates(swaps).withColumn("day", utc_day("evt_block_time"))
+    replace_partitions(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
 
 
 def incremental_swap_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:

@@ -8,11 +8,12 @@ query restarts where it left off.
   event key (``merge_new_swaps``). A replayed batch after a restart finds its
   keys already stored and adds nothing, so every event lands exactly once,
   however late a repeat delivery arrives.
-- Windows: a streaming aggregation keyed by pool and 30-minute window, with a
-  watermark on block time wide enough for events landing up to the lateness
-  limit, and a watermark-bounded dedup so repeated deliveries count once.
-  Updated windows are upserted into the day-partitioned window store, and the
-  latest-snapshot table is rebuilt from that store after every micro-batch.
+- Windows: each micro-batch is merged into the per-swap store the same way,
+  then the window store's day partitions touched by the new rows are
+  recomputed from the per-swap store. Late events (any lateness) update their
+  windows; repeats never count twice because the per-swap store holds one row
+  per event. The latest-snapshot table is rebuilt from the window store after
+  every micro-batch.
 """
 
 from __future__ import annotations
@@ -20,21 +21,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pocketyield.functions import amounts
-from pocketyield.functions.timebuckets import HALF_HOUR, as_instant, as_utc_wallclock, utc_day
-from pocketyield.operators import reports, rollup, yields
-from pocketyield.operators.dedup import normalize_events
-from pocketyield.plans.incremental import WINDOW_STORE, merge_new_swaps, stored_swaps, stored_windows
-from pocketyield.plans.storage import read_if_exists, replace_partitions, write_table
+from pocketyield.operators import reports
+from pocketyield.plans.incremental import merge_new_swaps, rollup_stored_days, stored_swaps, stored_windows
+from pocketyield.plans.storage import read_if_exists, write_table
 from pocketyield.sources.schemas import SWAP_EVENTS
 from pocketyield.sources.tables import SwapTables
 
-# Watermark on block time: events may land up to 3 days late; one more day of margin.
-DEFAULT_LATENESS = "4 days"
-
 
 def swap_event_stream(
     spark: SparkSession, folder: str, file_glob: str = "swap_events*.parquet", files_per_trigger: int = 1
@@ -73,68 +67,32 @@ def streaming_swap_yields(
     return stored_swaps(stream.sparkSession, store_dir)
 
 
-def window_contributions(tables: SwapTables, stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming 30-minute window aggregates per pool from the raw feed, repeats counted once."""
-    events = normalize_events(stream).withColumn("_event_time", as_instant("evt_block_time"))
-    first = events.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(["evt_tx_hash", "evt_index"])
-    valued = yields.valued_swaps(tables, events=first)
-    grouped = valued.groupBy("pool", F.window("_event_time", HALF_HOUR), "symbol0", "symbol1").agg(
-        F.count(F.lit(1)).alias("swaps"),
-        F.sum("fee_usd").alias("_fee_sum"),
-        F.avg("reserves_usd").alias("reserves_usd"),
-        F.min("low_tick").alias("low_tick"),
-        F.max("top_tick").alias("top_tick"),
-    )
-    return grouped.select(
-        "pool",
-        as_utc_wallclock(F.col("window.start")).alias("evt_block_time"),
-        "symbol0",
-        "symbol1",
-        "swaps",
-        F.coalesce("_fee_sum", F.lit(0.0)).alias("fee_usd"),
-        "reserves_usd",
-        "low_tick",
-        "top_tick",
-    ).withColumn("yield_per_dollar", amounts.window_yield(F.col("fee_usd"), F.col("reserves_usd")))
-
-
-def upsert_windows(updated: DataFrame, store_dir: str) -> None:
-    """Replace stored windows by their updated aggregates, rewriting only the days they fall on."""
-    spark = updated.sparkSession
-    path = os.path.join(store_dir, WINDOW_STORE)
-    updated = updated.withColumn("day", utc_day("evt_block_time"))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        days = updated.select("day").distinct()
-        kept = stored.join(days, "day", "left_semi").join(
-            updated.select("pool", "evt_block_time"), ["pool", "evt_block_time"], "left_anti"
-        )
-        updated = kept.unionByName(updated.select(*kept.columns))
-    replace_partitions(updated.select(*rollup.AGGREGATE_COLUMNS, "day"), path, ["day"])
-
-
 def streaming_window_yields(
     tables: SwapTables,
     stream: DataFrame,
     store_dir: str,
     checkpoint_dir: str,
-    lateness: str = DEFAULT_LATENESS,
+    rule: str = "compat",
     snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Run the window stream over everything available, then return the stored window table.
 
-    With ``snapshot_dir``, the latest-snapshot table there is rebuilt after every micro-batch.
+    Each micro-batch merges its first deliveries into the per-swap store and
+    recomputes the window store's partitions for the days it touched, so late
+    events update their windows and repeats never count twice. With
+    ``snapshot_dir``, the latest-snapshot table there is rebuilt after every
+    micro-batch.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_windows(batch, store_dir)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        days = merge_new_swaps(tables, batch, store_dir, rule)
+        rollup_stored_days(spark, store_dir, days)
         if snapshot_dir is not None:
-            write_table(reports.latest_snapshot(stored_windows(batch.sparkSession, store_dir)), snapshot_dir)
+            write_table(reports.latest_snapshot(stored_windows(spark, store_dir)), snapshot_dir)
 
     query = (
-        window_contributions(tables, stream, lateness)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -144,11 +102,11 @@ def streaming_window_yields(
 
 
 def streaming_latest_snapshot(
-    tables: SwapTables, stream: DataFrame, store_dir: str, checkpoint_dir: str, lateness: str = DEFAULT_LATENESS
+    tables: SwapTables, stream: DataFrame, store_dir: str, checkpoint_dir: str, rule: str = "compat"
 ) -> DataFrame:
     """Run the window stream, keeping a latest-snapshot table current; return the snapshot table."""
     snapshot_dir = os.path.join(store_dir, "latest_snapshot")
-    streaming_window_yields(tables, stream, store_dir, checkpoint_dir, lateness, snapshot_dir)
+    streaming_window_yields(tables, stream, store_dir, checkpoint_dir, rule, snapshot_dir)
     snapshot = read_if_exists(stream.sparkSession, snapshot_dir)
     if snapshot is None:
         return reports.latest_snapshot(stored_windows(stream.sparkSession, store_dir))
