@@ -4,7 +4,7 @@ Features are window functions over each pool's rows in time order, so every
 prediction uses only that pool's earlier rows. Fitting is distributed: the
 window forecaster scores all candidate blends in one aggregation pass and
 keeps the best (a handful of numbers reach the driver), and the trend
-classifier is a Spark ML logistic regression.
+classifier chooses among Spark ML models on a held-out month.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 import itertools
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -64,20 +64,19 @@ def yield_forecast(windows: DataFrame, start: dt.date = FORECAST_START) -> DataF
     )
 
 
-def yield_trend_classifier(daily: DataFrame, start: dt.date = FORECAST_START) -> DataFrame:
-    """Whether each pool's daily yield rises the next calendar day, for labelled pool-days from ``start`` on.
+VALIDATION_DAYS = 31
+TREND_FEATURES = ["f_level", "f_vs_week", "f_change", "f_had_yesterday", "f_week_days", "f_active_share"]
 
-    A pool-day is labelled when the day after it lies within the data; its
-    label is true when the pool has a finite yield that next day and it is
-    higher. A logistic regression on the pool's recent level, change and
-    activity is trained on days before ``start``.
-    """
+
+def _trend_rows(daily: DataFrame) -> tuple[DataFrame, dt.date | None]:
+    """Finite-yield pool-days with their label and features, and the last day of the data."""
     finite = daily.where(amounts.is_finite(F.col("yield_per_dollar"))).withColumns(
         {"day": utc_day("evt_block_time"), "_z": _log_yield()}
     )
     finite = finite.withColumn("_d", F.datediff("day", F.lit(dt.date(1970, 1, 1))))
     ordered = Window.partitionBy("pool").orderBy("_d")
     last_week = ordered.rangeBetween(-7, -1)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_day = finite.agg(F.max("day")).first()[0]
     rows = finite.withColumns(
         {
@@ -87,6 +86,8 @@ def yield_trend_classifier(daily: DataFrame, start: dt.date = FORECAST_START) ->
             "_prev_z": F.lag("_z").over(ordered),
             "_week_mean": F.avg("_z").over(last_week),
             "_week_days": F.count(F.lit(1)).over(last_week),
+            "_active": F.count(F.lit(1)).over(so_far),
+            "_first_d": F.min("_d").over(so_far),
         }
     )
     rows = rows.withColumns(
@@ -97,24 +98,66 @@ def yield_trend_classifier(daily: DataFrame, start: dt.date = FORECAST_START) ->
             "f_change": F.when(F.col("_prev_d") == F.col("_d") - 1, F.col("_z") - F.col("_prev_z")).otherwise(0.0),
             "f_had_yesterday": (F.col("_prev_d") == F.col("_d") - 1).cast("double"),
             "f_week_days": F.col("_week_days").cast("double"),
+            "f_active_share": F.col("_active") / (F.col("_d") - F.col("_first_d") + 1),
         }
     ).fillna(0.0, subset=["label", "f_had_yesterday"])
+    return rows, last_day
+
+
+def _candidates() -> dict[str, Pipeline]:
+    assemble = VectorAssembler(inputCols=TREND_FEATURES, outputCol="_raw")
+    scale = StandardScaler(inputCol="_raw", outputCol="features")
+    return {
+        "logistic": Pipeline(
+            stages=[assemble, scale, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]
+        ),
+        "trees": Pipeline(
+            stages=[assemble, GBTClassifier(featuresCol="_raw", labelCol="label", maxIter=30, maxDepth=3, seed=7)]
+        ),
+    }
+
+
+def _accuracy(scored: DataFrame) -> float | None:
+    hit = ((vector_to_array("probability")[1] >= 0.5) == (F.col("label") == 1.0)).cast("double")
+    return scored.agg(F.avg(hit)).first()[0]
+
+
+def yield_trend_classifier(daily: DataFrame, start: dt.date = FORECAST_START) -> DataFrame:
+    """Whether each pool's daily yield rises the next calendar day, for labelled pool-days from ``start`` on.
+
+    A pool-day is labelled when the day after it lies within the data; its
+    label is true when the pool has a finite yield that next day and it is
+    higher. Features are the pool's recent level, change and activity.
+    Candidates (a logistic regression, gradient-boosted trees and the
+    training set's base rate) are compared on the last month before
+    ``start``; the best is refitted on all days before ``start``. The base
+    rate is kept unless a model beats it on that month.
+    """
+    rows, last_day = _trend_rows(daily)
     labelled = rows.where(F.col("day") < F.lit(last_day)) if last_day is not None else rows.limit(0)
-    features = ["f_level", "f_vs_week", "f_change", "f_had_yesterday", "f_week_days"]
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
-    )
-    start_lit = F.lit(start)
-    model = pipeline.fit(labelled.where(F.col("day") < start_lit))
-    scored = model.transform(labelled.where(F.col("day") >= start_lit))
-    probability = vector_to_array("probability")[1]
-    return scored.select(
-        "pool",
-        "day",
-        (probability >= 0.5).alias("rises"),
-        probability.alias("probability"),
-    )
+    train = labelled.where(F.col("day") < F.lit(start)).cache()
+    test = labelled.where(F.col("day") >= F.lit(start))
+    split = start - dt.timedelta(days=VALIDATION_DAYS)
+    fit_part = train.where(F.col("day") < F.lit(split))
+    valid = train.where(F.col("day") >= F.lit(split))
+    base_rate = train.agg(F.avg("label")).first()[0] or 0.0
+    valid_rate = valid.agg(F.avg("label")).first()[0]
+    best_name, best_accuracy = None, None
+    if valid_rate is not None:
+        best_accuracy = valid_rate if base_rate >= 0.5 else 1.0 - valid_rate
+        for name, pipeline in _candidates().items():
+            try:
+                accuracy = _accuracy(pipeline.fit(fit_part).transform(valid))
+            except Exception:
+                continue
+            if accuracy is not None and accuracy > best_accuracy:
+                best_name, best_accuracy = name, accuracy
+    if best_name is None:
+        probability = F.lit(float(base_rate))
+        scored = test
+    else:
+        scored = _candidates()[best_name].fit(train).transform(test)
+        probability = vector_to_array("probability")[1]
+    result = scored.select("pool", "day", (probability >= 0.5).alias("rises"), probability.alias("probability"))
+    train.unpersist()
+    return result
