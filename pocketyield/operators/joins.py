@@ -32,6 +32,7 @@ def lookup_join(
     how: str = "left",
     salt_from: Sequence[str] | None = None,
     max_rows: int | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a dimension on equal ``on`` columns, keeping the fact side whole.
 
@@ -39,11 +40,14 @@ def lookup_join(
     dimension is broadcast when its checked size allows; otherwise both sides
     shuffle on ``on`` plus a salt taken from a hash of ``salt_from`` (default:
     the fact columns ``evt_tx_hash``, ``evt_index``), and the dimension is
-    replicated once per salt value.
+    replicated once per salt value. ``small`` passes a size check already made
+    on the same dimension.
     """
     spark = fact.sparkSession
     limit = session.broadcast_max_rows(spark) if max_rows is None else max_rows
-    if fits_broadcast(dim, limit):
+    if small is None:
+        small = fits_broadcast(dim, limit)
+    if small:
         return fact.join(F.broadcast(dim), list(on), how)
     buckets = session.salt_buckets(spark)
     salt_cols = list(salt_from or ("evt_tx_hash", "evt_index"))

@@ -17,7 +17,8 @@ from pocketyield.functions import amounts, ticks
 from pocketyield.functions.timebuckets import utc_day
 from pocketyield.operators import dimensions
 from pocketyield.operators.dedup import first_deliveries
-from pocketyield.operators.joins import lookup_join
+from pocketyield import session
+from pocketyield.operators.joins import fits_broadcast, lookup_join
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS
 from pocketyield.sources.tables import SwapTables
 
@@ -115,8 +116,9 @@ def with_day_prices(df: DataFrame, token_prices_daily: DataFrame) -> DataFrame:
     p0 = prices.select(F.col("token").alias("token0"), "day", F.col("price").alias("token0_price"))
     p1 = prices.select(F.col("token").alias("token1"), "day", F.col("price").alias("token1_price"))
     df = df.withColumn("day", utc_day("evt_block_time"))
-    df = lookup_join(df, p0, ["token0", "day"], "left")
-    return lookup_join(df, p1, ["token1", "day"], "left")
+    small = fits_broadcast(prices, session.broadcast_max_rows(df.sparkSession))
+    df = lookup_join(df, p0, ["token0", "day"], "left", small=small)
+    return lookup_join(df, p1, ["token1", "day"], "left", small=small)
 
 
 def with_usd_values(df: DataFrame) -> DataFrame:

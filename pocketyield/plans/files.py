@@ -29,9 +29,12 @@ def folder_pair(symbol0: str = "symbol0", symbol1: str = "symbol1") -> Column:
     return F.concat(F.coalesce(F.col(symbol0), F.lit("")), F.lit("_"), F.coalesce(F.col(symbol1), F.lit("")))
 
 
-def _write_csv(df: DataFrame, out_dir: str) -> None:
+def _write_csv(df: DataFrame, out_dir: str, sort_by: str | None = None) -> None:
+    balanced = df.hint("rebalance", *FOLDER_COLUMNS)
+    if sort_by is not None:
+        balanced = balanced.sortWithinPartitions(*FOLDER_COLUMNS, sort_by)
     (
-        df.write.mode("overwrite")
+        balanced.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
@@ -42,12 +45,16 @@ def _write_csv(df: DataFrame, out_dir: str) -> None:
     )
 
 
-def export_swap_files(swap_yields: DataFrame, out_dir: str, count_column: str = "swaps") -> DataFrame:
-    """Write per-swap rows as CSV folders per pair and pool; return rows written per folder."""
+def export_swap_files(swap_yields: DataFrame, out_dir: str) -> DataFrame:
+    """Write per-swap rows as CSV folders per pair and pool; return rows written per folder.
+
+    The counts are a second, narrow pass over the same deterministic plan
+    (pool and symbols only), which costs less than staging every wide row.
+    """
     file_columns = ["evt_block_time", *[c for c in SWAP_YIELD_COLUMNS if c not in ("evt_block_time", "pool")]]
-    staged = swap_yields.withColumn("pair", folder_pair()).checkpoint(eager=True)
-    _write_csv(staged.select(*file_columns, *FOLDER_COLUMNS).sortWithinPartitions(*FOLDER_COLUMNS), out_dir)
-    return staged.groupBy(*FOLDER_COLUMNS).agg(F.count(F.lit(1)).alias(count_column))
+    rows = swap_yields.withColumn("pair", folder_pair())
+    _write_csv(rows.select(*file_columns, *FOLDER_COLUMNS), out_dir)
+    return rows.groupBy(*FOLDER_COLUMNS).agg(F.count(F.lit(1)).alias("swaps"))
 
 
 def export_window_files(windows: DataFrame, out_dir: str) -> DataFrame:
@@ -57,8 +64,7 @@ def export_window_files(windows: DataFrame, out_dir: str) -> DataFrame:
     )
     staged = windows.withColumns({"pair": folder_pair(), "yield_per_dollar": yield_text}).checkpoint(eager=True)
     file_columns = ["evt_block_time", *[c for c in WINDOW_YIELD_COLUMNS if c not in ("evt_block_time", "pool")]]
-    ordered = staged.select(*file_columns, *FOLDER_COLUMNS).sortWithinPartitions(*FOLDER_COLUMNS, "evt_block_time")
-    _write_csv(ordered, out_dir)
+    _write_csv(staged.select(*file_columns, *FOLDER_COLUMNS), out_dir, sort_by="evt_block_time")
     return staged.groupBy(*FOLDER_COLUMNS).agg(F.count(F.lit(1)).alias("windows"))
 
 

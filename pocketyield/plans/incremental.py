@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pocketyield.functions.timebuckets import utc_day
 from pocketyield.operators import dimensions, rollup, yields
 from pocketyield.operators.joins import lookup_join
-from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions
+from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS, SWAP_YIELDS, WINDOW_YIELDS
 from pocketyield.sources.tables import SwapTables
 
@@ -73,13 +73,24 @@ def _days_of(df: DataFrame, column: str = "day") -> list[dt.date]:
 
 
 def _day_range(days: list[dt.date]) -> F.Column:
-    """Block times falling on one of ``days`` (a filter Parquet can prune row groups with)."""
+    """Block times falling on one of ``days``, as one time range per run of consecutive days.
+
+    Plain comparisons on the raw column reach the Parquet reader, which skips
+    row groups outside the ranges.
+    """
+    runs: list[list[dt.date]] = []
+    for day in sorted(days):
+        if runs and day == runs[-1][1] + dt.timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
     cond = F.lit(False)
-    for day in days:
-        start = dt.datetime.combine(day, dt.time())
+    for first, last in runs:
+        start = dt.datetime.combine(first, dt.time())
+        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
         cond = cond | (
             (F.col("evt_block_time") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("evt_block_time") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+            & (F.col("evt_block_time") < F.lit(end).cast("timestamp_ntz"))
         )
     return cond
 
@@ -188,14 +199,9 @@ def backfill_window_yields(
 def build_stores(tables: SwapTables, store_dir: str, rule: str = "compat") -> None:
     """Full build of the per-swap and window stores (replaces both)."""
     swaps = yields.swap_yields(tables, rule).withColumn("day", utc_day("evt_block_time"))
-    swap_path = os.path.join(store_dir, SWAP_STORE)
-    swaps.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(swap_path)
-    stored = tables.swap_events.sparkSession.read.parquet(swap_path)
+    stored = write_table(swaps, os.path.join(store_dir, SWAP_STORE), ["day"])
     aggregates = rollup.window_aggregates(stored).withColumn("day", utc_day("evt_block_time"))
-    window_path = os.path.join(store_dir, WINDOW_STORE)
-    aggregates.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(
-        window_path
-    )
+    write_table(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
 
 
 def changed_token_days(previous_prices: DataFrame, current_prices: DataFrame) -> DataFrame:

@@ -18,9 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` grouped by output partition before a partitioned write.
+
+    Without it every task writes one file per partition value it holds (tasks
+    times partitions small files). The rebalance hint lets adaptive execution
+    split a hot partition value into several right-sized files and merge small
+    ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = balanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -29,7 +40,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to the Parquet table at ``path`` (created if missing)."""
-    writer = df.write.mode("append")
+    writer = balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -42,7 +53,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """
     staged = df.checkpoint(eager=True)
     (
-        staged.write.mode("overwrite")
+        balanced(staged, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
