@@ -45,7 +45,8 @@ def daily_prices(token_prices_daily: DataFrame) -> DataFrame:
 def pool_token_metadata(pool_created: DataFrame, erc20_tokens: DataFrame) -> DataFrame:
     """Pools with both tokens' symbols and decimals and the pair label (null when a token is unknown).
 
-    Both inputs are small dimensions; the token side is broadcast.
+    Both inputs are small dimensions; Spark's planner picks the join from
+    their size statistics.
     """
     pools = normalize_pools(pool_created)
     tokens = normalize_tokens(erc20_tokens)
@@ -55,7 +56,7 @@ def pool_token_metadata(pool_created: DataFrame, erc20_tokens: DataFrame) -> Dat
     t1 = tokens.select(
         F.col("token").alias("token1"), F.col("symbol").alias("symbol1"), F.col("decimals").alias("decimals1")
     )
-    joined = pools.join(F.broadcast(t0), "token0", "left").join(F.broadcast(t1), "token1", "left")
+    joined = pools.join(t0, "token0", "left").join(t1, "token1", "left")
     return joined.withColumn("pair", pair_label("symbol0", "symbol1")).select(*POOL_TOKEN_COLUMNS)
 
 

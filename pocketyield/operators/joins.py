@@ -33,6 +33,7 @@ def lookup_join(
     salt_from: Sequence[str] | None = None,
     max_rows: int | None = None,
     small: bool | None = None,
+    skewed_keys: bool = True,
 ) -> DataFrame:
     """Join ``fact`` to a dimension on equal ``on`` columns, keeping the fact side whole.
 
@@ -41,7 +42,8 @@ def lookup_join(
     shuffle on ``on`` plus a salt taken from a hash of ``salt_from`` (default:
     the fact columns ``evt_tx_hash``, ``evt_index``), and the dimension is
     replicated once per salt value. ``small`` passes a size check already made
-    on the same dimension.
+    on the same dimension. With ``skewed_keys=False`` (keys spread evenly, such
+    as event keys) the large case is a plain shuffled join with no salt.
     """
     spark = fact.sparkSession
     limit = session.broadcast_max_rows(spark) if max_rows is None else max_rows
@@ -49,6 +51,8 @@ def lookup_join(
         small = fits_broadcast(dim, limit)
     if small:
         return fact.join(F.broadcast(dim), list(on), how)
+    if not skewed_keys:
+        return fact.join(dim, list(on), how)
     buckets = session.salt_buckets(spark)
     salt_cols = list(salt_from or ("evt_tx_hash", "evt_index"))
     salted_fact = fact.withColumn(SALT, F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).cast("int"))

@@ -109,7 +109,7 @@ def merge_new_swaps(tables: SwapTables, batch: DataFrame, store_dir: str, rule:
     stored = read_if_exists(spark, path)
     if stored is not None:
         stored_keys = stored.where(F.col("day").isin(days)).select("day", *KEY)
-        rows = lookup_join(rows, stored_keys, ["day", *KEY], "left_anti")
+        rows = lookup_join(rows, stored_keys, ["day", *KEY], "left_anti", skewed_keys=False)
     append_table(rows.select(*SWAP_YIELD_COLUMNS, "day"), path, ["day"])
     return days
 

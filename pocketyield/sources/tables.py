@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pocketyield.sources import schemas
 
@@ -48,6 +49,31 @@ class SwapTables:
         return replace(self, token_prices_daily=token_prices_daily)
 
 
+def read_catalog_table(spark: SparkSession, table_name: str, name: str) -> DataFrame:
+    """Read a raw table registered in the catalog, keeping and typing the declared columns."""
+    schema = schemas.RAW_SCHEMAS[name]
+    df = spark.read.table(table_name)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def load_catalog_tables(
+    spark: SparkSession,
+    swap_events: str,
+    pool_created: str,
+    erc20_tokens: str,
+    token_prices_daily: str,
+    tracked_pools: str | None = None,
+) -> SwapTables:
+    """The raw inputs from catalog tables given by name (``database.table``)."""
+    return SwapTables(
+        swap_events=read_catalog_table(spark, swap_events, "swap_events"),
+        pool_created=read_catalog_table(spark, pool_created, "pool_created"),
+        erc20_tokens=read_catalog_table(spark, erc20_tokens, "erc20_tokens"),
+        token_prices_daily=read_catalog_table(spark, token_prices_daily, "token_prices_daily"),
+        tracked_pools=read_catalog_table(spark, tracked_pools, "tracked_pools") if tracked_pools else None,
+    )
+
+
 def load_tables(spark: SparkSession, folder: str) -> SwapTables:
     """Read all five raw tables from a folder holding ``<name>.parquet`` for each."""
     tracked = table_path(folder, "tracked_pools")

@@ -133,3 +133,35 @@ def test_pools_of_the_tracking_list(hand):
     assert {r["pool"] for r in out} == {POOL_AB}
     assert len(out) == 6
     assert POOL_UW
+
+
+def test_large_dimension_fallback_gives_the_same_rows(spark, odd):
+    from pocketyield import load_tables
+    from pocketyield.operators import rollup
+
+    from compare import assert_same
+
+    tables = load_tables(spark, odd)
+    broadcast = rollup.window_yields(yields.swap_yields(tables)).toPandas()
+    spark.conf.set("pocketyield.broadcast.maxRows", "5")
+    try:
+        salted_plan = yields.swap_yields(tables)
+        plan = salted_plan._jdf.queryExecution().executedPlan().toString()
+        salted = rollup.window_yields(salted_plan).toPandas()
+    finally:
+        spark.conf.unset("pocketyield.broadcast.maxRows")
+    assert "_salt" in plan
+    assert_same(salted, broadcast)
+
+
+def test_catalog_tables_read_like_files(spark, sf001):
+    from pocketyield import load_tables
+    from pocketyield.sources.tables import load_catalog_tables
+
+    files = load_tables(spark, sf001)
+    names = {}
+    for name in ("swap_events", "pool_created", "erc20_tokens", "token_prices_daily"):
+        getattr(files, name).createOrReplaceTempView(f"catalog_{name}")
+        names[name] = f"catalog_{name}"
+    catalog = load_catalog_tables(spark, **names)
+    assert yields.swap_yields(catalog).count() == yields.swap_yields(files).count()
