@@ -29,13 +29,17 @@ def tick_price(tick: Column) -> Column:
 
 
 def low_tick(tick: Column, spacing: Column, rule: str = "compat") -> Column:
-    """Lower end of the spacing-wide range holding ``tick`` under ``rule``."""
+    """Lower end of the spacing-wide range holding ``tick`` under ``rule``.
+
+    Null when the spacing is missing or not positive, instead of a division error.
+    """
+    valid = spacing > 0
     if rule == "floor":
-        return tick - F.pmod(tick, spacing)
+        return F.when(valid, tick - F.pmod(tick, spacing))
     if rule == "compat":
         # tick % spacing keeps the dividend's sign, so tick - rem = trunc(tick/s)*s.
         truncated = tick - (tick % spacing)
-        return F.when(tick < 0, truncated - spacing).otherwise(truncated)
+        return F.when(valid, F.when(tick < 0, truncated - spacing).otherwise(truncated))
     raise ValueError(f"unknown tick rule {rule!r}; expected one of {TICK_RULES}")
 
 

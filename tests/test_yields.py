@@ -165,3 +165,9 @@ def test_catalog_tables_read_like_files(spark, sf001):
         names[name] = f"catalog_{name}"
     catalog = load_catalog_tables(spark, **names)
     assert yields.swap_yields(catalog).count() == yields.swap_yields(files).count()
+
+
+def test_zero_spacing_gives_null_range_not_an_error(spark):
+    df = spark.createDataFrame([(-7, 0), (5, None), (-60, 60)], "tick int, s int")
+    rows = df.select(*ticks.tick_range(F.col("tick"), F.col("s"), "compat")).collect()
+    assert [tuple(r) for r in rows] == [(None, None), (None, None), (-120, -60)]
