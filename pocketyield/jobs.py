@@ -185,6 +185,11 @@ def daily_pool_yields(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_pool_yields(yields.swap_yields(load_tables(spark, folder)))
 
 
+def monthly_pool_yields(spark: SparkSession, folder: str) -> DataFrame:
+    """Yields per pool and calendar month, with the annualised figure."""
+    return daily.monthly_pool_yields(yields.swap_yields(load_tables(spark, folder)))
+
+
 def tracked_swap_yields(spark: SparkSession, folder: str) -> DataFrame:
     """Per-swap yields of the tracked pools only."""
     t = load_tables(spark, folder)

@@ -97,3 +97,22 @@ def price_coverage_gaps(swap_yields: DataFrame) -> DataFrame:
     return missing.groupBy("token", "day", "symbol").agg(F.count(F.lit(1)).alias("swaps")).select(
         "token", "day", "symbol", "swaps"
     )
+
+
+def monthly_pool_yields(swap_yields: DataFrame) -> DataFrame:
+    """Per pool and UTC calendar month: the window rules over the month, plus the yield annualised.
+
+    ``annualized_yield = yield_per_dollar * 365 / days in the month``; months
+    with any null output or a 0/0 yield are dropped, +Infinity is kept.
+    """
+    keyed = swap_yields.withColumn("month", F.trunc(utc_day("evt_block_time"), "month"))
+    grouped = keyed.groupBy("pool", "month", "symbol0", "symbol1").agg(
+        F.count(F.lit(1)).alias("swaps"),
+        F.coalesce(F.sum("fee_usd"), F.lit(0.0)).alias("fee_usd"),
+        F.avg("reserves_usd").alias("reserves_usd"),
+    )
+    rated = grouped.withColumn("yield_per_dollar", amounts.window_yield(F.col("fee_usd"), F.col("reserves_usd")))
+    days = F.dayofmonth(F.last_day("month"))
+    out = rated.withColumn("annualized_yield", F.col("yield_per_dollar") * F.lit(365.0) / days)
+    columns = ["pool", "month", "symbol0", "symbol1", "swaps", "fee_usd", "reserves_usd", "yield_per_dollar", "annualized_yield"]
+    return out.dropna(how="any", subset=columns).select(*columns)

@@ -89,6 +89,7 @@ def statements() -> dict[str, str]:
         "window_aggregates": _with_base("SELECT * FROM window_aggregates"),
         "hourly_pool_yields": _with_base(window_sql, "1 hour"),
         "daily_pool_yields": _with_base(window_sql, "1 day"),
+        "monthly_pool_yields": _with_base(load("monthly_pool_yields")),
         "latest_snapshot": _with_base(latest),
         "pair_windows": _with_base(pair_windows),
         "pair_swaps": _with_base(load("pair_swaps", a=a, b=b)),

@@ -64,7 +64,7 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, ordered: bool = False, date_columns=("day",)) -> None:
+def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, ordered: bool = False, date_columns=("day", "month")) -> None:
     """Same columns in the same order, same rows (as a multiset, or in order), floats to 1e-9 relative."""
     assert list(spark_pdf.columns) == list(duck_pdf.columns), (list(spark_pdf.columns), list(duck_pdf.columns))
     assert len(spark_pdf) == len(duck_pdf), (len(spark_pdf), len(duck_pdf))
