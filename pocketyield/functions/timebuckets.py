@@ -6,6 +6,8 @@ the epoch, which equals alignment to UTC midnight for every width that divides
 24 hours (30 minutes, 1 hour, 1 day).
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,14 +38,13 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)") / F.lit(1_000_000.0)
 
 
-def as_instant(ts: str) -> Column:
-    """A TIMESTAMP_NTZ holding UTC as the same instant in TIMESTAMP type (no session-zone shift).
-
-    Streaming watermarks need TIMESTAMP; this keeps window boundaries on UTC.
-    """
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)"))
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A TIMESTAMP_NTZ literal holding exactly this wall-clock time.
 
-def as_utc_wallclock(ts: Column) -> Column:
-    """A TIMESTAMP instant as TIMESTAMP_NTZ holding its UTC wall-clock time (no session-zone shift)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    Built from text, so neither the Python process zone nor the session zone
+    shifts it (a Python datetime literal would pass through both).
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

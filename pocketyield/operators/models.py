@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pocketyield.functions import amounts
-from pocketyield.functions.timebuckets import utc_day
+from pocketyield.functions.timebuckets import ntz_literal, utc_day
 
 FORECAST_START = dt.date(2024, 6, 1)
 TRAILING_ROWS = (8, 48)
@@ -45,7 +45,7 @@ def yield_forecast(windows: DataFrame, start: dt.date = FORECAST_START) -> DataF
     for k in TRAILING_ROWS:
         feats[f"_mean{k}"] = F.avg("_z").over(ordered.rowsBetween(-k, -1))
     featured = finite.withColumns(feats).where(F.col("_last").isNotNull())
-    cutoff = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    cutoff = ntz_literal(start)
 
     candidates = list(itertools.product(TRAILING_ROWS, [i / BLEND_STEPS for i in range(BLEND_STEPS + 1)]))
 

@@ -28,7 +28,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pocketyield.functions.timebuckets import utc_day
+from pocketyield.functions.timebuckets import ntz_literal, utc_day
 from pocketyield.operators import dimensions, rollup, yields
 from pocketyield.operators.joins import lookup_join
 from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
@@ -64,7 +64,7 @@ def landed_after(swap_events: DataFrame, mark: dt.datetime | None) -> DataFrame:
     """Feed rows landed after ``mark`` (all rows when there is no mark yet)."""
     if mark is None:
         return swap_events
-    return swap_events.where(F.col("ingest_time") > F.lit(mark).cast("timestamp_ntz"))
+    return swap_events.where(F.col("ingest_time") > ntz_literal(mark))
 
 
 def _days_of(df: DataFrame, column: str = "day") -> list[dt.date]:
@@ -89,8 +89,8 @@ def _day_range(days: list[dt.date]) -> F.Column:
         start = dt.datetime.combine(first, dt.time())
         end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
         cond = cond | (
-            (F.col("evt_block_time") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("evt_block_time") < F.lit(end).cast("timestamp_ntz"))
+            (F.col("evt_block_time") >= ntz_literal(start))
+            & (F.col("evt_block_time") < ntz_literal(end))
         )
     return cond
 
@@ -185,8 +185,8 @@ def backfill_window_yields(
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     if not days:
         return spark.createDataFrame([], WINDOW_YIELDS)
-    start = F.lit(dt.datetime.combine(first_day, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    start = ntz_literal(first_day)
+    end = ntz_literal(last_day + dt.timedelta(days=1))
     feed = tables.swap_events.where((F.col("evt_block_time") >= start) & (F.col("evt_block_time") < end))
     swaps = yields.swap_yields(tables.with_swaps(feed), rule)
     aggregates = rollup.window_aggregates(swaps).withColumn("day", utc_day("evt_block_time"))

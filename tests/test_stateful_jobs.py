@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pocketyield import load_tables
+from pocketyield.functions.timebuckets import ntz_literal
 from pocketyield.operators import reports, rollup, yields
 from pocketyield.plans import files, incremental
 from pocketyield.streaming import swaps as streaming
@@ -21,7 +22,7 @@ CUTOFFS = [dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 15), dt.datetime(2024,
 
 
 def landed(tables, cutoff):
-    return tables.with_swaps(tables.swap_events.where(F.col("ingest_time") <= F.lit(cutoff).cast("timestamp_ntz")))
+    return tables.with_swaps(tables.swap_events.where(F.col("ingest_time") <= ntz_literal(cutoff)))
 
 
 def same_rows(left, right, ordered=False):
@@ -39,7 +40,7 @@ def test_incremental_swaps_equal_batch_after_runs_and_restarts(spark, odd_tables
     # A rerun over the same landing, then one after a stop between data and mark.
     incremental.incremental_swap_yields(landed(odd_tables, CUTOFFS[-1]), scratch_dir)
     batch = landed(odd_tables, dt.datetime(2024, 6, 10))
-    incremental.merge_new_swaps(batch, batch.swap_events.where(F.col("ingest_time") > F.lit(CUTOFFS[-1]).cast("timestamp_ntz")), scratch_dir)
+    incremental.merge_new_swaps(batch, batch.swap_events.where(F.col("ingest_time") > ntz_literal(CUTOFFS[-1])), scratch_dir)
     stored = incremental.incremental_swap_yields(odd_tables, scratch_dir)
     expected = yields.swap_yields(odd_tables)
     assert stored.count() == stored.select("evt_tx_hash", "evt_index").distinct().count()
@@ -74,8 +75,8 @@ def test_backfill_rewrites_only_its_days(spark, odd_tables, scratch_dir):
     outside_before = sorted(os.listdir(os.path.join(window_path, "day=2024-02-10")))
     out = incremental.backfill_window_yields(odd_tables, scratch_dir, dt.date(2024, 3, 1), dt.date(2024, 3, 31))
     expected = rollup.window_yields(yields.swap_yields(odd_tables)).where(
-        (F.col("evt_block_time") >= F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz"))
-        & (F.col("evt_block_time") < F.lit(dt.datetime(2024, 4, 1)).cast("timestamp_ntz"))
+        (F.col("evt_block_time") >= ntz_literal(dt.datetime(2024, 3, 1)))
+        & (F.col("evt_block_time") < ntz_literal(dt.datetime(2024, 4, 1)))
     )
     same_rows(expected, out)
     assert sorted(os.listdir(os.path.join(window_path, "day=2024-02-10"))) == outside_before
@@ -154,3 +155,17 @@ def test_streams_survive_restart_and_equal_batch(spark, odd, odd_tables, scratch
     same_rows(expected, again)
     same_rows(yields.swap_yields(odd_tables), streaming.streaming_swap_yields(
         odd_tables, streaming.swap_event_stream(spark, feed), store, os.path.join(scratch_dir, "swap_checkpoint")))
+
+
+def test_marks_and_cutoffs_ignore_the_session_zone(spark, odd_tables, scratch_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        for cutoff in CUTOFFS[:2]:
+            incremental.incremental_swap_yields(landed(odd_tables, cutoff), scratch_dir)
+        mark = incremental.read_mark(spark, scratch_dir, "swap_yields")
+        newest = landed(odd_tables, CUTOFFS[1]).swap_events.agg(F.max("ingest_time")).first()[0]
+        assert mark == newest
+        stored = incremental.incremental_swap_yields(odd_tables, scratch_dir)
+        same_rows(yields.swap_yields(odd_tables), stored)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
