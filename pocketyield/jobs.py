@@ -264,6 +264,20 @@ def top_ranges(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return ranges.top_ranges(range_yields(spark, folder), k)
 
 
+def range_width_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fee a one-dollar position of several widths around each day's opening tick would have earned.
+
+    The per-swap rows feed two branches (opening ticks and earnings), so their
+    narrow columns are checkpointed once instead of deduplicating the feed twice.
+    """
+    columns = [
+        "evt_tx_hash", "evt_index", "pool", "evt_block_time", "tick", "tickSpacing", "liquidity", "fee_usd",
+        "decimals0", "decimals1", "token0_price", "token1_price",
+    ]
+    swaps = yields.swap_yields(load_tables(spark, folder)).select(*columns).checkpoint(eager=True)
+    return ranges.range_width_backtest(swaps)
+
+
 def tick_liquidity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Swaps and active liquidity per pool and tick range."""
     return ranges.tick_liquidity_profile(yields.swap_yields(load_tables(spark, folder)))

@@ -1,7 +1,9 @@
-"""Liquidity pockets: which tick ranges of a pool paid the most per dollar.
+"""Liquidity pockets: which tick ranges of a pool paid the most per dollar,
+and how wide a range would have paid best.
 
-Aggregations are keyed by (pool, low_tick, top_tick), so a busy pool spreads
-over its many ranges; per-pool rankings then run over the small range table.
+Aggregations are keyed by (pool, low_tick, top_tick) or (pool, day, width),
+so a busy pool spreads over its many keys; per-pool rankings then run over
+the small range table.
 """
 
 from __future__ import annotations
@@ -9,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pocketyield.functions import amounts
+from pocketyield.functions import amounts, ticks
+from pocketyield.functions.timebuckets import epoch_seconds, utc_day
+from pocketyield.operators.joins import lookup_join
 
 RANGE_COLUMNS = ["pool", "low_tick", "top_tick", "swaps", "fee_usd", "reserves_usd", "yield_per_dollar"]
 
@@ -59,3 +63,78 @@ def tick_liquidity_profile(swap_yields: DataFrame) -> DataFrame:
             F.max("evt_block_time").alias("last_seen"),
         )
     )
+
+
+BACKTEST_WIDTHS = (0, 1, 2, 5, 10)
+# Log indexes stay below 2^20 per block, so (block second, log index) packs into one BIGINT.
+LOG_INDEX_BITS = 20
+
+
+def opening_ticks(swap_yields: DataFrame) -> DataFrame:
+    """Per pool and UTC day: the tick after the day's first swap, with the pool's spacing, decimals and prices.
+
+    The first swap is the least (block time, log index); packing both into one
+    BIGINT keeps the aggregation a hash aggregation with partial combining.
+    """
+    order_key = epoch_seconds("evt_block_time") * F.lit(1 << LOG_INDEX_BITS) + F.least(
+        F.col("evt_index"), F.lit((1 << LOG_INDEX_BITS) - 1)
+    )
+    return (
+        swap_yields.where(F.col("tick").isNotNull())
+        .withColumns({"day": utc_day("evt_block_time"), "_order": order_key})
+        .groupBy("pool", "day", "tickSpacing", "decimals0", "decimals1", "token0_price", "token1_price")
+        .agg(F.min_by("tick", "_order").alias("open_tick"))
+    )
+
+
+def range_width_backtest(swap_yields: DataFrame, widths: tuple[int, ...] = BACKTEST_WIDTHS) -> DataFrame:
+    """Fee a one-dollar position would have earned per pool, day and range width.
+
+    The position of width ``k`` covers the spacing bucket holding the day's
+    opening tick plus ``k`` buckets on each side, ``[lo, hi)``. Its liquidity
+    per dollar comes from the token amounts one unit of liquidity holds in
+    that range at the opening price and the day's USD prices. Every swap of
+    the day whose tick lies in ``[lo, hi)`` pays the position
+    ``fee_usd * position liquidity / active liquidity`` (a small position
+    beside the reported active liquidity). Days without both prices or with a
+    non-positive position value are left out.
+    """
+    opens = opening_ticks(swap_yields).withColumn("width", F.explode(F.array(*[F.lit(k) for k in widths])))
+    s = F.col("tickSpacing")
+    base = ticks.low_tick(F.col("open_tick"), s, "floor")
+    opens = opens.withColumns({"lo": base - F.col("width") * s, "hi": base + (F.col("width") + 1) * s})
+    r = ticks.sqrt_price(F.col("open_tick"))
+    ra, rb = ticks.sqrt_price(F.col("lo")), ticks.sqrt_price(F.col("hi"))
+    one = F.lit(1.0)
+    value = ticks.token0_reserve(one, r, rb, F.col("decimals0")) * F.col("token0_price") + ticks.token1_reserve(
+        one, r, ra, F.col("decimals1")
+    ) * F.col("token1_price")
+    positions = (
+        opens.withColumn("_value", value)
+        .where(F.col("_value") > 0)
+        .select("pool", "day", "width", "lo", "hi", (one / F.col("_value")).alias("_liquidity_per_dollar"))
+    )
+    swaps = swap_yields.select(
+        "evt_tx_hash", "evt_index", "pool", utc_day("evt_block_time").alias("day"), "tick", "liquidity", "fee_usd"
+    )
+    joined = lookup_join(swaps, positions, ["pool", "day"], "inner")
+    in_range = (F.col("tick") >= F.col("lo")) & (F.col("tick") < F.col("hi"))
+    earned = F.when(
+        in_range & (F.col("liquidity") > 0), F.col("fee_usd") * F.col("_liquidity_per_dollar") / F.col("liquidity")
+    )
+    return (
+        joined.groupBy("pool", "day", "width", "lo", "hi")
+        .agg(
+            F.count(F.when(in_range, True)).alias("swaps_in_range"),
+            F.coalesce(F.sum(earned), F.lit(0.0)).alias("fee_per_dollar"),
+        )
+        .select(
+            "pool",
+            "day",
+            F.col("width").cast("int").alias("width"),
+            F.col("lo").alias("low_tick"),
+            F.col("hi").alias("top_tick"),
+            "swaps_in_range",
+            "fee_per_dollar",
+        )
+    )

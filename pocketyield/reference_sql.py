@@ -160,6 +160,7 @@ def statements() -> dict[str, str]:
         "above_average_ranges": _with_base(load("above_average_ranges"), range_yields=ranges),
         "top_ranges": _with_base(load("top_ranges", k=3), range_yields=ranges),
         "tick_liquidity_profile": _with_base(load("tick_liquidity_profile")),
+        "range_width_backtest": _with_base(load("range_width_backtest")),
         "fee_tier_comparison": _with_base(load("fee_tier_comparison"), "1 day", **daily_view),
         "pool_leaderboard": _with_base(load("pool_leaderboard", k=10), "1 day", **daily_view),
         "pool_volume_usd": _with_base(load("pool_volume_usd")),

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pocketyield import jobs, load_tables
-from pocketyield.operators import analytics, graph, models, quality, reports, rollup, yields
+from pocketyield.operators import analytics, graph, models, quality, ranges, reports, rollup, yields
 from pocketyield.sources import schemas
 
 from conftest import POOL_AB, POOL_XB, POOL_ZZ, build_hand_tables
@@ -222,3 +222,25 @@ def test_top_ranges_ranks(spark, odd, k):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= k
         ys = [r["yield_per_dollar"] for r in rows]
         assert ys == sorted(ys, reverse=True)
+
+
+def test_range_width_backtest_hand_case(hand):
+    out = {
+        (r["pool"], r["day"], r["width"]): r
+        for r in ranges.range_width_backtest(yields.swap_yields(hand), widths=(0, 1)).collect()
+    }
+    # Pool ab opens 2024-01-01 at tick 30 (spacing 60): width 0 covers [0, 60), width 1 covers [-60, 120).
+    def per_unit_value(lo, hi, tick=30):
+        r, ra, rb = (math.sqrt(1.0001 ** t) for t in (tick, lo, hi))
+        return (rb - r) / (rb * r) / 1e18 * 2.0 + (r - ra) / 1e18 * 2.0
+
+    day = dt.date(2024, 1, 1)
+    narrow = out[(POOL_AB, day, 0)]
+    assert (narrow["low_tick"], narrow["top_tick"], narrow["swaps_in_range"]) == (0, 60, 2)
+    assert math.isclose(narrow["fee_per_dollar"], 6.0 / per_unit_value(0, 60) / 1e24, rel_tol=1e-9)
+    wide = out[(POOL_AB, day, 1)]
+    assert (wide["low_tick"], wide["top_tick"], wide["swaps_in_range"]) == (-60, 120, 4)
+    # Swaps at ticks 30, -30 and -60 earn; the one at tick 0 has no active liquidity.
+    expected = (6.0 + 3.0 + 0.6) / per_unit_value(-60, 120) / 1e24
+    assert math.isclose(wide["fee_per_dollar"], expected, rel_tol=1e-9)
+    assert (POOL_AB, dt.date(2024, 1, 2), 0) not in out, "a day without both prices has no position value"
