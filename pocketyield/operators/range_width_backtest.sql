@@ -3,7 +3,7 @@
 WITH s AS (SELECT *, CAST(evt_block_time AS DATE) AS day FROM swap_yields),
 opens AS (
     SELECT pool, day, tickSpacing, decimals0, decimals1, token0_price, token1_price,
-           arg_min(tick, (epoch_us(evt_block_time) // 1000000) * 1048576 + least(evt_index, 1048575)) AS open_tick
+           arg_min(tick, (epoch_us(evt_block_time) // 1000000) * 2147483648 + least(evt_index, 2147483647)) AS open_tick
     FROM s WHERE tick IS NOT NULL
     GROUP BY pool, day, tickSpacing, decimals0, decimals1, token0_price, token1_price
 ),

@@ -66,8 +66,9 @@ def tick_liquidity_profile(swap_yields: DataFrame) -> DataFrame:
 
 
 BACKTEST_WIDTHS = (0, 1, 2, 5, 10)
-# Log indexes stay below 2^20 per block, so (block second, log index) packs into one BIGINT.
-LOG_INDEX_BITS = 20
+# (block second, log index) packed into one BIGINT: 31 bits hold any log index,
+# and block seconds fit the remaining bits until the year 2106.
+LOG_INDEX_BITS = 31
 
 
 def opening_ticks(swap_yields: DataFrame) -> DataFrame:
