@@ -9,8 +9,7 @@ Two range rules are offered:
 - ``"compat"`` (default): with ``q = trunc(t / s)``, ``low = q*s`` for
   ``t >= 0`` and ``(q-1)*s`` for ``t < 0``. A negative tick that is an exact
   multiple of ``s`` therefore gets the range just below it (tick -60 with
-  spacing 60 gives -120..-60). This is the rule the published yield numbers
-  were produced with.
+  spacing 60 gives -120..-60). The yield tables are defined with this rule.
 - ``"floor"``: the half-open bucket holding the tick, ``low = t - pmod(t, s)``.
 
 Both give ``top = low + s``; they differ only for negative exact multiples.

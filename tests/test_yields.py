@@ -89,12 +89,12 @@ def test_tick_range_laws(spark, spacing):
             t, lo, hi = r["tick"], r["low"], r["top"]
             assert hi - lo == spacing and lo % spacing == 0
             q = int(t / spacing)
-            reference = (q - 1) * spacing if t < 0 else q * spacing
+            truncated = (q - 1) * spacing if t < 0 else q * spacing
             if rule == "compat":
-                assert lo == reference
+                assert lo == truncated
             else:
                 assert lo <= t < hi
-                assert lo == reference + (spacing if (t < 0 and t % spacing == 0) else 0)
+                assert lo == truncated + (spacing if (t < 0 and t % spacing == 0) else 0)
 
 
 def test_reserves_are_linear_in_liquidity(hand, spark):
