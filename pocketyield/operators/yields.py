@@ -53,15 +53,40 @@ def filter_known_tokens(swap_events: DataFrame, pool_created: DataFrame, erc20_t
     return lookup_join(events, meta, ["pool"], "inner").select(*KEY, *EVENT_TOKEN_COLUMNS)
 
 
-def with_numbers(df: DataFrame) -> DataFrame:
-    """Liquidity and both raw amounts as doubles (null when absent or malformed)."""
-    return df.withColumns(
-        {
-            "liquidity": amounts.raw_number("liquidity"),
-            "amount0": amounts.raw_number("amount0"),
-            "amount1": amounts.raw_number("amount1"),
-        }
-    )
+def swap_math(rule: str = "compat") -> dict[str, Column]:
+    """Every per-swap column computed from the raw event and pool/token attributes, as expressions.
+
+    Expressions refer only to input columns (raw ``liquidity``, ``amount0``,
+    ``amount1``, ``tick``, ``tickSpacing``, ``fee``, ``decimals0/1``,
+    ``evt_block_time``), so the whole set is one projection; shared terms
+    such as the square roots are computed once by subexpression elimination.
+    """
+    liquidity = amounts.raw_number("liquidity")
+    amount0, amount1 = amounts.raw_number("amount0"), amounts.raw_number("amount1")
+    tick, spacing = F.col("tick"), F.col("tickSpacing")
+    low, top = ticks.tick_range(tick, spacing, rule)
+    price, low_price, top_price = ticks.tick_price(tick), ticks.tick_price(low), ticks.tick_price(top)
+    r, ra, rb = F.sqrt(price), F.sqrt(low_price), F.sqrt(top_price)
+    fraction = amounts.fee_fraction(F.col("fee"))
+    d0, d1 = F.col("decimals0"), F.col("decimals1")
+    return {
+        "liquidity": liquidity,
+        "amount0": amount0,
+        "amount1": amount1,
+        "low_tick": low,
+        "top_tick": top,
+        "price": price,
+        "low_tick_price": low_price,
+        "top_tick_price": top_price,
+        "sqrt_price": r,
+        "sqrt_low_tick_price": ra,
+        "sqrt_top_tick_price": rb,
+        "token0_reserve": ticks.token0_reserve(liquidity, r, rb, d0),
+        "token1_reserve": ticks.token1_reserve(liquidity, r, ra, d1),
+        "fee_fraction": fraction,
+        "fee0": amounts.leg_fee(amount0, fraction, d0),
+        "fee1": amounts.leg_fee(amount1, fraction, d1),
+    }
 
 
 def with_tick_range(df: DataFrame, rule: str = "compat") -> DataFrame:
@@ -71,41 +96,17 @@ def with_tick_range(df: DataFrame, rule: str = "compat") -> DataFrame:
 
 
 def with_range_prices(df: DataFrame) -> DataFrame:
-    """Adds raw prices at the tick and both range ends, and their square roots."""
-    df = df.withColumns(
-        {
-            "price": ticks.tick_price(F.col("tick")),
-            "low_tick_price": ticks.tick_price(F.col("low_tick")),
-            "top_tick_price": ticks.tick_price(F.col("top_tick")),
-        }
-    )
+    """Adds raw prices at the tick and both range ends, and their square roots (needs the range)."""
+    price = ticks.tick_price(F.col("tick"))
+    low_price, top_price = ticks.tick_price(F.col("low_tick")), ticks.tick_price(F.col("top_tick"))
     return df.withColumns(
         {
-            "sqrt_price": F.sqrt("price"),
-            "sqrt_low_tick_price": F.sqrt("low_tick_price"),
-            "sqrt_top_tick_price": F.sqrt("top_tick_price"),
-        }
-    )
-
-
-def with_reserves(df: DataFrame) -> DataFrame:
-    """Adds the token amounts the active liquidity represents inside the swap's range."""
-    L, r = F.col("liquidity"), F.col("sqrt_price")
-    return df.withColumns(
-        {
-            "token0_reserve": ticks.token0_reserve(L, r, F.col("sqrt_top_tick_price"), F.col("decimals0")),
-            "token1_reserve": ticks.token1_reserve(L, r, F.col("sqrt_low_tick_price"), F.col("decimals1")),
-        }
-    )
-
-
-def with_fees(df: DataFrame) -> DataFrame:
-    """Adds ``fee_fraction`` and the fee in whole tokens paid on each input leg."""
-    df = df.withColumn("fee_fraction", amounts.fee_fraction(F.col("fee")))
-    return df.withColumns(
-        {
-            "fee0": amounts.leg_fee(F.col("amount0"), F.col("fee_fraction"), F.col("decimals0")),
-            "fee1": amounts.leg_fee(F.col("amount1"), F.col("fee_fraction"), F.col("decimals1")),
+            "price": price,
+            "low_tick_price": low_price,
+            "top_tick_price": top_price,
+            "sqrt_price": F.sqrt(price),
+            "sqrt_low_tick_price": F.sqrt(low_price),
+            "sqrt_top_tick_price": F.sqrt(top_price),
         }
     )
 
@@ -115,29 +116,31 @@ def with_day_prices(df: DataFrame, token_prices_daily: DataFrame) -> DataFrame:
     prices = dimensions.daily_prices(token_prices_daily)
     p0 = prices.select(F.col("token").alias("token0"), "day", F.col("price").alias("token0_price"))
     p1 = prices.select(F.col("token").alias("token1"), "day", F.col("price").alias("token1_price"))
-    df = df.withColumn("day", utc_day("evt_block_time"))
+    if "day" not in df.columns:
+        df = df.withColumn("day", utc_day("evt_block_time"))
     small = fits_broadcast(prices, session.broadcast_max_rows(df.sparkSession))
     df = lookup_join(df, p0, ["token0", "day"], "left", small=small)
     return lookup_join(df, p1, ["token1", "day"], "left", small=small)
 
 
 def with_usd_values(df: DataFrame) -> DataFrame:
-    """Adds USD reserves and fees per leg, their totals and the yield per dollar."""
-    df = df.withColumns(
-        {
-            "token0_reserve_usd": F.col("token0_reserve") * F.col("token0_price"),
-            "token1_reserve_usd": F.col("token1_reserve") * F.col("token1_price"),
-            "fee0_usd": amounts.leg_fee_usd(F.col("amount0"), F.col("fee0"), F.col("token0_price")),
-            "fee1_usd": amounts.leg_fee_usd(F.col("amount1"), F.col("fee1"), F.col("token1_price")),
-        }
-    )
-    df = df.withColumns(
+    """Adds USD reserves and fees per leg, their totals and the yield per dollar (one projection)."""
+    p0, p1 = F.col("token0_price"), F.col("token1_price")
+    reserve0, reserve1 = F.col("token0_reserve") * p0, F.col("token1_reserve") * p1
+    fee0 = amounts.leg_fee_usd(F.col("amount0"), F.col("fee0"), p0)
+    fee1 = amounts.leg_fee_usd(F.col("amount1"), F.col("fee1"), p1)
+    fee_usd, reserves_usd = fee0 + fee1, reserve0 + reserve1
+    return df.withColumns(
         {
-            "fee_usd": F.col("fee0_usd") + F.col("fee1_usd"),
-            "reserves_usd": F.col("token0_reserve_usd") + F.col("token1_reserve_usd"),
+            "token0_reserve_usd": reserve0,
+            "token1_reserve_usd": reserve1,
+            "fee0_usd": fee0,
+            "fee1_usd": fee1,
+            "fee_usd": fee_usd,
+            "reserves_usd": reserves_usd,
+            "yield_per_dollar": amounts.safe_ratio(fee_usd, reserves_usd),
         }
     )
-    return df.withColumn("yield_per_dollar", amounts.safe_ratio(F.col("fee_usd"), F.col("reserves_usd")))
 
 
 def known_pool_swaps(tables: SwapTables, rule: str = "compat", events: DataFrame | None = None) -> DataFrame:
@@ -167,8 +170,7 @@ def known_token_swaps(
     if events is None:
         events = first_deliveries(tables.swap_events)
     df = lookup_join(events.withColumnRenamed("contract_address", "pool"), meta, ["pool"], "inner")
-    df = with_range_prices(with_tick_range(with_numbers(df), rule))
-    return with_fees(with_reserves(df))
+    return df.withColumns({**swap_math(rule), "day": utc_day("evt_block_time")})
 
 
 def valued_swaps(
