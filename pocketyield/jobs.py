@@ -367,8 +367,7 @@ def validate_swap_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def swap_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many events of every feed address reach each stage."""
-    t = load_tables(spark, folder)
-    return quality.swap_coverage_report(t, yields.swap_yields(t))
+    return quality.swap_coverage_report(load_tables(spark, folder))
 
 
 def price_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
