@@ -4,10 +4,12 @@ Stores are Parquet tables partitioned by the UTC ``day`` of the event (the
 window store by the day of the window start):
 
 - ``swaps/``   the per-swap yield table
-- ``windows/`` every non-empty 30-minute pool window with its aggregates,
-  incomplete ones included; the window yield table is its complete rows.
-  Keeping incomplete windows means a recomputed day always has rows, so a
-  dynamic partition overwrite replaces it whole and nothing stale survives.
+- ``windows/`` the state of every non-empty 30-minute pool window (swap
+  count, fee sum, reserve sum and count, least and greatest tick),
+  incomplete windows included; the window yield table is derived from it.
+  State of disjoint swaps merges by addition, so new swaps update their
+  windows without rereading old ones, and a rewritten day always has rows, so
+  a dynamic partition overwrite replaces it whole and nothing stale survives.
 - ``_marks/<job>`` the greatest ``ingest_time`` a job has processed.
 
 Each run handles feed rows landed after its mark, writes data first and the
@@ -95,42 +97,74 @@ def _day_range(days: list[dt.date]) -> F.Column:
     return cond
 
 
-def merge_new_swaps(tables: SwapTables, batch: DataFrame, store_dir: str, rule: str = "compat") -> list[dt.date]:
-    """Append the per-swap rows of ``batch`` whose event keys are not yet stored; return their days.
+def batch_id(batch: DataFrame) -> int | None:
+    """Identifier of a feed batch: microseconds since 1970 of its newest ``ingest_time``.
 
-    Only key columns of the stored table are scanned, restricted to the
-    batch's days by partition pruning.
+    The same batch replayed after a failure gets the same identifier, and
+    batches landing later get larger ones. None for an empty batch.
     """
-    spark = batch.sparkSession
+    row = batch.agg(F.max("ingest_time").alias("high")).select(
+        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', high)")
+    ).first()
+    return row[0] if row else None
+
+
+def merge_new_swaps(
+    tables: SwapTables, feed: DataFrame, store_dir: str, batch: int, rule: str = "compat"
+) -> list[dt.date]:
+    """Append the per-swap rows of ``feed`` whose event keys are not yet stored, tagged with ``batch``.
+
+    Returns the days the feed touches. Only key columns of the stored table
+    are scanned, restricted to those days by partition pruning. Rerunning the
+    same batch appends nothing more: its rows are found already stored.
+    """
+    spark = feed.sparkSession
     path = os.path.join(store_dir, SWAP_STORE)
-    rows = yields.swap_yields(tables.with_swaps(batch), rule).withColumn("day", utc_day("evt_block_time"))
+    rows = yields.swap_yields(tables.with_swaps(feed), rule).withColumns(
+        {"day": utc_day("evt_block_time"), "batch": F.lit(batch).cast("bigint")}
+    )
     rows = rows.checkpoint(eager=True)
     days = _days_of(rows)
     stored = read_if_exists(spark, path)
     if stored is not None:
         stored_keys = stored.where(F.col("day").isin(days)).select("day", *KEY)
         rows = lookup_join(rows, stored_keys, ["day", *KEY], "left_anti", skewed_keys=False)
-    append_table(rows.select(*SWAP_YIELD_COLUMNS, "day"), path, ["day"])
+    append_table(rows.select(*SWAP_YIELD_COLUMNS, "batch", "day"), path, ["day"])
     return days
 
 
-def rollup_stored_days(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
-    """Recompute the window store's partitions for ``days`` from the per-swap store."""
+def merge_window_state(spark: SparkSession, store_dir: str, batch: int, days: list[dt.date]) -> None:
+    """Add the window state of the swaps stored by ``batch`` to the window store.
+
+    Reads only the swaps tagged with ``batch`` and the window store's
+    partitions for ``days``. State written by earlier batches is compacted
+    into one row per window; the batch's own state is replaced, so rerunning
+    the batch after a failure never counts it twice.
+    """
     if not days:
         return
-    swaps = spark.read.parquet(os.path.join(store_dir, SWAP_STORE)).where(F.col("day").isin(days))
-    aggregates = rollup.window_aggregates(swaps).withColumn("day", utc_day("evt_block_time"))
-    replace_partitions(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
+    path = os.path.join(store_dir, WINDOW_STORE)
+    added = spark.read.parquet(os.path.join(store_dir, SWAP_STORE)).where(
+        F.col("day").isin(days) & (F.col("batch") == batch)
+    )
+    fresh = rollup.window_partials(added).withColumn("batch", F.lit(batch).cast("bigint"))
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        touched = stored.where(F.col("day").isin(days))
+        earlier = rollup.merge_partials(touched.where(F.col("batch") < batch).select(*rollup.PARTIAL_COLUMNS))
+        later = touched.where(F.col("batch") > batch).select(*rollup.PARTIAL_COLUMNS, "batch")
+        fresh = fresh.unionByName(earlier.withColumn("batch", F.lit(batch - 1).cast("bigint"))).unionByName(later)
+    replace_partitions(fresh.withColumn("day", utc_day("evt_block_time")), path, ["day"])
 
 
 def incremental_swap_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:
     """One scheduled run: merge rows landed since the last run into the per-swap store; return the store."""
     spark = tables.swap_events.sparkSession
     job = "swap_yields"
-    batch = landed_after(tables.swap_events, read_mark(spark, store_dir, job))
-    high = batch.agg(F.max("ingest_time")).first()[0]
+    feed = landed_after(tables.swap_events, read_mark(spark, store_dir, job))
+    high = feed.agg(F.max("ingest_time")).first()[0]
     if high is not None:
-        merge_new_swaps(tables, batch, store_dir, rule)
+        merge_new_swaps(tables, feed, store_dir, batch_id(feed), rule)
         write_mark(spark, store_dir, job, high)
     return stored_swaps(spark, store_dir)
 
@@ -148,7 +182,7 @@ def stored_windows(spark: SparkSession, store_dir: str) -> DataFrame:
     stored = read_if_exists(spark, os.path.join(store_dir, WINDOW_STORE))
     if stored is None:
         return spark.createDataFrame([], WINDOW_YIELDS)
-    return rollup.complete_windows(stored)
+    return rollup.complete_windows(rollup.finish_partials(rollup.merge_partials(stored.select(*rollup.PARTIAL_COLUMNS))))
 
 
 def recompute_window_days(tables: SwapTables, days: list[dt.date], store_dir: str, rule: str = "compat") -> None:
@@ -157,8 +191,10 @@ def recompute_window_days(tables: SwapTables, days: list[dt.date], store_dir: st
         return
     feed = tables.swap_events.where(_day_range(days))
     swaps = yields.swap_yields(tables.with_swaps(feed), rule)
-    aggregates = rollup.window_aggregates(swaps).withColumn("day", utc_day("evt_block_time"))
-    replace_partitions(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
+    state = rollup.window_partials(swaps).withColumns(
+        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
+    )
+    replace_partitions(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
 
 
 def incremental_window_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:
@@ -189,19 +225,25 @@ def backfill_window_yields(
     end = ntz_literal(last_day + dt.timedelta(days=1))
     feed = tables.swap_events.where((F.col("evt_block_time") >= start) & (F.col("evt_block_time") < end))
     swaps = yields.swap_yields(tables.with_swaps(feed), rule)
-    aggregates = rollup.window_aggregates(swaps).withColumn("day", utc_day("evt_block_time"))
-    replace_partitions(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
+    state = rollup.window_partials(swaps).withColumns(
+        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
+    )
+    replace_partitions(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
     stored = spark.read.parquet(os.path.join(store_dir, WINDOW_STORE))
     in_range = stored.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
-    return rollup.complete_windows(in_range)
+    return rollup.complete_windows(rollup.finish_partials(in_range))
 
 
 def build_stores(tables: SwapTables, store_dir: str, rule: str = "compat") -> None:
     """Full build of the per-swap and window stores (replaces both)."""
-    swaps = yields.swap_yields(tables, rule).withColumn("day", utc_day("evt_block_time"))
+    swaps = yields.swap_yields(tables, rule).withColumns(
+        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
+    )
     stored = write_table(swaps, os.path.join(store_dir, SWAP_STORE), ["day"])
-    aggregates = rollup.window_aggregates(stored).withColumn("day", utc_day("evt_block_time"))
-    write_table(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
+    state = rollup.window_partials(stored).withColumns(
+        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
+    )
+    write_table(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
 
 
 def changed_token_days(previous_prices: DataFrame, current_prices: DataFrame) -> DataFrame:
@@ -239,9 +281,11 @@ def reprice_after_price_update(
         ]
         base = stored.drop(*price_columns, "day")
         repriced = yields.with_usd_values(yields.with_day_prices(base, tables.token_prices_daily))
-        repriced = repriced.select(*SWAP_YIELD_COLUMNS, "day")
+        repriced = repriced.select(*SWAP_YIELD_COLUMNS, "batch", "day")
         replace_partitions(repriced, swap_path, ["day"])
         fresh = spark.read.parquet(swap_path).where(F.col("day").isin(days))
-        aggregates = rollup.window_aggregates(fresh).withColumn("day", utc_day("evt_block_time"))
-        replace_partitions(aggregates, os.path.join(store_dir, WINDOW_STORE), ["day"])
+        state = rollup.window_partials(fresh).withColumns(
+            {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
+        )
+        replace_partitions(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
     return stored_windows(spark, store_dir)

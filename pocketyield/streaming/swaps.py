@@ -5,14 +5,17 @@ prices are static lookups. Progress lives in a checkpoint folder, so a stopped
 query restarts where it left off.
 
 - Per-swap yields: each micro-batch is merged into a day-partitioned store by
-  event key (``merge_new_swaps``). A replayed batch after a restart finds its
-  keys already stored and adds nothing, so every event lands exactly once,
-  however late a repeat delivery arrives.
-- Windows: each micro-batch is merged into the per-swap store the same way,
-  then the window store's day partitions touched by the new rows are
-  recomputed from the per-swap store. Late events (any lateness) update their
-  windows; repeats never count twice because the per-swap store holds one row
-  per event. The latest-snapshot table is rebuilt from the window store after
+  event key (``merge_new_swaps``), its rows tagged with the batch's
+  identifier (its newest ingest time). A replayed batch after a restart finds
+  its keys already stored and adds nothing, so every event lands exactly
+  once, however late a repeat delivery arrives.
+- Windows: each micro-batch is merged into the per-swap store the same way;
+  the swaps stored under its identifier (never a repeat) are aggregated into
+  window state and added to the stored state of their windows, replacing any
+  state a failed attempt of the same batch left, so nothing counts twice.
+  Work per micro-batch follows the batch, not the history: only the small
+  window store's touched day partitions are rewritten. Late events of any lateness update their
+  windows. The latest-snapshot table is rebuilt from the window store after
   every micro-batch.
 """
 
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pocketyield.operators import reports
-from pocketyield.plans.incremental import merge_new_swaps, rollup_stored_days, stored_swaps, stored_windows
+from pocketyield.plans.incremental import batch_id, merge_new_swaps, merge_window_state, stored_swaps, stored_windows
 from pocketyield.plans.storage import read_if_exists, write_table
 from pocketyield.sources.schemas import SWAP_EVENTS
 from pocketyield.sources.tables import SwapTables
@@ -54,8 +57,10 @@ def streaming_swap_yields(
 ) -> DataFrame:
     """Run the per-swap stream over everything available, then return the stored per-swap table."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_new_swaps(tables, batch, store_dir, rule)
+    def merge(feed: DataFrame, epoch: int) -> None:
+        batch = batch_id(feed)
+        if batch is not None:
+            merge_new_swaps(tables, feed, store_dir, batch, rule)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -78,16 +83,19 @@ def streaming_window_yields(
     """Run the window stream over everything available, then return the stored window table.
 
     Each micro-batch merges its first deliveries into the per-swap store and
-    recomputes the window store's partitions for the days it touched, so late
-    events update their windows and repeats never count twice. With
+    adds the state of the swaps it added to their windows, so late events
+    update their windows and repeats never count twice. With
     ``snapshot_dir``, the latest-snapshot table there is rebuilt after every
     micro-batch.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        days = merge_new_swaps(tables, batch, store_dir, rule)
-        rollup_stored_days(spark, store_dir, days)
+    def process(feed: DataFrame, epoch: int) -> None:
+        spark = feed.sparkSession
+        batch = batch_id(feed)
+        if batch is None:
+            return
+        days = merge_new_swaps(tables, feed, store_dir, batch, rule)
+        merge_window_state(spark, store_dir, batch, days)
         if snapshot_dir is not None:
             write_table(reports.latest_snapshot(stored_windows(spark, store_dir)), snapshot_dir)
 

@@ -40,7 +40,8 @@ def test_incremental_swaps_equal_batch_after_runs_and_restarts(spark, odd_tables
     # A rerun over the same landing, then one after a stop between data and mark.
     incremental.incremental_swap_yields(landed(odd_tables, CUTOFFS[-1]), scratch_dir)
     batch = landed(odd_tables, dt.datetime(2024, 6, 10))
-    incremental.merge_new_swaps(batch, batch.swap_events.where(F.col("ingest_time") > ntz_literal(CUTOFFS[-1])), scratch_dir)
+    feed = batch.swap_events.where(F.col("ingest_time") > ntz_literal(CUTOFFS[-1]))
+    incremental.merge_new_swaps(batch, feed, scratch_dir, incremental.batch_id(feed))
     stored = incremental.incremental_swap_yields(odd_tables, scratch_dir)
     expected = yields.swap_yields(odd_tables)
     assert stored.count() == stored.select("evt_tx_hash", "evt_index").distinct().count()
@@ -169,3 +170,20 @@ def test_marks_and_cutoffs_ignore_the_session_zone(spark, odd_tables, scratch_di
         same_rows(yields.swap_yields(odd_tables), stored)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_replayed_batches_never_count_twice(spark, odd_tables, scratch_dir):
+    feed = odd_tables.swap_events
+    first = feed.where(F.col("ingest_time") <= ntz_literal(CUTOFFS[1]))
+    second = feed.where(F.col("ingest_time") > ntz_literal(CUTOFFS[1]))
+    for part in (first, second):
+        batch = incremental.batch_id(part)
+        days = incremental.merge_new_swaps(odd_tables, part, scratch_dir, batch)
+        incremental.merge_window_state(spark, scratch_dir, batch, days)
+    # A failed attempt of the second batch is replayed in full: swaps and window state.
+    batch = incremental.batch_id(second)
+    days = incremental.merge_new_swaps(odd_tables, second, scratch_dir, batch)
+    incremental.merge_window_state(spark, scratch_dir, batch, days)
+    expected = yields.swap_yields(odd_tables)
+    same_rows(expected, incremental.stored_swaps(spark, scratch_dir))
+    same_rows(rollup.window_yields(expected), incremental.stored_windows(spark, scratch_dir))
