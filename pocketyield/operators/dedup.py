@@ -2,10 +2,11 @@
 
 An event is identified by ``(evt_tx_hash, evt_index)`` with the hash compared
 case-insensitively. Re-sent deliveries carry a newer ``ingest_time``; the
-earliest delivery wins. The plan is one shuffle on the event key (uniformly
-spread: a key has only a handful of rows) followed by a sort within each
-partition; a filtered ``row_number`` lets Spark cut duplicates map-side before
-the shuffle (window group limit). Columns not used downstream are pruned below
+earliest delivery wins. The plan is one shuffle on the event key followed by
+a sort within each partition; the filtered ``row_number`` lets Spark keep
+only each task's best delivery per event before the shuffle (window group
+limit), so even an event delivered millions of times reaches its reducer as
+one row per map task. Columns not used downstream are pruned below
 the window, so only what a job needs crosses the network.
 """
 
@@ -59,12 +60,17 @@ def first_deliveries(swap_events: DataFrame) -> DataFrame:
     return events.withColumn("_delivery", rank).where(F.col("_delivery") == 1).drop("_delivery")
 
 
+def delivery_counts(swap_events: DataFrame) -> DataFrame:
+    """Source rows per event, counted with map-side combining (a hot event never lands whole in one task)."""
+    keys = normalize_events(swap_events.select(*EVENT_KEY))
+    return keys.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
+
+
 def dedup_swap_events(swap_events: DataFrame) -> DataFrame:
-    """Clean feed: the earliest delivery of every event plus ``deliveries``, its number of source rows."""
-    events = normalize_events(swap_events)
-    w = _delivery_window()
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = events.withColumns(
-        {"_delivery": F.row_number().over(w), "deliveries": F.count(F.lit(1)).over(whole).cast("int")}
-    )
-    return ranked.where(F.col("_delivery") == 1).select(*DEDUP_COLUMNS)
+    """Clean feed: the earliest delivery of every event plus ``deliveries``, its number of source rows.
+
+    Both sides are one row per event and hash-partitioned by the event key,
+    so the join needs no further shuffle.
+    """
+    first = first_deliveries(swap_events)
+    return first.join(delivery_counts(swap_events), EVENT_KEY, "inner").select(*DEDUP_COLUMNS)

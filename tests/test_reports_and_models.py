@@ -32,9 +32,9 @@ def test_validation_reasons(spark):
         variant(3, amount0="1e5", liquidity="-7"),
     ]
     tables = build_hand_tables(spark, [tuple(r) for r in extra])
-    flagged = quality.flag_deliveries(tables)
+    kept = quality.kept_deliveries(tables)
     reasons = collections.defaultdict(set)
-    for r in quality.quarantine(flagged).collect():
+    for r in quality.quarantine(tables.swap_events, kept).collect():
         reasons[r["evt_index"]].add(r["reason"])
     assert reasons[1] == {"repeat"}
     assert reasons[8] == {"unknown_token"}
@@ -42,7 +42,7 @@ def test_validation_reasons(spark):
     assert reasons[101] == {"null_tick"}
     assert reasons[102] == {"null_liquidity", "null_amount"}
     assert reasons[103] == {"bad_number"}
-    clean = {r["evt_index"] for r in quality.clean_events(flagged).collect()}
+    clean = {r["evt_index"] for r in quality.clean_events(kept).collect()}
     assert clean == {1, 2, 3, 4, 5, 6, 7}
 
 
@@ -244,3 +244,20 @@ def test_range_width_backtest_hand_case(hand):
     expected = (6.0 + 3.0 + 0.6) / per_unit_value(-60, 120) / 1e24
     assert math.isclose(wide["fee_per_dollar"], expected, rel_tol=1e-9)
     assert (POOL_AB, dt.date(2024, 1, 2), 0) not in out, "a day without both prices has no position value"
+
+
+def test_many_copies_of_one_event_expand_in_chunks(spark):
+    base = build_hand_tables(spark).swap_events
+    # Made-up feed: one event delivered 25 times (exact copies) plus two re-sends.
+    copies = base.where(F.col("evt_index") == 7).limit(1)
+    feed = base
+    for _ in range(24):
+        feed = feed.unionByName(copies)
+    later = copies.withColumn("ingest_time", F.col("ingest_time") + F.expr("INTERVAL 1 HOUR"))
+    feed = feed.unionByName(later).unionByName(later)
+    tables = build_hand_tables(spark).with_swaps(feed)
+    kept = quality.kept_deliveries(tables)
+    repeats = quality.repeated_deliveries(feed, kept, chunk=4).where(F.col("evt_index") == 7).collect()
+    assert len(repeats) == 24 + 2
+    assert sum(1 for r in repeats if r["ingest_time"].hour == 0) == 24
+    assert sum(1 for r in repeats if r["ingest_time"].hour == 1) == 2
