@@ -24,6 +24,7 @@ from pocketyield.functions.timebuckets import ntz_literal, utc_day
 
 FORECAST_START = dt.date(2024, 6, 1)
 TRAILING_ROWS = (8, 48)
+MEDIAN_ACCURACY = 1000
 BLEND_STEPS = 10
 
 
@@ -34,33 +35,37 @@ def _log_yield() -> F.Column:
 def yield_forecast(windows: DataFrame, start: dt.date = FORECAST_START) -> DataFrame:
     """Predicted yield of every finite-yield window from ``start`` on whose pool has an earlier window.
 
-    The forecast in log space is ``w * last + (1 - w) * trailing_mean_k`` of
-    ``ln(1 + yield)`` over the pool's earlier windows; ``(w, k)`` is chosen
-    by mean absolute error on windows before ``start``. ``w = 1`` is the
-    previous-window forecast, so the fit never does worse than it in training.
+    The forecast in log space is ``w * last + (1 - w) * level`` of
+    ``ln(1 + yield)``, where ``level`` is the mean or the median of the
+    pool's previous ``k`` windows (the median resists the occasional extreme
+    window); the level, ``k`` and ``w`` are chosen by mean absolute error on
+    windows before ``start``. ``w = 1`` is the previous-window forecast, so the
+    fit never does worse than it in training.
     """
     finite = windows.where(amounts.is_finite(F.col("yield_per_dollar"))).withColumn("_z", _log_yield())
     ordered = Window.partitionBy("pool").orderBy("evt_block_time")
     feats = {"_last": F.lag("_z").over(ordered)}
     for k in TRAILING_ROWS:
-        feats[f"_mean{k}"] = F.avg("_z").over(ordered.rowsBetween(-k, -1))
+        frame = ordered.rowsBetween(-k, -1)
+        feats[f"_mean{k}"] = F.avg("_z").over(frame)
+        feats[f"_median{k}"] = F.percentile_approx("_z", 0.5, MEDIAN_ACCURACY).over(frame)
     featured = finite.withColumns(feats).where(F.col("_last").isNotNull())
     cutoff = ntz_literal(start)
+    levels = [f"_{kind}{k}" for k in TRAILING_ROWS for kind in ("mean", "median")]
+    candidates = list(itertools.product(levels, [i / BLEND_STEPS for i in range(BLEND_STEPS + 1)]))
 
-    candidates = list(itertools.product(TRAILING_ROWS, [i / BLEND_STEPS for i in range(BLEND_STEPS + 1)]))
-
-    def blend(k: int, w: float) -> F.Column:
-        return F.lit(w) * F.col("_last") + F.lit(1.0 - w) * F.col(f"_mean{k}")
+    def blend(level: str, w: float) -> F.Column:
+        return F.lit(w) * F.col("_last") + F.lit(1.0 - w) * F.col(level)
 
     errors = (
         featured.where(F.col("evt_block_time") < cutoff)
-        .agg(*[F.avg(F.abs(F.col("_z") - blend(k, w))).alias(f"e{i}") for i, (k, w) in enumerate(candidates)])
+        .agg(*[F.avg(F.abs(F.col("_z") - blend(lv, w))).alias(f"e{i}") for i, (lv, w) in enumerate(candidates)])
         .first()
     )
     scored = [(errors[f"e{i}"], i) for i in range(len(candidates)) if errors and errors[f"e{i}"] is not None]
-    best_k, best_w = candidates[min(scored)[1]] if scored else (TRAILING_ROWS[0], 1.0)
+    best_level, best_w = candidates[min(scored)[1]] if scored else (levels[0], 1.0)
     return featured.where(F.col("evt_block_time") >= cutoff).select(
-        "pool", "evt_block_time", F.expm1(blend(best_k, best_w)).alias("predicted_yield")
+        "pool", "evt_block_time", F.expm1(blend(best_level, best_w)).alias("predicted_yield")
     )
 
 

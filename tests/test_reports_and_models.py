@@ -143,8 +143,11 @@ def test_sample_is_a_bernoulli_subset(spark, sf001):
     assert times == sorted(times)
 
 
-def test_forecast_beats_previous_window(spark, sf001):
-    windows = rollup.window_yields(yields.swap_yields(load_tables(spark, sf001))).cache()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecast_beats_previous_window(spark, folder):
+    from conftest import table_folder
+
+    windows = rollup.window_yields(yields.swap_yields(load_tables(spark, table_folder(folder)))).cache()
     pred = {(r["pool"], r["evt_block_time"]): r["predicted_yield"] for r in models.yield_forecast(windows).collect()}
     history = collections.defaultdict(list)
     for r in windows.orderBy("pool", "evt_block_time").collect():
