@@ -264,3 +264,19 @@ def test_many_copies_of_one_event_expand_in_chunks(spark):
     assert len(repeats) == 24 + 2
     assert sum(1 for r in repeats if r["ingest_time"].hour == 0) == 24
     assert sum(1 for r in repeats if r["ingest_time"].hour == 1) == 2
+
+
+def test_window_quantiles_are_real_values_near_their_rank(spark, odd):
+    windows = rollup.window_yields(yields.swap_yields(load_tables(spark, odd))).cache()
+    by_day = collections.defaultdict(list)
+    for r in windows.select("evt_block_time", "yield_per_dollar").collect():
+        if math.isfinite(r["yield_per_dollar"]):
+            by_day[r["evt_block_time"].date()].append(r["yield_per_dollar"])
+    out = analytics.window_yield_quantiles_approx(windows).collect()
+    assert {r["day"] for r in out} == set(by_day)
+    for r in out:
+        values = by_day[r["day"]]
+        assert r["windows"] == len(values) and r["p10"] <= r["p50"] <= r["p90"]
+        for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
+            assert _rank_ok(values, q, r[col], 0.01)
+    windows.unpersist()
