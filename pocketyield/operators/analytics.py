@@ -17,8 +17,9 @@ from pocketyield.functions.timebuckets import epoch_seconds, utc_day
 DAY_SECONDS = 86_400
 # Relative rank error 1/accuracy of percentile_approx: 1e-4, far inside a 1% rank tolerance.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.02
+# Distinct-count sketch size: 2^14 slots, about 0.8% relative error once a
+# group outgrows the sketch's exact list of hashed values.
+DISTINCT_LG_K = 14
 
 
 def yield_momentum(windows: DataFrame, lookback_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -103,13 +104,16 @@ def window_yield_quantiles_approx(windows: DataFrame) -> DataFrame:
 
 
 def approx_distinct_recipients(events: DataFrame) -> DataFrame:
-    """Per pool and UTC day: exact event count and a HyperLogLog estimate of distinct recipients.
+    """Per pool and UTC day: exact event count and a sketch estimate of distinct recipients.
 
     ``events`` are first deliveries with canonical ``pool`` and ``recipient``.
-    The estimate is capped at the event count, which bounds it from above.
+    The HyperLogLog sketch keeps small groups as an exact list of hashed
+    values, so few-recipient days are counted exactly instead of losing a
+    recipient to a shared register; sketches merge map-side. The estimate is
+    capped at the event count, which bounds it from above.
     """
     daily = events.withColumn("day", utc_day("evt_block_time")).groupBy("pool", "day").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("recipient", DISTINCT_RSD).alias("_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("recipient", DISTINCT_LG_K)).alias("_estimate"),
     )
     return daily.select("pool", "day", "events", F.least("_estimate", "events").alias("recipients"))
