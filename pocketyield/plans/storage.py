@@ -69,7 +69,3 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
     except AnalysisException:
         return None
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with ``schema``."""
-    return spark.createDataFrame([], schema)

@@ -30,6 +30,8 @@ def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Jobs checkpoint intermediate results; let Spark delete them once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 

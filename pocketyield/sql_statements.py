@@ -68,11 +68,6 @@ def _with_base(sql: str, width: str = HALF_HOUR, **more: str) -> str:
     return compose(sql, **_base(width), **more)
 
 
-def _pair(**extra: str) -> dict[str, str]:
-    a, b = PAIR
-    return {"a": a, "b": b, **extra}
-
-
 def statements() -> dict[str, str]:
     """Query name -> DuckDB statement, for every query whose result SQL can state."""
     a, b = PAIR
@@ -201,10 +196,3 @@ def statements() -> dict[str, str]:
         out[name] = out[source]
     return out
 
-
-def swap_yields_sql() -> str:
-    return statements()["swap_yields"]
-
-
-def window_yields_sql() -> str:
-    return statements()["window_yields"]
