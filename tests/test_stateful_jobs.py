@@ -187,3 +187,28 @@ def test_replayed_batches_never_count_twice(spark, odd_tables, scratch_dir):
     expected = yields.swap_yields(odd_tables)
     same_rows(expected, incremental.stored_swaps(spark, scratch_dir))
     same_rows(rollup.window_yields(expected), incremental.stored_windows(spark, scratch_dir))
+
+
+def test_stream_over_several_landed_files_equals_batch(spark, odd_tables, scratch_dir):
+    feed_dir = os.path.join(scratch_dir, "feed")
+    bounds = [None, *CUTOFFS[:2], None]
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = odd_tables.swap_events
+        if low is not None:
+            part = part.where(F.col("ingest_time") > ntz_literal(low))
+        if high is not None:
+            part = part.where(F.col("ingest_time") <= ntz_literal(high))
+        staging = os.path.join(scratch_dir, f"part{i}")
+        part.coalesce(1).write.parquet(staging)
+        name = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
+        os.makedirs(feed_dir, exist_ok=True)
+        shutil.copy(os.path.join(staging, name), os.path.join(feed_dir, f"swap_events_{i}.parquet"))
+    store, checkpoint = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "checkpoint")
+    windows = streaming.streaming_window_yields(
+        odd_tables, streaming.swap_event_stream(spark, feed_dir), store, checkpoint
+    )
+    batches = spark.read.parquet(os.path.join(store, incremental.SWAP_STORE)).select("batch").distinct().count()
+    assert batches == 3
+    expected = yields.swap_yields(odd_tables)
+    same_rows(rollup.window_yields(expected), windows)
+    same_rows(expected, incremental.stored_swaps(spark, store))
