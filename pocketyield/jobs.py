@@ -452,9 +452,9 @@ def streaming_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_swap_yields(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run of the per-swap merge over everything landed; return the store."""
-    return incremental.incremental_swap_yields(load_tables(spark, folder), storage_path(spark, "incremental"))
+    return incremental.incremental_swap_yields(load_tables(spark, folder), storage_path(spark, "incremental_swaps"))
 
 
 def incremental_window_yields(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run of the window merge over everything landed; return the window table."""
-    return incremental.incremental_window_yields(load_tables(spark, folder), storage_path(spark, "incremental"))
+    return incremental.incremental_window_yields(load_tables(spark, folder), storage_path(spark, "incremental_windows"))

@@ -13,13 +13,13 @@ window store by the day of the window start):
 - ``_marks/<job>`` the greatest ``ingest_time`` a job has processed.
 
 Each run handles feed rows landed after its mark, writes data first and the
-mark last. A run stopped midway is simply rerun: per-swap appends skip event
-keys already stored, and window days are recomputed from everything landed, so
-reruns neither lose nor repeat anything.
+mark last. A run stopped midway is simply rerun with the same batch
+identifier: per-swap appends skip event keys already stored, and the batch's
+window state replaces what a failed attempt left, so reruns neither lose nor
+repeat anything.
 
 The unit of rewrite is the day partition: days no new row touches are never
-rewritten. A re-sent delivery is taken to carry its event's block time, so an
-event's day is known from any of its deliveries.
+rewritten.
 """
 
 from __future__ import annotations
@@ -74,29 +74,6 @@ def _days_of(df: DataFrame, column: str = "day") -> list[dt.date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def _day_range(days: list[dt.date]) -> F.Column:
-    """Block times falling on one of ``days``, as one time range per run of consecutive days.
-
-    Plain comparisons on the raw column reach the Parquet reader, which skips
-    row groups outside the ranges.
-    """
-    runs: list[list[dt.date]] = []
-    for day in sorted(days):
-        if runs and day == runs[-1][1] + dt.timedelta(days=1):
-            runs[-1][1] = day
-        else:
-            runs.append([day, day])
-    cond = F.lit(False)
-    for first, last in runs:
-        start = dt.datetime.combine(first, dt.time())
-        end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-        cond = cond | (
-            (F.col("evt_block_time") >= ntz_literal(start))
-            & (F.col("evt_block_time") < ntz_literal(end))
-        )
-    return cond
-
-
 def batch_id(batch: DataFrame) -> int | None:
     """Identifier of a feed batch: microseconds since 1970 of its newest ``ingest_time``.
 
@@ -185,30 +162,24 @@ def stored_windows(spark: SparkSession, store_dir: str) -> DataFrame:
     return rollup.complete_windows(rollup.finish_partials(rollup.merge_partials(stored.select(*rollup.PARTIAL_COLUMNS))))
 
 
-def recompute_window_days(tables: SwapTables, days: list[dt.date], store_dir: str, rule: str = "compat") -> None:
-    """Rebuild the window store's partitions for ``days`` from every landed swap of those days."""
-    if not days:
-        return
-    feed = tables.swap_events.where(_day_range(days))
-    swaps = yields.swap_yields(tables.with_swaps(feed), rule)
-    state = rollup.window_partials(swaps).withColumns(
-        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
-    )
-    replace_partitions(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
-
-
 def incremental_window_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:
-    """One scheduled run: recompute the windows of days touched by newly landed rows; return the window table."""
+    """One scheduled run: add the windows' share of newly landed swaps to the window store; return the window table.
+
+    New rows are merged into this store's per-swap table by event key (so a
+    repeat never counts), and the state of the swaps actually added is merged
+    into their windows. The run reads only new rows and the touched days of
+    the small window store. A run stopped before its mark was written is
+    redone with the same batch identifier and replaces its own state.
+    ``store_dir`` must belong to this job alone.
+    """
     spark = tables.swap_events.sparkSession
     job = "window_yields"
-    batch = landed_after(tables.swap_events, read_mark(spark, store_dir, job))
-    high = batch.agg(F.max("ingest_time")).first()[0]
+    feed = landed_after(tables.swap_events, read_mark(spark, store_dir, job))
+    high = feed.agg(F.max("ingest_time")).first()[0]
     if high is not None:
-        known = dimensions.known_pools(tables.pool_created, tables.erc20_tokens).select("pool")
-        touched = lookup_join(
-            batch.withColumn("pool", F.lower(F.trim("contract_address"))), known, ["pool"], "left_semi"
-        ).withColumn("day", utc_day("evt_block_time"))
-        recompute_window_days(tables, _days_of(touched), store_dir, rule)
+        batch = batch_id(feed)
+        days = merge_new_swaps(tables, feed, store_dir, batch, rule)
+        merge_window_state(spark, store_dir, batch, days)
         write_mark(spark, store_dir, job, high)
     return stored_windows(spark, store_dir)
 
