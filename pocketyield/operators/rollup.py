@@ -74,11 +74,7 @@ PARTIAL_COLUMNS = [*PARTIAL_KEYS, "swaps", "fee_usd", "reserves_sum", "reserves_
 
 
 def window_partials(swap_yields: DataFrame, width: str = HALF_HOUR) -> DataFrame:
-    """Mergeable window state: counts, sums, least and greatest tick per pool and window.
-
-    Partials of disjoint sets of swaps combine with ``merge_partials`` into the
-    partials of their union, so a window can be maintained from new swaps only.
-    """
+    """Window state before it is finished: counts, sums, least and greatest tick per pool and window."""
     keyed = swap_yields.withColumn("_start", window_start("evt_block_time", width))
     grouped = keyed.groupBy("pool", "_start", "symbol0", "symbol1").agg(
         F.count(F.lit(1)).alias("swaps"),
@@ -91,18 +87,6 @@ def window_partials(swap_yields: DataFrame, width: str = HALF_HOUR) -> DataFrame
     return grouped.withColumnRenamed("_start", "evt_block_time").select(*PARTIAL_COLUMNS)
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """One partial row per window from several partial rows of the same window."""
-    return partials.groupBy(*PARTIAL_KEYS).agg(
-        F.sum("swaps").alias("swaps"),
-        F.sum("fee_usd").alias("fee_usd"),
-        F.sum("reserves_sum").alias("reserves_sum"),
-        F.sum("reserves_count").alias("reserves_count"),
-        F.min("low_tick").alias("low_tick"),
-        F.max("top_tick").alias("top_tick"),
-    ).select(*PARTIAL_COLUMNS)
-
-
 def finish_partials(partials: DataFrame) -> DataFrame:
     """Window aggregates (mean reserves, yield) from window state."""
     reserves = F.when(F.col("reserves_count") > 0, F.col("reserves_sum") / F.col("reserves_count"))

@@ -81,24 +81,28 @@ def _read_text_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_time(col: str) -> Column:
-    """UTC text without offset to TIMESTAMP_NTZ; a value that does not parse fails the job."""
+    """UTC text without offset to TIMESTAMP_NTZ; a value that is missing or does not parse fails the job."""
     parsed = F.to_timestamp_ntz(F.col(col), F.lit(TIME_PARSE_FORMAT))
-    return F.when(F.col(col).isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable event time: "), F.col(col)))).otherwise(parsed)
+    failed = F.raise_error(F.concat(F.lit("unparseable event time: "), F.coalesce(F.col(col), F.lit("(empty)"))))
+    return F.when(parsed.isNull(), failed).otherwise(parsed)
 
 
 def parse_double(col: str) -> Column:
-    """Decimal text to double, with ``inf``/``-inf`` spellings as infinities; other junk becomes null."""
+    """Decimal text to double, with ``inf``/``-inf`` spellings as infinities; other text that is no number fails the job."""
     text = F.lower(F.trim(F.col(col)))
+    number = F.col(col).try_cast("double")
+    failed = F.raise_error(F.concat(F.lit(f"{col} is not a number: "), F.col(col)))
     return (
         F.when(text.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
         .when(text.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .otherwise(F.col(col).try_cast("double"))
+        .when((text != "") & number.isNull(), failed)
+        .otherwise(number)
     )
 
 
 def parse_int(col: str) -> Column:
-    """Integer text, also written as ``60.0``, to INT."""
-    return parse_double(col).cast("int")
+    """Integer text, also written as ``60.0``, to BIGINT; other text fails the job."""
+    return F.coalesce(F.col(col).try_cast("bigint"), parse_double(col).cast("bigint"))
 
 
 def _typed(raw: DataFrame, schema) -> list[Column]:

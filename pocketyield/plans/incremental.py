@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from pocketyield.functions.timebuckets import ntz_literal, utc_day
 from pocketyield.operators import dimensions, rollup, yields
+from pocketyield.operators.dedup import first_deliveries
 from pocketyield.operators.joins import lookup_join
 from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS, SWAP_YIELDS, WINDOW_YIELDS
@@ -89,49 +90,45 @@ def batch_id(batch: DataFrame) -> int | None:
 def merge_new_swaps(
     tables: SwapTables, feed: DataFrame, store_dir: str, batch: int, rule: str = "compat"
 ) -> list[dt.date]:
-    """Append the per-swap rows of ``feed`` whose event keys are not yet stored, tagged with ``batch``.
+    """Append the events of ``feed`` that are not yet stored, tagged with ``batch``.
 
-    Returns the days the feed touches. Only key columns of the stored table
-    are scanned, restricted to those days by partition pruning. Rerunning the
-    same batch appends nothing more: its rows are found already stored.
+    An event counts as stored by its key alone, whatever a later delivery says
+    about its day or pool. Events without a yield (unknown pools or tokens) are
+    stored as rows without a pool, so that they stay decided. Returns the days
+    the feed touches, the same ones when a batch is run again.
     """
     spark = feed.sparkSession
     path = os.path.join(store_dir, SWAP_STORE)
-    rows = yields.swap_yields(tables.with_swaps(feed), rule).withColumns(
-        {"day": utc_day("evt_block_time"), "batch": F.lit(batch).cast("bigint")}
-    )
-    rows = rows.checkpoint(eager=True)
-    days = _days_of(rows)
+    events = first_deliveries(feed)
     stored = read_if_exists(spark, path)
     if stored is not None:
-        stored_keys = stored.where(F.col("day").isin(days)).select("day", *KEY)
-        rows = lookup_join(rows, stored_keys, ["day", *KEY], "left_anti", skewed_keys=False)
-    append_table(rows.select(*SWAP_YIELD_COLUMNS, "batch", "day"), path, ["day"])
-    return days
-
+        # The new keys look up the stored ones, which are scanned but not shuffled when the batch is small.
+        known = lookup_join(stored.select(*KEY), events.select(*KEY), KEY, "left_semi", skewed_keys=False)
+        events = lookup_join(events, known, KEY, "left_anti", skewed_keys=False)
+    events = events.checkpoint(eager=True)
+    rows = yields.swap_yields(tables, rule, events=events)
+    decided = events.select(*KEY, utc_day("evt_block_time").alias("day")).join(rows, KEY, "left")
+    decided = decided.withColumn("batch", F.lit(batch).cast("bigint"))
+    append_table(decided.select(*SWAP_YIELD_COLUMNS, "batch", "day"), path, ["day"])
+    return _days_of(feed.select(utc_day("evt_block_time").alias("day")))
+
+
+def _replace_window_days(swaps: DataFrame, store_dir: str, days: list[dt.date]) -> None:
+    """Replace the window store's partitions for ``days`` by the state of these days' swaps.
+
+    Each day also gets one row without a pool, so that a day left without
+    swaps loses its old windows.
+    """
+    state = rollup.window_partials(swaps).withColumn("day", utc_day("evt_block_time"))
+    marks = swaps.sparkSession.createDataFrame([(d,) for d in days], "day date")
+    replace_partitions(state.unionByName(marks, allowMissingColumns=True), os.path.join(store_dir, WINDOW_STORE), ["day"])
 
-def merge_window_state(spark: SparkSession, store_dir: str, batch: int, days: list[dt.date]) -> None:
-    """Add the window state of the swaps stored by ``batch`` to the window store.
 
-    Reads only the swaps tagged with ``batch`` and the window store's
-    partitions for ``days``. State written by earlier batches is compacted
-    into one row per window; the batch's own state is replaced, so rerunning
-    the batch after a failure never counts it twice.
-    """
-    if not days:
-        return
-    path = os.path.join(store_dir, WINDOW_STORE)
-    added = spark.read.parquet(os.path.join(store_dir, SWAP_STORE)).where(
-        F.col("day").isin(days) & (F.col("batch") == batch)
-    )
-    fresh = rollup.window_partials(added).withColumn("batch", F.lit(batch).cast("bigint"))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        touched = stored.where(F.col("day").isin(days))
-        earlier = rollup.merge_partials(touched.where(F.col("batch") < batch).select(*rollup.PARTIAL_COLUMNS))
-        later = touched.where(F.col("batch") > batch).select(*rollup.PARTIAL_COLUMNS, "batch")
-        fresh = fresh.unionByName(earlier.withColumn("batch", F.lit(batch - 1).cast("bigint"))).unionByName(later)
-    replace_partitions(fresh.withColumn("day", utc_day("evt_block_time")), path, ["day"])
+def refresh_windows(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
+    """Recompute the windows of ``days`` from the stored swaps; running it again changes nothing."""
+    if days:
+        stored = spark.read.parquet(os.path.join(store_dir, SWAP_STORE))
+        _replace_window_days(stored.where(F.col("day").isin(days) & F.col("pool").isNotNull()).drop("day"), store_dir, days)
 
 
 def incremental_swap_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:
@@ -151,7 +148,7 @@ def stored_swaps(spark: SparkSession, store_dir: str) -> DataFrame:
     stored = read_if_exists(spark, os.path.join(store_dir, SWAP_STORE))
     if stored is None:
         return spark.createDataFrame([], SWAP_YIELDS)
-    return stored.select(*SWAP_YIELD_COLUMNS)
+    return stored.where(F.col("pool").isNotNull()).select(*SWAP_YIELD_COLUMNS)
 
 
 def stored_windows(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -159,27 +156,26 @@ def stored_windows(spark: SparkSession, store_dir: str) -> DataFrame:
     stored = read_if_exists(spark, os.path.join(store_dir, WINDOW_STORE))
     if stored is None:
         return spark.createDataFrame([], WINDOW_YIELDS)
-    return rollup.complete_windows(rollup.finish_partials(rollup.merge_partials(stored.select(*rollup.PARTIAL_COLUMNS))))
+    state = stored.where(F.col("pool").isNotNull()).select(*rollup.PARTIAL_COLUMNS)
+    return rollup.complete_windows(rollup.finish_partials(state))
 
 
 def incremental_window_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:
-    """One scheduled run: add the windows' share of newly landed swaps to the window store; return the window table.
+    """One scheduled run: bring the windows of newly landed swaps up to date; return the window table.
 
     New rows are merged into this store's per-swap table by event key (so a
-    repeat never counts), and the state of the swaps actually added is merged
-    into their windows. The run reads only new rows and the touched days of
-    the small window store. A run stopped before its mark was written is
-    redone with the same batch identifier and replaces its own state.
-    ``store_dir`` must belong to this job alone.
+    repeat never counts), and the windows of the days they touch are
+    recomputed from that table. A run that stops early leaves its mark
+    unwritten; the next run then covers its rows again, with any that landed
+    since. ``store_dir`` must belong to this job alone.
     """
     spark = tables.swap_events.sparkSession
     job = "window_yields"
     feed = landed_after(tables.swap_events, read_mark(spark, store_dir, job))
     high = feed.agg(F.max("ingest_time")).first()[0]
     if high is not None:
-        batch = batch_id(feed)
-        days = merge_new_swaps(tables, feed, store_dir, batch, rule)
-        merge_window_state(spark, store_dir, batch, days)
+        days = merge_new_swaps(tables, feed, store_dir, batch_id(feed), rule)
+        refresh_windows(spark, store_dir, days)
         write_mark(spark, store_dir, job, high)
     return stored_windows(spark, store_dir)
 
@@ -196,11 +192,8 @@ def backfill_window_yields(
     end = ntz_literal(last_day + dt.timedelta(days=1))
     feed = tables.swap_events.where((F.col("evt_block_time") >= start) & (F.col("evt_block_time") < end))
     swaps = yields.swap_yields(tables.with_swaps(feed), rule)
-    state = rollup.window_partials(swaps).withColumns(
-        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
-    )
-    replace_partitions(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
-    stored = spark.read.parquet(os.path.join(store_dir, WINDOW_STORE))
+    _replace_window_days(swaps, store_dir, days)
+    stored = spark.read.parquet(os.path.join(store_dir, WINDOW_STORE)).where(F.col("pool").isNotNull())
     in_range = stored.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
     return rollup.complete_windows(rollup.finish_partials(in_range))
 
@@ -211,9 +204,7 @@ def build_stores(tables: SwapTables, store_dir: str, rule: str = "compat") -> No
         {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
     )
     stored = write_table(swaps, os.path.join(store_dir, SWAP_STORE), ["day"])
-    state = rollup.window_partials(stored).withColumns(
-        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
-    )
+    state = rollup.window_partials(stored.drop("day")).withColumn("day", utc_day("evt_block_time"))
     write_table(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
 
 
@@ -250,13 +241,10 @@ def reprice_after_price_update(
             "reserves_usd",
             "yield_per_dollar",
         ]
-        base = stored.drop(*price_columns, "day")
+        base = stored.where(F.col("pool").isNotNull()).drop(*price_columns, "day")
         repriced = yields.with_usd_values(yields.with_day_prices(base, tables.token_prices_daily))
         repriced = repriced.select(*SWAP_YIELD_COLUMNS, "batch", "day")
-        replace_partitions(repriced, swap_path, ["day"])
-        fresh = spark.read.parquet(swap_path).where(F.col("day").isin(days))
-        state = rollup.window_partials(fresh).withColumns(
-            {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
-        )
-        replace_partitions(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
+        without_yield = stored.where(F.col("pool").isNull()).select(*SWAP_YIELD_COLUMNS, "batch", "day")
+        replace_partitions(repriced.unionByName(without_yield), swap_path, ["day"])
+        refresh_windows(spark, store_dir, days)
     return stored_windows(spark, store_dir)

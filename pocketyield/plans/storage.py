@@ -66,6 +66,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        # Other failures must not look like an empty store, which a job would then write anew.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pocketyield.plans.storage import read_if_exists
 from pocketyield.sources import schemas
 
 
@@ -84,5 +85,5 @@ def load_tables(spark: SparkSession, folder: str) -> SwapTables:
         token_prices_daily=read_table(
             spark, table_path(folder, "token_prices_daily"), "token_prices_daily"
         ),
-        tracked_pools=read_table(spark, tracked, "tracked_pools") if os.path.exists(tracked) else None,
+        tracked_pools=read_if_exists(spark, tracked, schemas.RAW_SCHEMAS["tracked_pools"]),
     )

@@ -27,22 +27,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pocketyield.operators import reports
-from pocketyield.plans.incremental import batch_id, merge_new_swaps, merge_window_state, stored_swaps, stored_windows
+from pocketyield.plans.incremental import batch_id, merge_new_swaps, refresh_windows, stored_swaps, stored_windows
 from pocketyield.plans.storage import read_if_exists, write_table
 from pocketyield.sources.schemas import SWAP_EVENTS
 from pocketyield.sources.tables import SwapTables
 
 
 def swap_event_stream(
-    spark: SparkSession, folder: str, file_glob: str = "swap_events*.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "swap_events*.parquet", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The swap feed as a stream of the Parquet files in ``folder`` matching ``file_glob``."""
-    return (
-        spark.readStream.schema(SWAP_EVENTS)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    """The swap feed as a stream of the files, or folders of files, in ``folder`` that match ``file_glob``.
+
+    ``files_per_trigger`` bounds a micro-batch; by default it takes all that has landed.
+    """
+    reader = spark.readStream.schema(SWAP_EVENTS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(os.path.join(folder, file_glob))
 
 
 def _run(query: StreamingQuery) -> None:
@@ -95,7 +96,7 @@ def streaming_window_yields(
         if batch is None:
             return
         days = merge_new_swaps(tables, feed, store_dir, batch, rule)
-        merge_window_state(spark, store_dir, batch, days)
+        refresh_windows(spark, store_dir, days)
         if snapshot_dir is not None:
             write_table(reports.latest_snapshot(stored_windows(spark, store_dir)), snapshot_dir)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pocketyield.operators import reports, rollup, yields
 
-from conftest import POOL_AB, POOL_UW
+from hand_tables import POOL_AB, POOL_UW
 
 
 def _windows(df):

@@ -17,6 +17,7 @@ from pocketyield.plans import files, incremental
 from pocketyield.streaming import swaps as streaming
 
 from compare import assert_same
+from hand_tables import POOL_AB, build_hand_tables
 
 CUTOFFS = [dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 15), dt.datetime(2024, 5, 20)]
 
@@ -179,11 +180,11 @@ def test_replayed_batches_never_count_twice(spark, odd_tables, scratch_dir):
     for part in (first, second):
         batch = incremental.batch_id(part)
         days = incremental.merge_new_swaps(odd_tables, part, scratch_dir, batch)
-        incremental.merge_window_state(spark, scratch_dir, batch, days)
+        incremental.refresh_windows(spark, scratch_dir, days)
     # A failed attempt of the second batch is replayed in full: swaps and window state.
     batch = incremental.batch_id(second)
     days = incremental.merge_new_swaps(odd_tables, second, scratch_dir, batch)
-    incremental.merge_window_state(spark, scratch_dir, batch, days)
+    incremental.refresh_windows(spark, scratch_dir, days)
     expected = yields.swap_yields(odd_tables)
     same_rows(expected, incremental.stored_swaps(spark, scratch_dir))
     same_rows(rollup.window_yields(expected), incremental.stored_windows(spark, scratch_dir))
@@ -205,10 +206,61 @@ def test_stream_over_several_landed_files_equals_batch(spark, odd_tables, scratc
         shutil.copy(os.path.join(staging, name), os.path.join(feed_dir, f"swap_events_{i}.parquet"))
     store, checkpoint = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "checkpoint")
     windows = streaming.streaming_window_yields(
-        odd_tables, streaming.swap_event_stream(spark, feed_dir), store, checkpoint
+        odd_tables, streaming.swap_event_stream(spark, feed_dir, files_per_trigger=1), store, checkpoint
     )
     batches = spark.read.parquet(os.path.join(store, incremental.SWAP_STORE)).select("batch").distinct().count()
     assert batches == 3
     expected = yields.swap_yields(odd_tables)
     same_rows(rollup.window_yields(expected), windows)
     same_rows(expected, incremental.stored_swaps(spark, store))
+
+
+def test_rows_that_land_after_a_stopped_run_lose_nothing(spark, odd_tables, scratch_dir):
+    incremental.incremental_window_yields(landed(odd_tables, CUTOFFS[0]), scratch_dir)
+    # The next run stops after storing its swaps; more rows land before it starts again.
+    later = landed(odd_tables, CUTOFFS[1])
+    feed = later.swap_events.where(F.col("ingest_time") > ntz_literal(CUTOFFS[0]))
+    incremental.merge_new_swaps(later, feed, scratch_dir, incremental.batch_id(feed))
+    stored = incremental.incremental_window_yields(odd_tables, scratch_dir)
+    same_rows(rollup.window_yields(yields.swap_yields(odd_tables)), stored)
+
+
+def test_an_event_keeps_its_first_delivery(spark, scratch_dir):
+    tables = build_hand_tables(spark)
+    events = tables.swap_events
+    later = F.col("ingest_time") + F.expr("INTERVAL 5 DAYS")
+    moved = events.where("evt_index = 1").withColumn("evt_block_time", F.col("evt_block_time") + F.expr("INTERVAL 1 DAY"))
+    known = events.where("evt_index = 9").withColumn("contract_address", F.lit(POOL_AB))
+    again = moved.unionByName(known).withColumn("ingest_time", later)
+    incremental.incremental_window_yields(tables, scratch_dir)
+    everything = tables.with_swaps(events.unionByName(again))
+    windows = incremental.incremental_window_yields(everything, scratch_dir)
+    same_rows(yields.swap_yields(everything), incremental.stored_swaps(spark, scratch_dir))
+    same_rows(rollup.window_yields(yields.swap_yields(everything)), windows)
+
+
+def test_backfill_removes_windows_of_a_day_without_swaps(spark, scratch_dir):
+    tables = build_hand_tables(spark)
+    incremental.build_stores(tables, scratch_dir)
+    day = dt.date(2024, 1, 1)
+    emptied = tables.with_swaps(tables.swap_events.where(F.to_date("evt_block_time") != F.lit(day)))
+    assert incremental.backfill_window_yields(emptied, scratch_dir, day, day).count() == 0
+    assert incremental.stored_windows(spark, scratch_dir).where(F.to_date("evt_block_time") == F.lit(day)).count() == 0
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd_tables, scratch_dir):
+    odd_tables.swap_events.repartition(3).write.parquet(os.path.join(scratch_dir, "swap_events.parquet"))
+    stream = streaming.swap_event_stream(spark, scratch_dir)
+    store = os.path.join(scratch_dir, "store")
+    stored = streaming.streaming_swap_yields(odd_tables, stream, store, os.path.join(scratch_dir, "checkpoint"))
+    same_rows(yields.swap_yields(odd_tables), stored)
+
+
+def test_tables_named_by_uri_include_the_tracked_pools(spark, odd):
+    assert load_tables(spark, f"file://{odd}").tracked_pools.count() > 0
+
+
+def test_text_that_is_no_number_fails_the_reading(spark):
+    damaged = spark.createDataFrame([("x1",)], "fee string")
+    with pytest.raises(Exception, match="is not a number"):
+        damaged.select(files.parse_double("fee")).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pocketyield.functions import ticks
 from pocketyield.operators import yields
 
-from conftest import POOL_AB, POOL_UW, POOL_XB, POOL_ZZ
+from hand_tables import POOL_AB, POOL_UW, POOL_XB, POOL_ZZ
 
 
 def rows_by_index(df):
