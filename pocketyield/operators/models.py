@@ -42,7 +42,7 @@ def yield_forecast(windows: DataFrame, start: dt.date = FORECAST_START) -> DataF
     windows before ``start``. ``w = 1`` is the previous-window forecast, so the
     fit never does worse than it in training.
     """
-    finite = windows.where(amounts.is_finite(F.col("yield_per_dollar"))).withColumn("_z", _log_yield())
+    finite = windows.where(amounts.is_finite(F.col("yield_per_dollar"))).withColumn("_z", _log_yield()).checkpoint()
     ordered = Window.partitionBy("pool").orderBy("evt_block_time")
     feats = {"_last": F.lag("_z").over(ordered)}
     for k in TRAILING_ROWS:
@@ -73,8 +73,8 @@ VALIDATION_DAYS = 31
 TREND_FEATURES = ["f_level", "f_vs_week", "f_change", "f_had_yesterday", "f_week_days", "f_active_share"]
 
 
-def _trend_rows(daily: DataFrame) -> tuple[DataFrame, dt.date | None]:
-    """Finite-yield pool-days with their label and features, and the last day of the data."""
+def _trend_rows(daily: DataFrame) -> DataFrame:
+    """Finite-yield pool-days with their label and features."""
     finite = daily.where(amounts.is_finite(F.col("yield_per_dollar"))).withColumns(
         {"day": utc_day("evt_block_time"), "_z": _log_yield()}
     )
@@ -82,7 +82,6 @@ def _trend_rows(daily: DataFrame) -> tuple[DataFrame, dt.date | None]:
     ordered = Window.partitionBy("pool").orderBy("_d")
     last_week = ordered.rangeBetween(-7, -1)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_day = finite.agg(F.max("day")).first()[0]
     rows = finite.withColumns(
         {
             "_next_d": F.lead("_d").over(ordered),
@@ -106,7 +105,7 @@ def _trend_rows(daily: DataFrame) -> tuple[DataFrame, dt.date | None]:
             "f_active_share": F.col("_active") / (F.col("_d") - F.col("_first_d") + 1),
         }
     ).fillna(0.0, subset=["label", "f_had_yesterday"])
-    return rows, last_day
+    return rows
 
 
 def _candidates() -> dict[str, Pipeline]:
@@ -130,31 +129,29 @@ def _accuracy(scored: DataFrame) -> float | None:
 def yield_trend_classifier(daily: DataFrame, start: dt.date = FORECAST_START) -> DataFrame:
     """Whether each pool's daily yield rises the next calendar day, for labelled pool-days from ``start`` on.
 
-    A pool-day is labelled when the day after it lies within the data; its
-    label is true when the pool has a finite yield that next day and it is
-    higher. Features are the pool's recent level, change and activity.
+    A pool-day's label is true when the pool has a finite yield the next day
+    and it is higher; the data's last day has no next day, so its label is false. Features are the pool's recent level, change and activity.
     Candidates (a logistic regression, gradient-boosted trees and the
     training set's base rate) are compared on the last month before
     ``start``; the best is refitted on all days before ``start``. The base
     rate is kept unless a model beats it on that month.
     """
-    rows, last_day = _trend_rows(daily)
-    labelled = rows.where(F.col("day") < F.lit(last_day)) if last_day is not None else rows.limit(0)
-    train = labelled.where(F.col("day") < F.lit(start)).cache()
-    test = labelled.where(F.col("day") >= F.lit(start))
+    rows = _trend_rows(daily.checkpoint())
+    train = rows.where(F.col("day") < F.lit(start)).cache()
+    test = rows.where(F.col("day") >= F.lit(start))
     split = start - dt.timedelta(days=VALIDATION_DAYS)
     fit_part = train.where(F.col("day") < F.lit(split))
     valid = train.where(F.col("day") >= F.lit(split))
     base_rate = train.agg(F.avg("label")).first()[0] or 0.0
     valid_rate = valid.agg(F.avg("label")).first()[0]
+    classes = fit_part.select("label").distinct().count()
     best_name, best_accuracy = None, None
     if valid_rate is not None:
         best_accuracy = valid_rate if base_rate >= 0.5 else 1.0 - valid_rate
         for name, pipeline in _candidates().items():
-            try:
-                accuracy = _accuracy(pipeline.fit(fit_part).transform(valid))
-            except Exception:
-                continue
+            if classes < 2:
+                continue  # nothing to tell apart
+            accuracy = _accuracy(pipeline.fit(fit_part).transform(valid))
             if accuracy is not None and accuracy > best_accuracy:
                 best_name, best_accuracy = name, accuracy
     if best_name is None:

@@ -1,9 +1,13 @@
 -- Fee a one-dollar position around each day's opening tick would have earned,
 -- per pool, day and width (buckets on each side of the opening bucket).
-WITH s AS (SELECT *, CAST(evt_block_time AS DATE) AS day FROM swap_yields),
+WITH s AS (
+    SELECT *, CAST(evt_block_time AS DATE) AS day,
+           (epoch_us(evt_block_time) // 1000000) * 2147483648 + least(evt_index, 2147483647) AS place
+    FROM swap_yields
+),
 opens AS (
     SELECT pool, day, tickSpacing, decimals0, decimals1, token0_price, token1_price,
-           arg_min(tick, (epoch_us(evt_block_time) // 1000000) * 2147483648 + least(evt_index, 2147483647)) AS open_tick
+           arg_min(tick, place) AS open_tick, min(place) AS opened
     FROM s WHERE tick IS NOT NULL
     GROUP BY pool, day, tickSpacing, decimals0, decimals1, token0_price, token1_price
 ),
@@ -22,8 +26,8 @@ valued AS (
     FROM ranged
 )
 SELECT v.pool, v.day, CAST(v.width AS INTEGER) AS width, v.lo AS low_tick, v.hi AS top_tick,
-       count(*) FILTER (WHERE s.tick >= v.lo AND s.tick < v.hi) AS swaps_in_range,
-       coalesce(sum(CASE WHEN s.tick >= v.lo AND s.tick < v.hi AND s.liquidity > 0
+       count(*) FILTER (WHERE s.place > v.opened AND s.tick >= v.lo AND s.tick < v.hi) AS swaps_in_range,
+       coalesce(sum(CASE WHEN s.place > v.opened AND s.tick >= v.lo AND s.tick < v.hi AND s.liquidity > 0
                          THEN s.fee_usd / v.value / s.liquidity END), 0e0) AS fee_per_dollar
 FROM valued v JOIN s ON s.pool = v.pool AND s.day = v.day
 WHERE v.value > 0

@@ -8,7 +8,7 @@ the small range table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pocketyield.functions import amounts, ticks
@@ -71,20 +71,23 @@ BACKTEST_WIDTHS = (0, 1, 2, 5, 10)
 LOG_INDEX_BITS = 31
 
 
+def swap_order() -> Column:
+    """A swap's place in time, by block time and log index."""
+    index = F.least(F.col("evt_index"), F.lit((1 << LOG_INDEX_BITS) - 1))
+    return epoch_seconds("evt_block_time") * F.lit(1 << LOG_INDEX_BITS) + index
+
+
 def opening_ticks(swap_yields: DataFrame) -> DataFrame:
     """Per pool and UTC day: the tick after the day's first swap, with the pool's spacing, decimals and prices.
 
     The first swap is the least (block time, log index); packing both into one
     BIGINT keeps the aggregation a hash aggregation with partial combining.
     """
-    order_key = epoch_seconds("evt_block_time") * F.lit(1 << LOG_INDEX_BITS) + F.least(
-        F.col("evt_index"), F.lit((1 << LOG_INDEX_BITS) - 1)
-    )
     return (
         swap_yields.where(F.col("tick").isNotNull())
-        .withColumns({"day": utc_day("evt_block_time"), "_order": order_key})
+        .withColumns({"day": utc_day("evt_block_time"), "_order": swap_order()})
         .groupBy("pool", "day", "tickSpacing", "decimals0", "decimals1", "token0_price", "token1_price")
-        .agg(F.min_by("tick", "_order").alias("open_tick"))
+        .agg(F.min_by("tick", "_order").alias("open_tick"), F.min("_order").alias("opened"))
     )
 
 
@@ -94,8 +97,8 @@ def range_width_backtest(swap_yields: DataFrame, widths: tuple[int, ...] = BACKT
     The position of width ``k`` covers the spacing bucket holding the day's
     opening tick plus ``k`` buckets on each side, ``[lo, hi)``. Its liquidity
     per dollar comes from the token amounts one unit of liquidity holds in
-    that range at the opening price and the day's USD prices. Every swap of
-    the day whose tick lies in ``[lo, hi)`` pays the position
+    that range at the opening price and the day's USD prices. Every later swap
+    of the day whose tick lies in ``[lo, hi)`` pays the position
     ``fee_usd * position liquidity / active liquidity`` (a small position
     beside the reported active liquidity). Days without both prices or with a
     non-positive position value are left out.
@@ -113,13 +116,15 @@ def range_width_backtest(swap_yields: DataFrame, widths: tuple[int, ...] = BACKT
     positions = (
         opens.withColumn("_value", value)
         .where(F.col("_value") > 0)
-        .select("pool", "day", "width", "lo", "hi", (one / F.col("_value")).alias("_liquidity_per_dollar"))
+        .select("pool", "day", "width", "lo", "hi", "opened", (one / F.col("_value")).alias("_liquidity_per_dollar"))
     )
     swaps = swap_yields.select(
-        "evt_tx_hash", "evt_index", "pool", utc_day("evt_block_time").alias("day"), "tick", "liquidity", "fee_usd"
+        "evt_tx_hash", "evt_index", "pool", utc_day("evt_block_time").alias("day"), "tick", "liquidity", "fee_usd",
+        swap_order().alias("_order"),
     )
     joined = lookup_join(swaps, positions, ["pool", "day"], "inner")
-    in_range = (F.col("tick") >= F.col("lo")) & (F.col("tick") < F.col("hi"))
+    # The position opens after the day's first swap, which therefore pays it nothing.
+    in_range = (F.col("_order") > F.col("opened")) & (F.col("tick") >= F.col("lo")) & (F.col("tick") < F.col("hi"))
     earned = F.when(
         in_range & (F.col("liquidity") > 0), F.col("fee_usd") * F.col("_liquidity_per_dollar") / F.col("liquidity")
     )

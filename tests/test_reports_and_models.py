@@ -15,7 +15,7 @@ from pocketyield import jobs, load_tables
 from pocketyield.operators import analytics, graph, models, quality, ranges, reports, rollup, yields
 from pocketyield.sources import schemas
 
-from conftest import POOL_AB, POOL_XB, POOL_ZZ, build_hand_tables
+from hand_tables import POOL_AB, POOL_XB, POOL_ZZ, build_hand_tables
 
 
 def test_validation_reasons(spark):
@@ -145,7 +145,7 @@ def test_sample_is_a_bernoulli_subset(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_forecast_beats_previous_window(spark, folder):
-    from conftest import table_folder
+    from hand_tables import table_folder
 
     windows = rollup.window_yields(yields.swap_yields(load_tables(spark, table_folder(folder)))).cache()
     pred = {(r["pool"], r["evt_block_time"]): r["predicted_yield"] for r in models.yield_forecast(windows).collect()}
@@ -171,7 +171,6 @@ def test_trend_classifier_beats_majority(spark, sf001):
     for r in daily_rows.collect():
         if math.isfinite(r["yield_per_dollar"]):
             series[r["pool"]][r["evt_block_time"].date()] = r["yield_per_dollar"]
-    last_day = max(d for s in series.values() for d in s)
 
     def label(pool, day):
         nxt = series[pool].get(day + dt.timedelta(days=1))
@@ -180,7 +179,7 @@ def test_trend_classifier_beats_majority(spark, sf001):
     train = [label(p, d) for p, s in series.items() for d in s if d < dt.date(2024, 6, 1)]
     majority = sum(train) * 2 >= len(train)
     truth = [label(r["pool"], r["day"]) for r in out]
-    assert len(out) == sum(1 for s in series.values() for d in s if dt.date(2024, 6, 1) <= d < last_day)
+    assert len(out) == sum(1 for s in series.values() for d in s if d >= dt.date(2024, 6, 1))
     accuracy = np.mean([r["rises"] == t for r, t in zip(out, truth)])
     baseline = np.mean([majority == t for t in truth])
     assert accuracy >= baseline
@@ -239,12 +238,12 @@ def test_range_width_backtest_hand_case(hand):
 
     day = dt.date(2024, 1, 1)
     narrow = out[(POOL_AB, day, 0)]
-    assert (narrow["low_tick"], narrow["top_tick"], narrow["swaps_in_range"]) == (0, 60, 2)
-    assert math.isclose(narrow["fee_per_dollar"], 6.0 / per_unit_value(0, 60) / 1e24, rel_tol=1e-9)
+    assert (narrow["low_tick"], narrow["top_tick"], narrow["swaps_in_range"]) == (0, 60, 1)
+    assert narrow["fee_per_dollar"] == 0.0, "the opening swap came before the position"
     wide = out[(POOL_AB, day, 1)]
-    assert (wide["low_tick"], wide["top_tick"], wide["swaps_in_range"]) == (-60, 120, 4)
-    # Swaps at ticks 30, -30 and -60 earn; the one at tick 0 has no active liquidity.
-    expected = (6.0 + 3.0 + 0.6) / per_unit_value(-60, 120) / 1e24
+    assert (wide["low_tick"], wide["top_tick"], wide["swaps_in_range"]) == (-60, 120, 3)
+    # Swaps at ticks -30 and -60 earn; the one at 30 opens the day and the one at tick 0 has no active liquidity.
+    expected = (3.0 + 0.6) / per_unit_value(-60, 120) / 1e24
     assert math.isclose(wide["fee_per_dollar"], expected, rel_tol=1e-9)
     assert (POOL_AB, dt.date(2024, 1, 2), 0) not in out, "a day without both prices has no position value"
 
