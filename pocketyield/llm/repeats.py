@@ -97,10 +97,30 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c) for c in columns.values()], list(columns))
 
 
-_PHRASES = "trigger long, whole long, row long, first long, last long"
+_PHRASES = "trigger long, whole long, row long, first long, last long, settled boolean"
 _REPEATED, _ALONE, _COPY = 0, 1, 2
 
 
+def _settled(trigger: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Phrases that occur at least twice before in the same texts.
+
+    They are repeated whatever the rest of the corpus holds, and the first two
+    stand for them where phrases meet by trigger, so that a phrase found
+    everywhere doesn't fill one task.
+    """
+    order = np.lexsort((whole, trigger))
+    trigger, whole = trigger[order], whole[order]
+    settled = np.zeros(len(order), bool)
+    settled[order[2:]] = (trigger[2:] == trigger[:-2]) & (whole[2:] == whole[:-2])
+    return settled
+
+
+def _by_trigger(parsed: DataFrame) -> DataFrame:
+    """Phrases in the order that ``_sort_out`` takes, with settled ones dealt out evenly."""
+    place = F.when(F.col("settled"), F.xxhash64("row", "first")).otherwise(F.col("trigger"))
+    return parsed.repartition(place).sortWithinPartitions("trigger", "whole", "row", "first")
+
+
 def _parse(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +128,8 @@ def _parse(length: int):
             for at, texts in text_slices(batch["text"], _RUN_BYTES):
                 text, first, last, trigger, whole = phrases(texts, length)
                 if len(text):
-                    yield _batch(trigger=trigger, whole=whole, row=rows[at:][text], first=first, last=last)
+                    settled = _settled(trigger, whole)
+                    yield _batch(trigger=trigger, whole=whole, row=rows[at:][text], first=first, last=last, settled=settled)
 
     return run
 
@@ -149,6 +170,11 @@ def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         rows = [np.asarray(batch[n]) for n in names]
+        settled = batch["settled"].to_numpy(zero_copy_only=False)
+        if settled.any():
+            columns = {n: r[settled] for n, r in zip(names, rows, strict=True) if n != "whole"}
+            yield _batch(**columns, kind=np.full(int(settled.sum()), _REPEATED))
+            rows = [r[~settled] for r in rows]
         if len(rows[0]):
             if held is not None:
                 rows = [np.concatenate(pair) for pair in zip(held, rows, strict=True)]
@@ -200,9 +226,8 @@ def repeated_passages(rows: DataFrame, length: int = LENGTH, most_phrases: int =
     windows are then dealt out one by one, by their own hashes.
     """
     parsed = rows.select("row", "text").mapInArrow(_parse(length), _PHRASES)
-    by_phrase = parsed.repartition("trigger").sortWithinPartitions("trigger", "whole", "row", "first")
     kinds = "trigger long, row long, first long, last long, kind long"
-    sorted_out = by_phrase.mapInArrow(_sort_out, kinds).checkpoint()
+    sorted_out = _by_trigger(parsed).mapInArrow(_sort_out, kinds).checkpoint()
     repeated = sorted_out.where(F.col("kind") == _REPEATED).select("row", "first", "last")
     compared = sorted_out.where(F.col("kind") != _REPEATED)
     common = compared.groupBy("trigger").count().where(F.col("count") > most_phrases).select("trigger", F.lit(True).alias("common"))
@@ -224,9 +249,9 @@ def repeated_passages(rows: DataFrame, length: int = LENGTH, most_phrases: int =
                         for at in range(p["first"], p["last"] + 1):
                             digest = xxhash.xxh3_128_digest(data[at : at + length])
                             high, low = np.frombuffer(digest, np.int64).tolist()
-                            found.append((high, low, row, at, at))
+                            found.append((high, low, row, at, at, False))
                 if found:
-                    names = ["trigger", "whole", "row", "first", "last"] if common_ones else ["trigger", "row", "first", "kind", "bytes"]
+                    names = ["trigger", "whole", "row", "first", "last", "settled"] if common_ones else ["trigger", "row", "first", "kind", "bytes"]
                     yield pa.record_batch([pa.array(c) for c in zip(*found, strict=True)], names)
 
         return run
@@ -238,7 +263,7 @@ def repeated_passages(rows: DataFrame, length: int = LENGTH, most_phrases: int =
     found = repeated.unionByName(partly)
     if not common.isEmpty():
         windows = texts.where(F.exists("phrases", lambda p: p["common"])).mapInArrow(fetch(True), _PHRASES)
-        windows = windows.repartition("trigger").sortWithinPartitions("trigger", "whole", "row", "first").mapInArrow(_sort_out, kinds)
+        windows = _by_trigger(windows).mapInArrow(_sort_out, kinds)
         found = found.unionByName(windows.where(F.col("kind") == _REPEATED).select("row", "first", "last"))
     return found
 
