@@ -34,10 +34,15 @@ def sliding_minima(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
 
 
-def minimum_places(ranks: np.ndarray, width: int) -> np.ndarray:
+def minimum_places(ranks: np.ndarray, width: int, block: int = 1 << 23) -> np.ndarray:
     """For each window of ``width`` positions, where its least rank is; the first of equals.
 
-    Ranks must be below 2**40 and positions below 2**24.
+    Ranks must be below 2**40. A place shares 64 bits with its rank, so long
+    texts go through in blocks of window starts.
     """
-    keys = (ranks.astype(np.uint64) << np.uint64(24)) | np.arange(len(ranks), dtype=np.uint64)
-    return (sliding_minima(keys, width) & np.uint64(0xFFFFFF)).astype(np.int64)
+    found = []
+    for start in range(0, len(ranks) - width + 1, block):
+        part = ranks[start : start + block + width - 1].astype(np.uint64)
+        keys = (part << np.uint64(24)) | np.arange(len(part), dtype=np.uint64)
+        found.append((sliding_minima(keys, width) & np.uint64(0xFFFFFF)).astype(np.int64) + start)
+    return np.concatenate(found)

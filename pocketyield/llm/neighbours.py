@@ -46,7 +46,8 @@ class PermutationIndex:
         # The footrule distance of two lists is a constant less twice the sum of the smaller weights.
         alike = np.minimum(self.files[own], weights[own, None]).sum(axis=0, dtype=np.uint16)
         near = np.argpartition(alike, len(alike) - ranked)[-ranked:] if ranked < len(alike) else np.arange(len(alike))
-        scores = self.vectors[near] @ vector
+        # Summed in the same order for every row, so that equal vectors tie exactly; a matrix product need not.
+        scores = np.einsum("ij,j->i", self.vectors[near], vector)
         best = np.lexsort((self.ids[near], -scores))[:count]
         return self.ids[near][best], scores[best]
 

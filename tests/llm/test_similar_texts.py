@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from pocketyield.llm import digests, golay, neighbours, repeats, simhash
+from pocketyield.llm import digests, golay, minima, neighbours, repeats, simhash
 
 
 def test_fingerprints_up_to_four_bits_apart_share_a_key():
@@ -79,6 +79,13 @@ def test_passages_of_common_triggers_are_found_too(documents):
     assert plain == dealt
 
 
+def test_least_places_do_not_depend_on_blocks():
+    ranks = np.random.default_rng(2).integers(0, 50, 1000)
+    expected = [i + int(np.argmin(ranks[i : i + 17])) for i in range(1000 - 16)]
+    for block in (1, 100, 984, 1 << 23):
+        assert minima.minimum_places(ranks, 17, block).tolist() == expected
+
+
 def test_edited_documents_stay_recognisable(documents):
     found = digests.compare_with_edits(documents).collect()
     assert len(found) == documents.count() and all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
@@ -111,3 +118,16 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 20 * len(queries)
     assert found[found.query_id == 7].sort_values("rank").vec_id.tolist() == list(range(5000, 5020))
     assert neighbours.nearest(table.limit(0), asked).count() == 0
+
+
+def test_equal_vectors_score_the_same_wherever_they_stand():
+    choose = np.random.default_rng(4)
+    for size in range(3, 130):
+        vectors = choose.normal(size=(200, size))
+        copies = np.sort(choose.choice(200, 20, replace=False))
+        vectors[copies] = vectors[copies[0]]
+        index = neighbours.PermutationIndex(np.arange(200), vectors, vectors[:16])
+        own = vectors[copies[0]]
+        found, scores = index.search(own, index.weights(own[None])[0], 200, 200)
+        assert len(set(scores[np.isin(found, copies)])) == 1
+        assert found[np.isin(found, copies)].tolist() == copies.tolist()
