@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pocketyield.functions.addresses import canonical
+from pocketyield.operators.joins import lookup_join
 
 EVENT_KEY = ["evt_tx_hash", "evt_index"]
 
@@ -60,6 +61,21 @@ def first_deliveries(swap_events: DataFrame) -> DataFrame:
     return events.withColumn("_delivery", rank).where(F.col("_delivery") == 1).drop("_delivery")
 
 
+def all_deliveries(swap_events: DataFrame, some: DataFrame) -> DataFrame:
+    """Every delivery of the events of which ``some`` holds at least one, unchanged.
+
+    Deliveries of one event can differ in pool or time, so a choice by either
+    must look at the first one. Taking all deliveries of the candidates keeps
+    the rest of the feed out of the deduplication. Events are matched by a hash
+    of their key: a chance match lets a few others in, whole as well, which the
+    choice among first deliveries then drops.
+    """
+    event = F.xxhash64(canonical("evt_tx_hash"), "evt_index")
+    wanted = some.select(event.alias("_event")).distinct()
+    matched = lookup_join(swap_events.withColumn("_event", event), wanted, ["_event"], "left_semi", skewed_keys=False)
+    return matched.drop("_event")
+
+
 def delivery_counts(swap_events: DataFrame) -> DataFrame:
     """Source rows per event, counted with map-side combining (a hot event never lands whole in one task)."""
     keys = normalize_events(swap_events.select(*EVENT_KEY))

@@ -2,8 +2,8 @@
 
 Pools, tokens and daily prices do not grow with the number of swaps, so they
 are normally broadcast and every fact-side join is a map-side hash lookup with
-no shuffle. A dimension is broadcast only after its row count has been checked
-against ``pocketyield.broadcast.maxRows``; a larger one is joined with a
+no shuffle. A dimension is broadcast only after its rows and bytes have been
+checked against ``pocketyield.broadcast.maxRows`` and ``maxBytes``; a larger one is joined with a
 shuffle in which the fact side is salted, so a hot key (one pool can hold a
 third of all swaps) is spread over many tasks instead of one.
 """
@@ -21,8 +21,11 @@ SALT = "_salt"
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (counts no further than ``max_rows + 1``)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` has at most ``max_rows`` rows (counts no further) and its values fit the session's byte limit."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in dim.dtypes if kind in ("string", "binary")]
+    row_bytes = sum(texts, F.lit(8 * len(dim.columns))).cast("long")
+    rows, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return rows <= max_rows and size <= session.broadcast_max_bytes(dim.sparkSession)
 
 
 def lookup_join(

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pocketyield.functions import amounts, ticks
+from pocketyield.functions.addresses import canonical
 from pocketyield.functions.timebuckets import utc_day
 from pocketyield.operators import dimensions
-from pocketyield.operators.dedup import first_deliveries
+from pocketyield.operators.dedup import all_deliveries, first_deliveries
 from pocketyield import session
 from pocketyield.operators.joins import fits_broadcast, lookup_join
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS
@@ -160,15 +161,19 @@ def known_token_swaps(
 ) -> DataFrame:
     """First deliveries of known pools whose tokens both have decimals, with reserves and fees in tokens.
 
-    ``pools`` (column ``pool``) restricts the pool dimension before the fact-side
-    join; ``events`` replaces the deduplicated feed (for input that is already
+    ``pools`` (column ``pool``) restricts the pool dimension, and the feed to
+    events delivered for one of these pools before repeats are removed; ``events`` replaces the deduplicated feed (for input that is already
     one row per event, such as a stream that drops repeats itself).
     """
     meta = dimensions.known_pools(tables.pool_created, tables.erc20_tokens).drop("pair")
     if pools is not None:
         meta = meta.join(pools.select("pool").distinct(), "pool", "left_semi")
     if events is None:
-        events = first_deliveries(tables.swap_events)
+        feed = tables.swap_events
+        if pools is not None:
+            named = feed.select(*KEY, canonical("contract_address").alias("pool"))
+            feed = all_deliveries(feed, lookup_join(named, meta.select("pool"), ["pool"], "left_semi"))
+        events = first_deliveries(feed)
     df = lookup_join(events.withColumnRenamed("contract_address", "pool"), meta, ["pool"], "inner")
     return df.withColumns({**swap_math(rule), "day": utc_day("evt_block_time")})
 

@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 # Session settings of this library (all optional).
 STORAGE_DIR_CONF = "pocketyield.storage.dir"
 BROADCAST_MAX_ROWS_CONF = "pocketyield.broadcast.maxRows"
+BROADCAST_MAX_BYTES_CONF = "pocketyield.broadcast.maxBytes"
 SALT_BUCKETS_CONF = "pocketyield.join.saltBuckets"
 
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 << 20
 DEFAULT_SALT_BUCKETS = 32
 
 
@@ -77,6 +79,12 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    """Largest dimension, in bytes of its values, that joins may broadcast."""
+    value = _conf(spark, BROADCAST_MAX_BYTES_CONF)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
+
+
 def salt_buckets(spark: SparkSession) -> int:
     """Number of salt buckets for shuffled joins against a large dimension."""
     value = _conf(spark, SALT_BUCKETS_CONF)
