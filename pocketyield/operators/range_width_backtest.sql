@@ -2,7 +2,7 @@
 -- per pool, day and width (buckets on each side of the opening bucket).
 WITH s AS (
     SELECT *, CAST(evt_block_time AS DATE) AS day,
-           (epoch_us(evt_block_time) // 1000000) * 2147483648 + least(evt_index, 2147483647) AS place
+           CAST(epoch_us(evt_block_time) // 1000000 AS HUGEINT) * 10000000000000000000 + evt_index AS place
     FROM swap_yields
 ),
 opens AS (

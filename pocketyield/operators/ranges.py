@@ -66,22 +66,19 @@ def tick_liquidity_profile(swap_yields: DataFrame) -> DataFrame:
 
 
 BACKTEST_WIDTHS = (0, 1, 2, 5, 10)
-# (block second, log index) packed into one BIGINT: 31 bits hold any log index,
-# and block seconds fit the remaining bits until the year 2106.
-LOG_INDEX_BITS = 31
 
 
 def swap_order() -> Column:
-    """A swap's place in time, by block time and log index."""
-    index = F.least(F.col("evt_index"), F.lit((1 << LOG_INDEX_BITS) - 1))
-    return epoch_seconds("evt_block_time") * F.lit(1 << LOG_INDEX_BITS) + index
+    """A swap's place in time, by block time and log index: one number, with 19 digits for any log index."""
+    second = epoch_seconds("evt_block_time").cast("decimal(18,0)")
+    return second * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("evt_index").cast("decimal(19,0)")
 
 
 def opening_ticks(swap_yields: DataFrame) -> DataFrame:
     """Per pool and UTC day: the tick after the day's first swap, with the pool's spacing, decimals and prices.
 
     The first swap is the least (block time, log index); packing both into one
-    BIGINT keeps the aggregation a hash aggregation with partial combining.
+    number keeps the aggregation a hash aggregation with partial combining.
     """
     return (
         swap_yields.where(F.col("tick").isNotNull())
@@ -103,44 +100,36 @@ def range_width_backtest(swap_yields: DataFrame, widths: tuple[int, ...] = BACKT
     beside the reported active liquidity). Days without both prices or with a
     non-positive position value are left out.
     """
-    opens = opening_ticks(swap_yields).withColumn("width", F.explode(F.array(*[F.lit(k) for k in widths])))
-    s = F.col("tickSpacing")
-    base = ticks.low_tick(F.col("open_tick"), s, "floor")
-    opens = opens.withColumns({"lo": base - F.col("width") * s, "hi": base + (F.col("width") + 1) * s})
-    r = ticks.sqrt_price(F.col("open_tick"))
-    ra, rb = ticks.sqrt_price(F.col("lo")), ticks.sqrt_price(F.col("hi"))
-    one = F.lit(1.0)
-    value = ticks.token0_reserve(one, r, rb, F.col("decimals0")) * F.col("token0_price") + ticks.token1_reserve(
-        one, r, ra, F.col("decimals1")
-    ) * F.col("token1_price")
-    positions = (
-        opens.withColumn("_value", value)
-        .where(F.col("_value") > 0)
-        .select("pool", "day", "width", "lo", "hi", "opened", (one / F.col("_value")).alias("_liquidity_per_dollar"))
-    )
+    s, open_low = F.col("tickSpacing"), F.col("open_low")
+    opens = opening_ticks(swap_yields).withColumn("open_low", ticks.low_tick(F.col("open_tick"), s, "floor"))
     swaps = swap_yields.select(
         "evt_tx_hash", "evt_index", "pool", utc_day("evt_block_time").alias("day"), "tick", "liquidity", "fee_usd",
         swap_order().alias("_order"),
     )
-    joined = lookup_join(swaps, positions, ["pool", "day"], "inner")
     # The position opens after the day's first swap, which therefore pays it nothing.
-    in_range = (F.col("_order") > F.col("opened")) & (F.col("tick") >= F.col("lo")) & (F.col("tick") < F.col("hi"))
-    earned = F.when(
-        in_range & (F.col("liquidity") > 0), F.col("fee_usd") * F.col("_liquidity_per_dollar") / F.col("liquidity")
+    later = lookup_join(swaps, opens, ["pool", "day"], "inner").withColumn("_later", F.col("_order") > F.col("opened"))
+    low, high = (lambda k: open_low - k * s), (lambda k: open_low + (k + 1) * s)
+    totals = []
+    for k in widths:
+        in_range = F.col("_later") & (F.col("tick") >= low(k)) & (F.col("tick") < high(k))
+        fees = F.sum(F.when(in_range & (F.col("liquidity") > 0), F.col("fee_usd") / F.col("liquidity")))
+        totals += [F.count_if(in_range).alias(f"_swaps_{k}"), F.coalesce(fees, F.lit(0.0)).alias(f"_fees_{k}")]
+    # One row per pool and day, whose opening values are constant, then one per width.
+    daily = later.groupBy("pool", "day", *[c for c in opens.columns if c not in ("pool", "day", "opened")]).agg(*totals)
+    of_width = lambda k: F.struct(
+        F.lit(k).alias("width"),
+        low(k).alias("low_tick"),
+        high(k).alias("top_tick"),
+        F.col(f"_swaps_{k}").alias("swaps_in_range"),
+        F.col(f"_fees_{k}").alias("fees"),
     )
-    return (
-        joined.groupBy("pool", "day", "width", "lo", "hi")
-        .agg(
-            F.count(F.when(in_range, True)).alias("swaps_in_range"),
-            F.coalesce(F.sum(earned), F.lit(0.0)).alias("fee_per_dollar"),
-        )
-        .select(
-            "pool",
-            "day",
-            F.col("width").cast("int").alias("width"),
-            F.col("lo").alias("low_tick"),
-            F.col("hi").alias("top_tick"),
-            "swaps_in_range",
-            "fee_per_dollar",
-        )
+    placed = daily.withColumn("_at", F.explode(F.array(*[of_width(k) for k in widths]))).select("*", "_at.*")
+    r = ticks.sqrt_price(F.col("open_tick"))
+    ra, rb = ticks.sqrt_price(F.col("low_tick")), ticks.sqrt_price(F.col("top_tick"))
+    one = F.lit(1.0)
+    value = ticks.token0_reserve(one, r, rb, F.col("decimals0")) * F.col("token0_price") + ticks.token1_reserve(
+        one, r, ra, F.col("decimals1")
+    ) * F.col("token1_price")
+    return placed.withColumn("_value", value).where(F.col("_value") > 0).select(
+        "pool", "day", "width", "low_tick", "top_tick", "swaps_in_range", (F.col("fees") / F.col("_value")).alias("fee_per_dollar")
     )
