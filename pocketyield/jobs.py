@@ -327,9 +327,9 @@ def window_yield_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
 def approx_distinct_recipients(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct recipients per known pool and day."""
     t = load_tables(spark, folder)
-    events = yields.events_by_pool(t.swap_events).select("pool", "evt_block_time", "recipient")
+    events = yields.events_by_pool(t.swap_events).select(*KEY, "pool", "evt_block_time", "recipient")
     pools = dimensions.normalize_pools(t.pool_created).select("pool")
-    return analytics.approx_distinct_recipients(lookup_join(events, pools, ["pool"], "left_semi", salt_from=["pool", "recipient"]))
+    return analytics.approx_distinct_recipients(lookup_join(events, pools, ["pool"], "left_semi"))
 
 
 def yield_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,11 +419,8 @@ def latest_snapshot_from_files(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_window_yields(
     spark: SparkSession, folder: str, first_day: dt.date = BACKFILL_FIRST, last_day: dt.date = BACKFILL_LAST
 ) -> DataFrame:
-    """Build the stores, then rebuild the window store for a day range; return those days' windows."""
-    t = load_tables(spark, folder)
-    store = _run_dir(spark, "backfill")
-    incremental.build_stores(t, store)
-    return incremental.backfill_window_yields(t, store, first_day, last_day)
+    """Rebuild a day range of the stored windows from the feed, other days left alone; return those days' windows."""
+    return incremental.backfill_window_yields(load_tables(spark, folder), storage_path(spark, "backfill"), first_day, last_day)
 
 
 def streaming_swap_yields(spark: SparkSession, folder: str) -> DataFrame:

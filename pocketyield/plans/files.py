@@ -4,7 +4,7 @@ Exports write one folder tree partitioned by ``pair`` and ``pool``
 (``pair=<symbols>/pool=<address>/part-*.csv``) with dynamic partition
 overwrite, so a rerun replaces only the folders it writes and two fee tiers of
 one pair never overwrite each other. Times are written as UTC text without an
-offset, infinite yields as ``inf``.
+offset, infinite yields as ``inf``, line breaks in symbols as ``%0A``.
 
 Readers take a whole folder tree in one distributed scan: columns are read by
 header name as text and cast explicitly, pair and pool come back from the
@@ -29,7 +29,25 @@ def folder_pair(symbol0: str = "symbol0", symbol1: str = "symbol1") -> Column:
     return F.concat(F.coalesce(F.col(symbol0), F.lit("")), F.lit("_"), F.coalesce(F.col(symbol1), F.lit("")))
 
 
+def escape_breaks(text: Column) -> Column:
+    """Text on one line: line breaks and the percent sign as ``%0A``, ``%0D`` and ``%25``.
+
+    Spark can then split large files at any line.
+    """
+    for plain, written in (("%", "%25"), ("\n", "%0A"), ("\r", "%0D")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def restore_breaks(text: Column) -> Column:
+    """The text that ``escape_breaks`` was given; other percent signs stay as they are."""
+    for plain, written in (("\n", "%0A"), ("\r", "%0D"), ("%", "%25")):
+        text = F.replace(text, F.lit(written), F.lit(plain))
+    return text
+
+
 def _write_csv(df: DataFrame, out_dir: str, sort_by: str | None = None) -> None:
+    df = df.withColumns({c: escape_breaks(F.col(c)) for c in ("symbol0", "symbol1")})
     balanced = df.hint("rebalance", *FOLDER_COLUMNS)
     if sort_by is not None:
         balanced = balanced.sortWithinPartitions(*FOLDER_COLUMNS, sort_by)
@@ -117,7 +135,7 @@ def _typed(raw: DataFrame, schema) -> list[Column]:
         elif type_name in ("int", "bigint"):
             columns.append(parse_int(name).cast(type_name).alias(name))
         else:
-            columns.append(F.col(name).cast(type_name).alias(name))
+            columns.append(restore_breaks(F.col(name)).cast(type_name).alias(name))
     return columns
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from pocketyield.functions.timebuckets import ntz_literal, utc_day
 from pocketyield.operators import dimensions, rollup, yields
-from pocketyield.operators.dedup import first_deliveries
+from pocketyield.operators.dedup import all_deliveries, first_deliveries
 from pocketyield.operators.joins import lookup_join
 from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS, SWAP_YIELDS, WINDOW_YIELDS
@@ -151,11 +151,13 @@ def stored_swaps(spark: SparkSession, store_dir: str) -> DataFrame:
     return stored.where(F.col("pool").isNotNull()).select(*SWAP_YIELD_COLUMNS)
 
 
-def stored_windows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The complete windows of the window store (empty before the first run)."""
+def stored_windows(spark: SparkSession, store_dir: str, days: list[dt.date] | None = None) -> DataFrame:
+    """The complete windows of the window store (empty before the first run), of some days only if given."""
     stored = read_if_exists(spark, os.path.join(store_dir, WINDOW_STORE))
     if stored is None:
         return spark.createDataFrame([], WINDOW_YIELDS)
+    if days is not None:
+        stored = stored.where(F.col("day").isin(days))
     state = stored.where(F.col("pool").isNotNull()).select(*rollup.PARTIAL_COLUMNS)
     return rollup.complete_windows(rollup.finish_partials(state))
 
@@ -190,12 +192,11 @@ def backfill_window_yields(
         return spark.createDataFrame([], WINDOW_YIELDS)
     start = ntz_literal(first_day)
     end = ntz_literal(last_day + dt.timedelta(days=1))
-    feed = tables.swap_events.where((F.col("evt_block_time") >= start) & (F.col("evt_block_time") < end))
-    swaps = yields.swap_yields(tables.with_swaps(feed), rule)
-    _replace_window_days(swaps, store_dir, days)
-    stored = spark.read.parquet(os.path.join(store_dir, WINDOW_STORE)).where(F.col("pool").isNotNull())
-    in_range = stored.where((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
-    return rollup.complete_windows(rollup.finish_partials(in_range))
+    in_range = (F.col("evt_block_time") >= start) & (F.col("evt_block_time") < end)
+    # A later delivery may name another time, so the first one of each event decides.
+    events = first_deliveries(all_deliveries(tables.swap_events, tables.swap_events.where(in_range))).where(in_range)
+    _replace_window_days(yields.swap_yields(tables, rule, events=events), store_dir, days)
+    return stored_windows(spark, store_dir, days)
 
 
 def build_stores(tables: SwapTables, store_dir: str, rule: str = "compat") -> None:

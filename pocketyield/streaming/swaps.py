@@ -15,17 +15,19 @@ query restarts where it left off.
   state a failed attempt of the same batch left, so nothing counts twice.
   Work per micro-batch follows the batch, not the history: only the small
   window store's touched day partitions are rewritten. Late events of any lateness update their
-  windows. The latest-snapshot table is rebuilt from the window store after
-  every micro-batch.
+  windows. The latest-snapshot table takes in the windows of the touched days
+  after every micro-batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pocketyield.functions.timebuckets import utc_day
 from pocketyield.operators import reports
 from pocketyield.plans.incremental import batch_id, merge_new_swaps, refresh_windows, stored_swaps, stored_windows
 from pocketyield.plans.storage import read_if_exists, write_table
@@ -73,6 +75,21 @@ def streaming_swap_yields(
     return stored_swaps(stream.sparkSession, store_dir)
 
 
+def update_snapshot(spark: SparkSession, store_dir: str, snapshot_dir: str, days: list[dt.date]) -> None:
+    """Bring the latest-snapshot table up to date with the stored windows of ``days``.
+
+    More swaps never remove a window, so a pool's newest one is either the one
+    in the table or lies in these days; no other day of the store is read.
+    """
+    snapshot = read_if_exists(spark, snapshot_dir)
+    if snapshot is None:
+        windows = stored_windows(spark, store_dir)
+    else:
+        other_days = snapshot.drop("pair").where(~utc_day("evt_block_time").isin(days))
+        windows = other_days.unionByName(stored_windows(spark, store_dir, days)).checkpoint()
+    write_table(reports.latest_snapshot(windows), snapshot_dir)
+
+
 def streaming_window_yields(
     tables: SwapTables,
     stream: DataFrame,
@@ -86,8 +103,8 @@ def streaming_window_yields(
     Each micro-batch merges its first deliveries into the per-swap store and
     adds the state of the swaps it added to their windows, so late events
     update their windows and repeats never count twice. With
-    ``snapshot_dir``, the latest-snapshot table there is rebuilt after every
-    micro-batch.
+    ``snapshot_dir``, the latest-snapshot table there is brought up to date
+    after every micro-batch.
     """
 
     def process(feed: DataFrame, epoch: int) -> None:
@@ -98,7 +115,7 @@ def streaming_window_yields(
         days = merge_new_swaps(tables, feed, store_dir, batch, rule)
         refresh_windows(spark, store_dir, days)
         if snapshot_dir is not None:
-            write_table(reports.latest_snapshot(stored_windows(spark, store_dir)), snapshot_dir)
+            update_snapshot(spark, store_dir, snapshot_dir, days)
 
     query = (
         stream.writeStream.foreachBatch(process)

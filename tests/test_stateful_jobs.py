@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pocketyield import load_tables
 from pocketyield.functions.timebuckets import ntz_literal
-from pocketyield.operators import reports, rollup, yields
+from pocketyield.operators import dedup, dimensions, reports, rollup, yields
 from pocketyield.plans import files, incremental
 from pocketyield.streaming import swaps as streaming
 
@@ -213,6 +213,14 @@ def test_stream_over_several_landed_files_equals_batch(spark, odd_tables, scratc
     expected = yields.swap_yields(odd_tables)
     same_rows(rollup.window_yields(expected), windows)
     same_rows(expected, incremental.stored_swaps(spark, store))
+    # The same files again, with a snapshot that takes in each one's days.
+    snapshot = streaming.streaming_latest_snapshot(
+        odd_tables,
+        streaming.swap_event_stream(spark, feed_dir, files_per_trigger=1),
+        os.path.join(scratch_dir, "snapshot_store"),
+        os.path.join(scratch_dir, "snapshot_checkpoint"),
+    )
+    same_rows(reports.latest_snapshot(windows), snapshot)
 
 
 def test_rows_that_land_after_a_stopped_run_lose_nothing(spark, odd_tables, scratch_dir):
@@ -264,3 +272,34 @@ def test_text_that_is_no_number_fails_the_reading(spark):
     damaged = spark.createDataFrame([("x1",)], "fee string")
     with pytest.raises(Exception, match="is not a number"):
         damaged.select(files.parse_double("fee")).collect()
+
+
+def test_backfill_takes_an_event_on_the_day_of_its_first_delivery(spark, scratch_dir):
+    tables = build_hand_tables(spark)
+    events = tables.swap_events
+    # Made-up repeats that claim another day than the first delivery did.
+    again = events.where("evt_index = 1").withColumns(
+        {"evt_block_time": F.col("evt_block_time") + F.expr("INTERVAL 1 DAY"), "ingest_time": F.col("ingest_time") + F.expr("INTERVAL 5 DAYS")}
+    )
+    resent = tables.with_swaps(events.unionByName(again))
+    day = dt.date(2024, 1, 2)
+    found = incremental.backfill_window_yields(resent, scratch_dir, day, day)
+    expected = rollup.window_yields(yields.swap_yields(resent)).where(F.to_date("evt_block_time") == F.lit(day))
+    same_rows(expected, found)
+
+
+def test_choosing_pools_keeps_other_events_out_of_the_deduplication(spark, odd_tables):
+    chosen = dimensions.tracked_pool_list(odd_tables.tracked_pools)
+    everything = yields.swap_yields(odd_tables)
+    same_rows(everything.join(chosen, "pool", "left_semi"), yields.swap_yields(odd_tables, pools=chosen))
+    feed = dedup.normalize_events(odd_tables.swap_events).withColumnRenamed("contract_address", "pool")
+    few = dedup.all_deliveries(odd_tables.swap_events, feed.join(chosen, "pool", "left_semi"))
+    assert 0 < few.count() < odd_tables.swap_events.count() / 2
+
+
+def test_symbols_with_line_breaks_survive_the_files(spark, hand, scratch_dir):
+    odd_symbol = "A\r\n100%0A"  # made up
+    swaps = yields.swap_yields(hand).withColumn("symbol0", F.lit(odd_symbol))
+    files.export_swap_files(swaps, scratch_dir)
+    found = files.read_swap_files(spark, scratch_dir)
+    assert found.count() == swaps.count() and {r.symbol0 for r in found.select("symbol0").collect()} == {odd_symbol}
