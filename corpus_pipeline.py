@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept and
-the folder of tables, and returns documents again; the last one returns their
-tokens, packed. ``run`` writes every stage's result as Parquet and reads it
+the folder of tables, and returns documents again; the source mix adds their
+place in the order, and the last stage returns their tokens, packed in it. ``run`` writes every stage's result as Parquet and reads it
 back, so a lost executor repeats one stage at most.
 """
 
@@ -44,14 +44,19 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order that keeps to the sources' target weights."""
-    mixed = mixing.mix(docs, mixing.tempered_weights(docs)).repartitionByRange("slot", "block_start")
-    return mixed.sortWithinPartitions("slot", "block_start").select(*docs.columns)
+    """Add slot and block_start, by which the documents keep to the sources' target weights when ordered."""
+    return mixing.mix(docs, mixing.tempered_weights(docs)).drop("block")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its place in a sequence of at most 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, with_ids=True))
+    """The documents' token ids in pieces, each with its place in a sequence of at most 2048 tokens.
+
+    By sequence_id, the sequences follow the documents' slots, so any stretch of them keeps to the target weights.
+    """
+    # Ordered before the texts become tokens: ranges need a second look at the rows, and texts are cheap to read again.
+    order = ["slot", "block_start", "doc_id", F.xxhash64("text")]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return packing.pack_in_order(packing.token_pieces(ordered, with_ids=True))
 
 
 STAGES = [

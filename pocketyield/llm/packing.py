@@ -23,6 +23,7 @@ from pocketyield.llm.tokens import default_vocabulary, encoder
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
+STRETCH = 256  # sequences' worth of tokens within which ordered pieces may change places
 END_ID = 0
 
 
@@ -61,6 +62,12 @@ class OpenSequences:
                 self._take((self.spaces & -self.spaces).bit_length() - 1)
         return sequence, self.capacity - space
 
+    def renumber(self, first: int, numbers: np.ndarray) -> None:
+        """Give the sequences from ``first`` on new numbers, and close all older ones."""
+        self.with_space = [[int(numbers[s - first]) for s in found if s >= first] for found in self.with_space]
+        self.spaces = sum(1 << space for space, found in enumerate(self.with_space) if found)
+        self.open = sum(map(len, self.with_space))
+
 
 def token_pieces(
     documents: DataFrame,
@@ -130,3 +137,40 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQU
     dealt = dealt.sortWithinPartitions("_order", "doc_id", "piece").drop("_order")
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     return dealt.mapInArrow(placed, f"{schema}, sequence_id long, offset long")
+
+
+def pack_in_order(pieces: DataFrame, capacity: int = CAPACITY, stretch: int = STRETCH) -> DataFrame:
+    """Like ``pack``, but the sequences' numbers follow the order of the rows.
+
+    Rows stay in their partitions. They are placed a stretch at a time, into
+    sequences begun in the same stretch or the one before; each sequence is
+    numbered by where the piece that began it stands.
+    """
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences, first = OpenSequences(capacity, stretch * 4), TaskContext.get().partitionId() << 40
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lengths = np.asarray(batch["length"])
+            ends = np.cumsum(lengths)
+            # Stretches of about equal length, so that none is a short remainder.
+            group = (ends - lengths) * -(-ends[-1] // (stretch * capacity)) // ends[-1]
+            found = np.empty((len(lengths), 2), np.int64)
+            for rows in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(group)) + 1):
+                begun, openers = sequences.made, []
+                for i in rows[np.argsort(-lengths[rows], kind="stable")].tolist():
+                    made = sequences.made
+                    found[i] = sequences.place(int(lengths[i]))
+                    if sequences.made > made:
+                        openers.append(i)
+                numbers = begun + np.argsort(np.argsort(openers))
+                new = rows[found[rows, 0] >= begun]
+                found[new, 0] = numbers[found[new, 0] - begun]
+                sequences.renumber(begun, numbers)
+            ids, offsets = found.T
+            columns = [*batch.columns, pa.array(ids + first), pa.array(offsets)]
+            yield pa.record_batch(columns, [*batch.schema.names, "sequence_id", "offset"])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
+    return pieces.mapInArrow(placed, f"{schema}, sequence_id long, offset long")

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from pocketyield.llm import mixing, packing, wavelet
 from pocketyield.llm.tokens import default_vocabulary, encoder
 
@@ -39,6 +40,23 @@ def test_packed_pieces_fill_sequences_without_gaps(documents):
     assert (one.length.iloc[:-1] == 64).all()
 
 
+def test_sequences_follow_the_source_mix(spark):
+    # Made-up texts: one source has ten times the text of the other, and so five times its weight.
+    choose = np.random.default_rng(0)
+    rows = [(i, " ".join(f"w{n}" for n in choose.integers(0, 99, choose.integers(50, 2000))), "b" if i % 11 == 0 else "a") for i in range(2200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mixed_documents(spark, table, "")
+    packed = corpus_pipeline.packed_sequences(spark, mixed, "").drop("ids").toPandas()
+    packed["small"] = packed.length * (packed.doc_id % 11 == 0)
+    sequences = packed.groupby("sequence_id")[["length", "small"]].sum()
+    assert sequences.length.max() <= 2048 and sequences.length.sum() > 0.97 * 2048 * len(sequences)
+    ends = packed.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
+    assert all((s.offset == s.length.cumsum() - s.length).all() for _, s in ends)
+    half = sequences.iloc[: len(sequences) // 2]
+    weight = 1 / (1 + 10**0.7)
+    assert abs(half.small.sum() / half.length.sum() - weight) < 0.035
+
+
 def test_empty_tables_give_no_rows(documents):
     none = documents.limit(0)
     assert packing.pack(packing.token_pieces(none)).count() == 0
