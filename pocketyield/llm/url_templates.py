@@ -2,7 +2,9 @@
 
 Templates form a tree per host. A path's segments become its branches, and
 segments that vary (numbers, long codes, and any place where a host has many
-different ones) become wildcards. Branches whose labelled pages are blocked
+different ones for its pages) become wildcards. Such a place has one wildcard
+for branches without blocked labels and one for wholly blocked branches; mixed
+ones keep their names, so no page is blocked for its neighbours. Branches whose labelled pages are blocked
 about as often as their parent's are merged into it. A template is blocked when
 its smoothed share of blocked pages is high; without labels of its own or of a
 merged parent it stays allowed.
@@ -24,7 +26,9 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 DEPTH = 4  # segments of a path that the tree tells apart
-MOST_BRANCHES = 50  # a place with more different segments is a wildcard
+MOST_BRANCHES = 50  # a place with no more different segments is never a wildcard
+VARIETY = 4  # times the root of a place's pages: with more different segments it is one
+OTHERS, BLOCKED = "{any}", "{blocked}"  # its branches without blocked labels, and those with nothing else
 LEAST_PURITY = 0.8  # smoothed share of blocked pages from which a template is blocked
 PRIOR = (1.0, 3.0)  # pages that every template is taken to have beforehand: blocked, and all
 SIMILAR = 1.96  # standard errors within which a branch counts as its parent's like
@@ -77,18 +81,25 @@ def judge_urls(
     judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     judged = judged.withColumn("segments", _segments(F.col("path"), depth))
     blocked = F.count_if(F.col("found.verdict") == "block").alias("blocked")
-    tree = judged.groupBy("host", "segments").agg(F.count("found").alias("labelled"), blocked)
+    tree = judged.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("pages"), F.count("found").alias("labelled"), blocked)
 
     # From the root down, turn places with many different segments into wildcards.
     tree = tree.withColumn("template", F.col("segments"))
     for level in range(1, depth + 1):
         place = F.slice("template", 1, level - 1)
-        names = tree.where(F.size("template") >= level).groupBy("host", place.alias("place"))
-        wide = names.agg(F.count_distinct(F.element_at("template", level)).alias("names")).where(F.col("names") > most_branches)
-        wide = wide.select(F.col("host").alias("_host"), F.col("place").alias("_place"))
+        name = F.element_at("template", level)
+        names = tree.where(F.size("template") >= level).groupBy("host", place.alias("place"), name.alias("name"))
+        names = names.agg(F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked"))
+        # Mixed branches are few: each holds the end of some rule's path.
+        mixed = F.collect_list(F.when((F.col("blocked") > 0) & (F.col("blocked") < F.col("pages")), F.col("name")))
+        wide = names.groupBy(F.col("host").alias("_host"), F.col("place").alias("_place"))
+        wide = wide.agg(F.count(F.lit(1)).alias("names"), F.sum("pages").alias("pages"), mixed.alias("_mixed"))
+        wide = wide.where(F.col("names") > F.greatest(F.lit(most_branches), VARIETY * F.sqrt("pages"))).drop("names", "pages")
         tree = tree.join(wide, (F.col("host") == F.col("_host")) & (place == F.col("_place")) & (F.size("template") >= level), "left")
-        wild = F.concat(place, F.array(F.lit("*")), F.slice("template", level + 1, depth + 1))
-        tree = tree.withColumn("template", F.when(F.col("_host").isNotNull(), wild).otherwise(F.col("template"))).drop("_host", "_place")
+        wild = F.when(F.array_contains("_mixed", name), name).when(F.col("blocked") > 0, BLOCKED).otherwise(OTHERS)
+        wild = F.concat(place, F.array(wild), F.slice("template", level + 1, depth + 1))
+        tree = tree.withColumn("template", F.when(F.col("_host").isNotNull(), wild).otherwise(F.col("template")))
+        tree = tree.drop("_host", "_place", "_mixed")
 
     verdicts = _purity(tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
     learned = tree.select("host", "segments", "template").join(verdicts, ["host", "template"])

@@ -82,3 +82,16 @@ def test_a_template_of_blocked_pages_is_blocked(spark):
     verdicts = {r.page_id: r.verdict for r in url_templates.judge_urls(pages, rules).collect()}
     assert verdicts[0] == "block", "the number's template holds blocked pages only"
     assert verdicts[30] == "allow"
+
+
+def test_many_sections_do_not_spread_a_block(spark):
+    urls = [f"http://a.net/{s}/{i}" for s in ("es", "fr") for i in range(10)]
+    urls += [f"http://a.net/section-{s}/{i}" for s in range(60) for i in range(5)]
+    # Here nearly every page has a first segment of its own.
+    urls += [f"http://b.net/{s}/{i}" for s in ("es", "fr") for i in range(10)]
+    urls += [f"http://b.net/title-{s}/1" for s in range(150)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_templates.judge_urls(pages).toPandas()
+    assert ((found.verdict == "block") == found.path.str.match("/(es|fr)/")).all()
+    assert found[found.host == "a.net"].template.nunique() == 62
+    assert set(found[found.host == "b.net"].template) == {"/{any}/*", "/{blocked}/*"}
