@@ -93,3 +93,27 @@ def test_sources_keep_within_one_block_of_their_weights(spark, documents):
         assert np.abs(done - np.arange(98) * len(own) / 97).max() < 1
     mixed = mixing.mix(documents, weights, 97, block_chars=100).toPandas()
     assert len(mixed) == documents.count() and mixed.slot.notna().all()
+
+
+def test_sources_do_not_drift_from_their_weights(spark):
+    given = {f"s{i}": 1.0 for i in range(19)} | {"large": 9.7}
+    weights = spark.createDataFrame(list(given.items()), "source string, weight double")
+    slots = mixing.schedule(weights, 100, periods=60).toPandas().sort_values("slot")
+    assert slots.slot.tolist() == list(range(6000))
+    for source, weight in given.items():
+        done = np.concatenate(([0], np.cumsum(slots.source == source)))
+        assert np.abs(done - np.arange(6001) * weight / sum(given.values())).max() < 2
+        assert slots.block[slots.source == source].tolist() == list(range(done[-1]))
+
+
+def test_sources_below_a_slot_a_period_take_common_turns(spark):
+    # Made-up texts of 99 characters: a block each. One source has half the weight, 60 share the other half.
+    rows = [(i, "x" * 99, "large" if i % 2 else f"s{i // 2 % 60}") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = mixing.fixed_weights(table, {"large": 60.0} | {f"s{i}": 1.0 for i in range(60)})
+    mixed = mixing.mix(table, weights, 20, block_chars=100).toPandas().sort_values("slot")
+    assert mixed.slot.tolist() == list(range(600))
+    done = np.cumsum(mixed.source == "large")
+    assert np.abs(done - np.arange(1, 601) / 2).max() < 2
+    for _, own in mixed[mixed.source != "large"].groupby("source"):
+        assert own.block.tolist() == list(range(5)) and np.diff(own.slot).min() > 60
