@@ -2,7 +2,8 @@
 
 A feature is a run of 64 bytes. Its rank is how rare its entropy is among all
 runs of the corpus; where a run keeps the lowest rank over many neighbouring
-positions it is selected, so equal passages select equal features. Selected
+positions it is selected, so equal passages select equal features. Short texts
+have few such positions or none, so runs of 8 bytes stand in for them. Selected
 features go into Bloom filters, chained so that none gets too full, and two
 fingerprints are compared by the bits their filters share beyond chance.
 """
@@ -25,6 +26,8 @@ FEATURE = 64  # bytes
 LEVELS = 1000  # of entropy
 NEIGHBOURS = 64  # positions among which a feature must be the rarest
 LEAST_POPULAR = 16  # of the NEIGHBOURS-wide windows
+SHORT_TEXT = 2 * (FEATURE + NEIGHBOURS)  # bytes below which a text gets short runs as well
+SHORT_RUNS = 128  # at most, the ones with the lowest hashes
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 _HASHES = 5
@@ -70,6 +73,12 @@ def rarity(documents: DataFrame) -> np.ndarray:
     return ranks
 
 
+def _short_runs(text: bytes) -> np.ndarray:
+    """Hashes of a text's runs of 8 bytes. Zeros go before it, so that even a few bytes have a run for each."""
+    data = np.frombuffer(bytes(7) + text, np.uint8)
+    return np.unique(mixed(gram_hashes(data, 3)[: len(text)]))[:SHORT_RUNS]
+
+
 def _features(texts: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the selected features, and the text each belongs to."""
     data, bounds = joined(texts)
@@ -83,10 +92,11 @@ def _features(texts: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.nda
         popular = places[starts[np.diff(np.append(starts, len(places))) >= LEAST_POPULAR]]
         chosen = mixed(gram_hashes(data, 6)[popular])
         owner = np.searchsorted(bounds, popular, "right") - 1
-    # A text without a selected feature is one feature as a whole.
-    without = np.setdiff1d(np.flatnonzero(np.diff(bounds)), owner)
-    whole = [int.from_bytes(hashlib.blake2b(texts[i], digest_size=8).digest()) for i in without]
-    chosen, owner = np.concatenate((chosen, np.array(whole, np.uint64))), np.concatenate((owner, without))
+    sizes = np.diff(bounds)
+    short = np.flatnonzero((sizes > 0) & ((sizes < SHORT_TEXT) | (np.bincount(owner, minlength=len(texts)) == 0)))
+    runs = [_short_runs(texts[i]) for i in short]
+    chosen = np.concatenate((chosen, *runs))
+    owner = np.concatenate((owner, np.repeat(short, np.array([len(r) for r in runs], np.int64))))
     order = np.argsort(owner, kind="stable")
     return chosen[order], owner[order]
 

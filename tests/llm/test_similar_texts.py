@@ -131,3 +131,14 @@ def test_equal_vectors_score_the_same_wherever_they_stand():
         found, scores = index.search(own, index.weights(own[None])[0], 200, 200)
         assert len(set(scores[np.isin(found, copies)])) == 1
         assert found[np.isin(found, copies)].tolist() == copies.tolist()
+
+
+def test_edits_of_short_texts_are_recognised(spark):
+    # Made-up texts of 3 to 250 letters.
+    choose = np.random.default_rng(0)
+    rows = [(i, "".join(choose.choice(list("abcdefghijklmnopqrstuvwxyz "), 3 + i))) for i in range(248)]
+    found = digests.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert found.near_edited.min() > 0.3
+    assert found.near_edited.mean() > 0.5 and found.near_next.mean() < 0.1
+    long = [" ".join(choose.choice(["alpha", "beta", "gamma", "delta", "9", "x.y"], 500)).encode()]
+    assert len(digests.fingerprints(long, np.arange(digests.LEVELS + 1))) == 1, "no short text among them"
