@@ -6,6 +6,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def batch_slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs with about ``most_bytes`` in a text column; nothing is copied."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // most_bytes)) + 1
+    for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+        if end > start:
+            yield batch.slice(start, end - start)
 
 
 def text_slices(column: pa.Array, most_bytes: int) -> Iterator[tuple[int, list[bytes]]]:

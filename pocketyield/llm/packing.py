@@ -19,12 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pocketyield.llm.arrow import batch_slices
 from pocketyield.llm.tokens import default_vocabulary, encoder
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
 STRETCH = 256  # sequences' worth of tokens within which ordered pieces may change places
 END_ID = 0
+TEXT_BYTES = 4 << 20  # of text that becomes tokens at a time
 
 
 class OpenSequences:
@@ -69,6 +71,42 @@ class OpenSequences:
         self.open = sum(map(len, self.with_space))
 
 
+def _piece_schema(with_ids: bool) -> str:
+    return "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int, with_ids: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pieces of the documents in some batches of doc_id and text, a bounded amount of text at a time."""
+    encode = encoder(vocabulary).encode
+    for batch in (part for whole in batches for part in batch_slices(whole, "text", TEXT_BYTES)):
+        ids, starts = encode(batch["text"])
+        # Put the end id behind every document's ids.
+        ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+        count = -(-np.diff(starts) // capacity)
+        document = np.repeat(np.arange(len(count)), count)
+        piece = np.arange(len(document)) - np.repeat(np.cumsum(count) - count, count)
+        begin = starts[document] + piece * capacity
+        end = np.minimum(begin + capacity, starts[document + 1])
+        data = memoryview(ids.astype("<u4")).cast("B")
+        columns = {
+            "doc_id": batch["doc_id"].take(pa.array(document)),
+            "piece": pa.array(piece, pa.int32()),
+            "start": pa.array(piece * capacity, pa.int64()),
+            "length": pa.array(end - begin, pa.int64()),
+            "ids_crc32": pa.array([zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin, end, strict=True)], pa.int64()),
+        }
+        if with_ids:
+            bounds = pa.array(np.append(begin, len(ids)), pa.int32())
+            columns["ids"] = pa.ListArray.from_arrays(bounds, pa.array(ids.astype(np.int32)))
+        yield pa.record_batch(columns)
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def token_pieces(
     documents: DataFrame,
     vocabulary: str | None = None,
@@ -83,33 +121,8 @@ def token_pieces(
     Repeated rows are separate documents; no rows give no pieces.
     """
     path = vocabulary or default_vocabulary()
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
-        for batch in batches:
-            ids, starts = encode(batch["text"])
-            # Put the end id behind every document's ids.
-            ids, starts = np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
-            count = -(-np.diff(starts) // capacity)
-            document = np.repeat(np.arange(len(count)), count)
-            piece = np.arange(len(document)) - np.repeat(np.cumsum(count) - count, count)
-            begin = starts[document] + piece * capacity
-            end = np.minimum(begin + capacity, starts[document + 1])
-            data = memoryview(ids.astype("<u4")).cast("B")
-            columns = {
-                "doc_id": batch["doc_id"].take(pa.array(document)),
-                "piece": pa.array(piece, pa.int32()),
-                "start": pa.array(piece * capacity, pa.int64()),
-                "length": pa.array(end - begin, pa.int64()),
-                "ids_crc32": pa.array([zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin, end, strict=True)], pa.int64()),
-            }
-            if with_ids:
-                bounds = pa.array(np.append(begin, len(ids)), pa.int32())
-                columns["ids"] = pa.ListArray.from_arrays(bounds, pa.array(ids.astype(np.int32)))
-            yield pa.record_batch(columns)
-
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
+    cut = lambda batches: _cut(batches, path, capacity, end_id, with_ids)
+    return _texts(documents).mapInArrow(cut, _piece_schema(with_ids))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQUENCES) -> DataFrame:
@@ -139,38 +152,45 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, most_open: int = OPEN_SEQU
     return dealt.mapInArrow(placed, f"{schema}, sequence_id long, offset long")
 
 
-def pack_in_order(pieces: DataFrame, capacity: int = CAPACITY, stretch: int = STRETCH) -> DataFrame:
-    """Like ``pack``, but the sequences' numbers follow the order of the rows.
+def _place_in_order(batches: Iterator[pa.RecordBatch], capacity: int, stretch: int) -> Iterator[pa.RecordBatch]:
+    """Pieces with their places, in sequences numbered by where the piece that began each one stands."""
+    sequences, first = OpenSequences(capacity, stretch * 4), TaskContext.get().partitionId() << 40
+    for batch in batches:
+        lengths = np.asarray(batch["length"])
+        ends = np.cumsum(lengths)
+        # Stretches of about equal length, so that none is a short remainder.
+        group = (ends - lengths) * -(-ends[-1] // (stretch * capacity)) // ends[-1]
+        found = np.empty((len(lengths), 2), np.int64)
+        for rows in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(group)) + 1):
+            begun, openers = sequences.made, []
+            for i in rows[np.argsort(-lengths[rows], kind="stable")].tolist():
+                made = sequences.made
+                found[i] = sequences.place(int(lengths[i]))
+                if sequences.made > made:
+                    openers.append(i)
+            numbers = begun + np.argsort(np.argsort(openers))
+            new = rows[found[rows, 0] >= begun]
+            found[new, 0] = numbers[found[new, 0] - begun]
+            sequences.renumber(begun, numbers)
+        ids, offsets = found.T
+        columns = [*batch.columns, pa.array(ids + first), pa.array(offsets)]
+        yield pa.record_batch(columns, [*batch.schema.names, "sequence_id", "offset"])
+
+
+def pack_in_order(
+    documents: DataFrame,
+    vocabulary: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    stretch: int = STRETCH,
+) -> DataFrame:
+    """Documents' pieces with their ids and places, in sequences whose numbers follow the order of the rows.
 
-    Rows stay in their partitions. They are placed a stretch at a time, into
-    sequences begun in the same stretch or the one before; each sequence is
-    numbered by where the piece that began it stands.
+    Takes what ``token_pieces`` takes and returns what ``pack`` returns of it.
+    Rows stay in their partitions. Their texts become tokens and are placed a
+    few stretches at a time, in one pass, into sequences begun in the same
+    stretch or the one before.
     """
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, first = OpenSequences(capacity, stretch * 4), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            lengths = np.asarray(batch["length"])
-            ends = np.cumsum(lengths)
-            # Stretches of about equal length, so that none is a short remainder.
-            group = (ends - lengths) * -(-ends[-1] // (stretch * capacity)) // ends[-1]
-            found = np.empty((len(lengths), 2), np.int64)
-            for rows in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(group)) + 1):
-                begun, openers = sequences.made, []
-                for i in rows[np.argsort(-lengths[rows], kind="stable")].tolist():
-                    made = sequences.made
-                    found[i] = sequences.place(int(lengths[i]))
-                    if sequences.made > made:
-                        openers.append(i)
-                numbers = begun + np.argsort(np.argsort(openers))
-                new = rows[found[rows, 0] >= begun]
-                found[new, 0] = numbers[found[new, 0] - begun]
-                sequences.renumber(begun, numbers)
-            ids, offsets = found.T
-            columns = [*batch.columns, pa.array(ids + first), pa.array(offsets)]
-            yield pa.record_batch(columns, [*batch.schema.names, "sequence_id", "offset"])
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return pieces.mapInArrow(placed, f"{schema}, sequence_id long, offset long")
+    path = vocabulary or default_vocabulary()
+    packed = lambda batches: _place_in_order(_cut(batches, path, capacity, end_id, True), capacity, stretch)
+    return _texts(documents).mapInArrow(packed, f"{_piece_schema(True)}, sequence_id long, offset long")

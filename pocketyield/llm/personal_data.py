@@ -25,22 +25,43 @@ CONTEXT_WORDS = {
 # Stand-ins of one character each, which texts must not hold themselves: a
 # separator inside a number, a dot inside a name, and the edge of a match.
 _GAP, _DOT, _EDGE = "\x01", "\x02", "\x03"
-_NONE = "array<struct<start:int,end:int,match:string>>"
+_NONE = "array<struct<start:int,end:int,match:string,before:string>>"
+_BLOCK = 4096  # characters of text that are cut at a time
+_RUN = 1024  # pieces of text whose matches are gathered at a time
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their places."""
-    pieces = F.split(F.regexp_replace(text, pattern, f"{_EDGE}$0{_EDGE}"), _EDGE)
-    start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(_NONE).alias("found"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often lambdas inside refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _matches(text: Column, pattern: str, context: int = 0) -> Column:
+    """Leftmost non-overlapping matches with their places, and up to ``context`` characters before each.
+
+    Appending to an array copies it, so matches are gathered in short runs,
+    which keeps the time for a text full of matches in proportion to its length.
+    """
 
     def step(state: Column, piece: Column) -> Column:
         end = state["at"] + F.char_length(piece)
-        match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("match"))
+        match = F.struct(state["at"].alias("start"), end.alias("end"), piece.alias("match"), state["before"].alias("before"))
         found = F.when(state["inside"], F.concat(state["found"], F.array(match))).otherwise(state["found"])
-        return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), found.alias("found"))
+        before = F.right(F.concat(state["before"], piece), F.lit(context)) if context else state["before"]
+        return F.struct(end.alias("at"), before.alias("before"), (~state["inside"]).alias("inside"), found.alias("found"))
+
+    def gather(pieces: Column) -> Column:
+        def run(state: Column, first: Column) -> Column:
+            # Runs begin outside a match, since pieces alternate and a run has an even number of them.
+            none = F.array().cast(_NONE)
+            start = F.struct(state["at"], state["before"], F.lit(False).alias("inside"), none.alias("found"))
+            end = lambda e: F.struct(e["at"], e["before"], F.concat(state["runs"], F.array(e["found"])).alias("runs"))
+            return F.aggregate(F.slice(pieces, first, _RUN), start, step, end)
 
-    found = F.aggregate(pieces, start, step, lambda state: state["found"])
-    return F.when(F.size(pieces) > 1, found).otherwise(F.array().cast(_NONE))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{_NONE}>").alias("runs"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(pieces), F.lit(_RUN)), start, run, lambda s: F.flatten(s["runs"]))
+
+    marked = F.regexp_replace(text, pattern, f"{_EDGE}$0{_EDGE}")
+    return F.when(F.contains(marked, F.lit(_EDGE)), _once(F.split(marked, _EDGE), gather)).otherwise(F.array().cast(_NONE))
 
 
 def _digits(text: Column) -> Column:
@@ -84,7 +105,8 @@ def _base(text: Column) -> dict[str, Column]:
     return {
         "email": F.when(F.contains(text, F.lit("@")), _matches(names, email)).otherwise(none),
         "ip": F.filter(_matches(text, r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"), lambda m: _is_address(m["match"])),
-        "card": F.filter(_matches(numbers, f"[0-9][0-9{_GAP}]*[0-9]"), card),
+        # Twelve digits take as many characters at least.
+        "card": F.filter(_matches(numbers, f"[0-9][0-9{_GAP}]{{10,}}[0-9]"), card),
         "phone": F.when(
             F.contains(text, F.lit("+")),
             F.filter(_matches(text, r"\+[0-9][ ().0-9-]+[0-9]"), lambda m: size(m).between(9, 15)),
@@ -99,9 +121,9 @@ def _further(text: Column) -> dict[str, tuple[Column, Callable[[Column], Column]
             _matches(text, r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"),
             lambda m: F.when(passes_mod97(m["match"]), 0.9).otherwise(0.0),
         ),
-        "secret": (_matches(text, r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,}"), lambda m: F.lit(0.3)),
+        "secret": (_matches(text, r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,}", CONTEXT_CHARS), lambda m: F.lit(0.3)),
         "number": (
-            _matches(text, r"(?<![0-9+(.-])\(?[0-9]{2,5}[ )/.-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"),
+            _matches(text, r"(?<![0-9+(.-])\(?[0-9]{2,5}[ )/.-]{1,2}[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])", CONTEXT_CHARS),
             lambda m: F.lit(0.3),
         ),
     }
@@ -114,21 +136,15 @@ def personal_data(text: Column) -> Column:
     )
     found = [F.transform(matches, _spanned(kind, span, lambda m: F.lit(1.0))) for kind, matches in _base(text).items()]
     for kind, (matches, score) in _further(text).items():
-        scored = _in_context(text, score, CONTEXT_WORDS[kind]) if kind in CONTEXT_WORDS else score
+        scored = _in_context(score, CONTEXT_WORDS[kind]) if kind in CONTEXT_WORDS else score
         spans = F.transform(matches, _spanned(kind, span, scored))
         found.append(F.filter(spans, lambda s: s["score"] >= LEAST_SCORE))
     return F.array_sort(F.concat(*found))
 
 
-def _in_context(text: Column, score: Callable[[Column], Column], words: str) -> Callable[[Column], Column]:
+def _in_context(score: Callable[[Column], Column], words: str) -> Callable[[Column], Column]:
     """The score of a match, raised if one of the words stands shortly before it."""
-
-    def scored(m: Column) -> Column:
-        start = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substring(text, start + 1, m["start"] - start)
-        return score(m) + F.when(near.rlike(rf"(?i)\b({words})\b"), 0.5).otherwise(0.0)
-
-    return scored
+    return lambda m: score(m) + F.when(m["before"].rlike(rf"(?i)\b({words})\b"), 0.5).otherwise(0.0)
 
 
 def _spanned(kind: str, span: Callable, score: Callable[[Column], Column]) -> Callable[[Column], Column]:
@@ -160,13 +176,28 @@ def redact(documents: DataFrame) -> DataFrame:
     found = find_personal_data(documents)
     text, spans = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("personal_data")
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        parts = F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(before, names[s["kind"]]))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
 
-    whole = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, whole)).otherwise(F.col("text"))
+    def parts(blocks: Column) -> Column:
+        # Cutting from blocks of the text spares a walk from its beginning for every span.
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1), "")
+            return F.substring(near, start - first * _BLOCK + 1, end - start)
+
+        def step(state: Column, s: Column) -> Column:
+            kept = F.concat(state["text"], F.array(between(state["at"], s["start"]), names[s["kind"]]))
+            kept = F.when(s["start"] >= state["at"], kept).otherwise(state["text"])
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), kept.alias("text"))
+
+        def run(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"], F.array().cast("array<string>").alias("text"))
+            end = lambda e: F.struct(e["at"], F.concat(state["text"], F.array(F.array_join(e["text"], ""))).alias("text"))
+            return F.aggregate(F.slice(spans, first, _RUN), start, step, end)
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("text"))
+        rest = lambda state: F.concat(state["text"], F.array(between(state["at"], F.char_length(text))))
+        return F.aggregate(F.sequence(F.lit(1), F.size(spans), F.lit(_RUN)), start, run, rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    clean = F.when(F.size(spans) > 0, F.array_join(_once(blocks, parts), "")).otherwise(F.col("text"))
     return found.withColumn("text", clean).drop("personal_data")

@@ -24,6 +24,9 @@ _ODD_SPACES = re.compile(rb"[\x1c-\x1f]|\xc2\x85")
 _LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
+MOST_WORDS, MOST_MARKS = 200_000, 20_000
+
+
 def default_vocabulary(name: str = WORD_VOCABULARY) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -51,37 +54,45 @@ class _ByteText(dict):
 class _Words:
     """Ids of white-space-separated words: runs of letters are encoded at first sight, then looked up."""
 
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer, most_words: int) -> None:
+        self.tokenizer, self.most_words = tokenizer, most_words
         self.letters: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
         self.byte_text = _ByteText()
 
     def ids(self, word: str) -> bytes:
         """Little-endian unsigned 32-bit ids of one word."""
-        if word.isalpha():
-            return self._run(word)
-        parts = _LETTERS_AND_MARKS.fullmatch(word)
-        if parts is None:
+        letters, marks = word, ""
+        if not word.isalpha():
+            parts = _LETTERS_AND_MARKS.fullmatch(word)
+            if parts is None:
+                return self._whole(word)
+            letters, marks = parts.groups()
+        ids = self._run(letters)
+        if ids is None:
+            # Lower-casing such letters can leave a mark of its own, which joins those that follow.
             return self._whole(word)
-        letters, marks = parts.groups()
+        if not marks:
+            return ids
         if marks not in self.marks:
-            if len(self.marks) >= 100_000:
+            if len(self.marks) >= MOST_MARKS:
                 self.marks.clear()
             self.marks[marks] = self._whole(marks)
-        return self._run(letters) + self.marks[marks]
+        return ids + self.marks[marks]
 
-    def _run(self, word: str) -> bytes:
-        lower = word.lower()
+    def _run(self, letters: str) -> bytes | None:
+        """Ids of a run of letters, which is one unit of the vocabulary's model; None if it has to be encoded in place."""
+        lower = letters.lower()
         ids = self.letters.get(lower)
         if ids is None:
-            # A run of letters is one unit of the vocabulary's model.
             if lower.isascii():
                 ids = self._unit(lower)
             elif self._plain_letters(lower):
                 ids = self._unit(lower.translate(self.byte_text))
             else:
-                return self._whole(word)
+                return None
+            if len(self.letters) >= self.most_words:
+                self.letters.clear()
             self.letters[lower] = ids
         return ids
 
@@ -117,23 +128,31 @@ def _by_words(config: dict) -> bool:
     )
 
 
+def _characters(texts: pa.StringArray) -> memoryview:
+    """The UTF-8 bytes of all texts, without copying them."""
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return memoryview(b"")
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return memoryview(data)[bounds[0] : bounds[-1]]
+
+
 class TokenEncoder:
     """Encodes columns of texts, without special tokens.
 
     Where the vocabulary drops white space, each distinct word of a batch is
     looked up or encoded once, and the ids of the texts are put together from
-    those; ``most_words`` bounds the words remembered between batches.
+    those; ``most_words`` bounds the words remembered, some 200 bytes each.
     """
 
-    def __init__(self, vocabulary: str, most_words: int = 1_500_000) -> None:
+    def __init__(self, vocabulary: str, most_words: int = MOST_WORDS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         with open(vocabulary, encoding="utf-8") as file:
             self.by_words = _by_words(json.load(file))
-        self.most_words = most_words
-        self.words = _Words(self.tokenizer)
+        self.words = _Words(self.tokenizer, most_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start (with the end appended).
@@ -141,12 +160,10 @@ class TokenEncoder:
         A null text has no ids.
         """
         texts = pc.fill_null(texts.cast(pa.string()), "")
-        if not self.by_words or _ODD_SPACES.search(b"".join(texts.buffers()[2:])):
+        if not self.by_words or _ODD_SPACES.search(_characters(texts)):
             return self._by_texts(texts.to_pylist())
         split = pc.utf8_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        if len(self.words.letters) > self.most_words:
-            self.words = _Words(self.tokenizer)
         known = list(map(self.words.ids, coded.dictionary.to_pylist()))
         ids = np.frombuffer(b"".join(known), np.uint32)
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import random
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -23,6 +27,43 @@ def test_personal_data_is_confirmed_by_checks_and_context(spark):
     assert spans(spark, 'colour = "0a1b2c3d4e5f60718293"') == spans(spark, None) == spans(spark, "") == ""
 
 
+BASIC = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def counts(kind, match):
+    digits = [int(c) for c in match if c.isdigit() and c.isascii()]
+    doubled = [d * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return {
+        "email": True,
+        "ip": all(int(part) <= 255 for part in match.split(".")) if kind == "ip" else False,
+        "card": 12 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0,
+        "phone": 9 <= len(digits) <= 15,
+    }[kind]
+
+
+def test_basic_kinds_equal_a_plain_search(spark):
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("text")
+    choose = random.Random(3)  # made-up texts, dense with marks and digits
+    odd = [("".join(choose.choices("0123456789 -.+()@ab%é", k=300)),) for _ in range(300)]
+    rows = personal_data.find_personal_data(documents.unionByName(spark.createDataFrame(odd, "text string")))
+    kind = F.filter("personal_data", lambda s: s["kind"] < len(BASIC))
+    for text, found in rows.select("text", personal_data.spans_text(kind)).collect():
+        plain = [(m.start(), i, m.end(), k) for i, (k, p) in enumerate(BASIC.items()) for m in re.finditer(p, text or "") if counts(k, m[0])]
+        assert found == ",".join(f"{k}:{start}:{end}" for start, _, end, k in sorted(plain))
+
+
+def test_texts_full_of_matches_keep_every_one(spark):
+    lines = [f"10.{i % 256}.3.{i // 256}" for i in range(9000)]  # a made-up access log
+    rows = spark.createDataFrame([("é " + " ".join(lines) + " end",)], "text string")
+    assert personal_data.find_personal_data(rows).select(F.size("personal_data")).first()[0] == len(lines)
+    assert personal_data.redact(rows).first().text == "é " + " ".join(["[IP]"] * len(lines)) + " end"
+
+
 def test_long_runs_do_not_exhaust_the_patterns(spark):
     for text in ("1" * 30_000, "1 " * 20_000, "a." * 20_000 + "@b", "x@" + "b." * 9000 + "c"):
         spans(spark, text)

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
@@ -22,6 +22,7 @@ def plain_ids(text):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(), st.text("aB'sσΣİé.,!_ \n\x1c\x85́1½<|>", max_size=30)), max_size=5))
+@example(["YENİ.", "İ:", "K'lar ΟΔΟΣ! ΟΔΟΣ"])
 def test_column_encoding_equals_encoding_each_text(texts):
     ids, starts = encoder(default_vocabulary()).encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain_ids(t) for t in texts]
