@@ -56,7 +56,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     # Ordered before the texts become tokens: ranges need a second look at the rows, and texts are cheap to read again.
     order = ["slot", "block_start", "doc_id", F.xxhash64("text")]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    return packing.pack_in_order(packing.token_pieces(ordered, with_ids=True))
+    return packing.pack_in_order(ordered)
 
 
 STAGES = [
