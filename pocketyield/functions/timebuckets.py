@@ -33,12 +33,16 @@ def epoch_seconds(ts: str) -> Column:
     return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
 
 
+def epoch_microseconds(ts: str) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ column, independent of the session zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """``end - start`` in seconds as a double (microsecond precision) for TIMESTAMP_NTZ columns."""
     return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)") / F.lit(1_000_000.0)
 
 
-
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
     """A TIMESTAMP_NTZ literal holding exactly this wall-clock time.
 

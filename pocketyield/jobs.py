@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from pocketyield.functions import ticks
 from pocketyield.functions.addresses import canonical
 from pocketyield.operators import (
+    allocation,
     analytics,
     daily,
     dedup,
     dimensions,
     graph,
+    markouts,
     models,
+    prices,
     quality,
     ranges,
+    rebalancing,
     reports,
     rollup,
     yields,
@@ -342,6 +346,37 @@ def yield_trend_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.yield_trend_classifier(daily_pool_yields(spark, folder))
 
 
+# What providers really earn ------------------------------------------------------
+
+
+def pool_markouts(spark: SparkSession, folder: str, delay: dt.timedelta = markouts.DELAY) -> DataFrame:
+    """Fees less losses to later prices, per pool and day."""
+    return markouts.pool_markouts(yields.swap_yields(load_tables(spark, folder)), delay)
+
+
+def hourly_token_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly USD price of every token that trades can link to a stable one."""
+    t = load_tables(spark, folder)
+    return prices.hourly_token_prices(yields.swap_yields(t), t.token_prices_daily)
+
+
+def price_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each pool trades from the published prices, per day."""
+    return prices.price_mismatch_report(yields.swap_yields(load_tables(spark, folder)))
+
+
+def allocate_liquidity(spark: SparkSession, folder: str, budget: float = allocation.BUDGET) -> DataFrame:
+    """The split of a budget over all pools' tick ranges that would have earned the most fees."""
+    return allocation.allocate_liquidity(range_yields(spark, folder), budget)
+
+
+def rebalancing_backtest(
+    spark: SparkSession, folder: str, narrow: int = rebalancing.NARROW, wide: int = rebalancing.WIDE
+) -> DataFrame:
+    """Moves, fees and worth of narrow, wide and momentum positions in every pool."""
+    return rebalancing.rebalancing_backtest(yields.swap_yields(load_tables(spark, folder)), narrow, wide)
+
+
 # Graph -----------------------------------------------------------------------
 
 

@@ -8,6 +8,8 @@ never sends its raw values to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,14 @@ PERCENTILE_ACCURACY = 10_000
 DISTINCT_LG_K = 14
 
 
-def yield_momentum(windows: DataFrame, lookback_seconds: int = DAY_SECONDS) -> DataFrame:
+def yield_momentum(
+    windows: DataFrame, lookback_seconds: int = DAY_SECONDS, carry: Sequence[str] = ()
+) -> DataFrame:
     """Trailing mean yield and mid tick over the past ``lookback_seconds`` of each finite-yield window.
 
     The trailing set of a window starting at ``s`` is its pool's windows with
     start in ``(s - lookback, s]``: a time range, not a row count, since windows
-    have gaps.
+    have gaps. ``carry`` names further columns of ``windows`` to keep.
     """
     finite = windows.where(amounts.is_finite(F.col("yield_per_dollar"))).withColumns(
         {
@@ -53,6 +57,7 @@ def yield_momentum(windows: DataFrame, lookback_seconds: int = DAY_SECONDS) -> D
         "mid_tick",
         "trailing_mean_mid_tick",
         (F.col("mid_tick") - F.col("trailing_mean_mid_tick")).alias("tick_trend"),
+        *carry,
     )
 
 

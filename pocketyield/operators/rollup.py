@@ -87,10 +87,10 @@ def window_partials(swap_yields: DataFrame, width: str = HALF_HOUR) -> DataFrame
     return grouped.withColumnRenamed("_start", "evt_block_time").select(*PARTIAL_COLUMNS)
 
 
-def finish_partials(partials: DataFrame) -> DataFrame:
-    """Window aggregates (mean reserves, yield) from window state."""
+def finish_partials(partials: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Window aggregates (mean reserves, yield) from window state, with the columns in ``carry``."""
     reserves = F.when(F.col("reserves_count") > 0, F.col("reserves_sum") / F.col("reserves_count"))
     out = partials.withColumn("reserves_usd", reserves)
     return out.withColumn(
         "yield_per_dollar", amounts.window_yield(F.col("fee_usd"), F.col("reserves_usd"))
-    ).select(*AGGREGATE_COLUMNS)
+    ).select(*AGGREGATE_COLUMNS, *carry)

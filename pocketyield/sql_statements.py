@@ -156,6 +156,10 @@ def statements() -> dict[str, str]:
         "top_ranges": _with_base(load("top_ranges", k=3), range_yields=ranges),
         "tick_liquidity_profile": _with_base(load("tick_liquidity_profile")),
         "range_width_backtest": _with_base(load("range_width_backtest")),
+        "pool_markouts": _with_base(load("pool_markouts")),
+        "price_mismatch_report": _with_base(load("price_mismatch_report")),
+        "hourly_token_prices": _with_base(load("hourly_token_prices")),
+        "allocate_liquidity": _with_base(load("allocate_liquidity", budget="1000000e0"), range_yields=ranges),
         "fee_tier_comparison": _with_base(load("fee_tier_comparison"), "1 day", **daily_view),
         "pool_leaderboard": _with_base(load("pool_leaderboard", k=10), "1 day", **daily_view),
         "pool_volume_usd": _with_base(load("pool_volume_usd")),
