@@ -7,6 +7,7 @@ embedding). Every query covers its whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from pocketyield.llm import (
     repeats,
     simhash,
     url_templates,
+    warc,
     wavelet,
 )
+from pocketyield.plans.storage import write_table
 from pocketyield.session import checkpoint_dir, storage_path
 from pocketyield.sources.tables import table_path
 
@@ -113,3 +116,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     mixed = mixing.mix(documents, mixing.tempered_weights(documents))
     return mixed.select("doc_id", "source", "block", "slot", "block_start")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a new WARC archive, equal payloads once, and describe each page as read back from it."""
+    path = storage_path(spark, "archive", uuid.uuid4().hex)
+    chunks = write_table(warc.page_chunks(_table(spark, folder, "pages")), f"{path}/chunks")
+    warc.write_archive(chunks, f"{path}/warc", dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read_payloads(spark, f"{path}/warc")
