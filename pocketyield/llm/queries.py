@@ -35,7 +35,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _with_checkpoints(spark: SparkSession) -> None:
+def with_checkpoints(spark: SparkSession) -> None:
     """Let Spark write checkpoints to the shared folder that the session's settings name."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
@@ -55,7 +55,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    _with_checkpoints(spark)
+    with_checkpoints(spark)
     return simhash.near_duplicates(_table(spark, folder, "documents"))
 
 
@@ -66,7 +66,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing passages of 200 or more repeated bytes leaves of every document."""
-    _with_checkpoints(spark)
+    with_checkpoints(spark)
     cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cleaned.select(
         "doc_id",
