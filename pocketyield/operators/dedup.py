@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pocketyield.functions.addresses import canonical
-from pocketyield.operators.joins import lookup_join
+from pocketyield.operators.joins import bloom_semi_join
 
 EVENT_KEY = ["evt_tx_hash", "evt_index"]
 
@@ -66,14 +66,12 @@ def all_deliveries(swap_events: DataFrame, some: DataFrame) -> DataFrame:
 
     Deliveries of one event can differ in pool or time, so a choice by either
     must look at the first one. Taking all deliveries of the candidates keeps
-    the rest of the feed out of the deduplication. Events are matched by a hash
-    of their key: a chance match lets a few others in, whole as well, which the
-    choice among first deliveries then drops.
+    the rest of the feed out of the deduplication and its shuffle. Events are
+    matched by a hash of their key: a chance match lets a few others in, whole
+    as well, which the choice among first deliveries then drops.
     """
-    event = F.xxhash64(canonical("evt_tx_hash"), "evt_index")
-    wanted = some.select(event.alias("_event")).distinct()
-    matched = lookup_join(swap_events.withColumn("_event", event), wanted, ["_event"], "left_semi", skewed_keys=False)
-    return matched.drop("_event")
+    event = F.xxhash64(canonical("evt_tx_hash"), "evt_index").alias("_event")
+    return bloom_semi_join(swap_events.select("*", event), some.select(event), "_event").drop("_event")
 
 
 def delivery_counts(swap_events: DataFrame) -> DataFrame:

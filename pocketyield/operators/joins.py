@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pocketyield import session
 
 SALT = "_salt"
+FILTER_ROW_BYTES = 64  # memory of a broadcast row of two numbers
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
@@ -62,3 +63,28 @@ def lookup_join(
     salted_dim = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_fact.join(salted_dim, [*on, SALT], how).drop(SALT)
 
+
+def _set_bits(value: Column) -> Column:
+    """Four of 64 bits that a hash value chooses, as a number with these bits set."""
+    choice = F.xxhash64(value)
+    place = lambda i: F.shiftrightunsigned(choice, 6 * i).bitwiseAND(F.lit(63)).cast("int")
+    one = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), place(i))
+    return one(0).bitwiseOR(one(1)).bitwiseOR(one(2)).bitwiseOR(one(3))
+
+
+def bloom_semi_join(fact: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """The rows of ``fact`` whose ``on`` occurs in ``wanted``, and by chance some others.
+
+    ``on`` holds 64-bit hashes. The wanted ones become a Bloom filter that is
+    broadcast, so ``fact`` is filtered where it is read and never shuffled. The
+    filter has 16 bits for each of them (under 1 % of the others pass), up to
+    the session's limits for broadcasts; beyond that more others pass, but no
+    wanted row is ever lost.
+    """
+    spark = fact.sparkSession
+    most = min(session.broadcast_max_rows(spark), session.broadcast_max_bytes(spark) // FILTER_ROW_BYTES)
+    blocks = max(1, min(wanted.count() // 4, most))
+    block, bits = F.pmod(F.col(on), F.lit(blocks)).alias("_block"), _set_bits(F.col(on)).alias("_bits")
+    filled = wanted.select(block, bits).groupBy("_block").agg(F.bit_or("_bits").alias("_filled"))
+    probed = fact.select("*", block, bits).join(F.broadcast(filled), "_block")
+    return probed.where(F.col("_filled").bitwiseAND(F.col("_bits")) == F.col("_bits")).drop("_block", "_bits", "_filled")

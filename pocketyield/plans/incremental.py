@@ -3,31 +3,33 @@
 Stores are Parquet tables partitioned by the UTC ``day`` of the event (the
 window store by the day of the window start):
 
-- ``swaps/``   the per-swap yield table
+- ``swaps/``   the per-swap yield table, each day split further into buckets of
+  pools, so that a change to some pools rewrites only their files
+- ``keys/``    two hashes of every decided event's key, in buckets by the first
+  one: a batch reads only the buckets that its own events fall in
 - ``windows/`` the state of every non-empty 30-minute pool window (swap
   count, fee sum, reserve sum and count, least and greatest tick),
-  incomplete windows included; the window yield table is derived from it.
-  State of disjoint swaps merges by addition, so new swaps update their
-  windows without rereading old ones, and a rewritten day always has rows, so
-  a dynamic partition overwrite replaces it whole and nothing stale survives.
-- ``_marks/<job>`` the greatest ``ingest_time`` a job has processed.
+  incomplete windows included; the window yield table is derived from it
+- ``_marks/<job>`` the greatest ``ingest_time`` a job has processed
+- ``_open`` batches whose keys are written but whose swaps may not be
 
 Each run handles feed rows landed after its mark, writes data first and the
-mark last. A run stopped midway is simply rerun with the same batch
-identifier: per-swap appends skip event keys already stored, and the batch's
-window state replaces what a failed attempt left, so reruns neither lose nor
-repeat anything.
+mark last. New events are told from stored ones by key alone. The windows of
+every day that a batch touches are then recomputed from the stored swaps, so a
+batch that runs again changes nothing. A run stopped midway is simply rerun:
+for batches left open, the swaps themselves say which events are stored.
 
-The unit of rewrite is the day partition: days no new row touches are never
-rewritten.
+A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import operator
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pocketyield.functions.timebuckets import ntz_literal, utc_day
@@ -41,6 +43,11 @@ from pocketyield.sources.tables import SwapTables
 KEY = ["evt_tx_hash", "evt_index"]
 SWAP_STORE = "swaps"
 WINDOW_STORE = "windows"
+KEY_STORE = "keys"
+POOL_BUCKETS, KEY_BUCKETS = 4, 16
+SWAP_FOLDERS = ["day", "pools"]
+STORED_SWAP_COLUMNS = [*SWAP_YIELD_COLUMNS, "batch", *SWAP_FOLDERS]
+HASHES = ["key1", "key2"]
 
 
 def _mark_path(store_dir: str, job: str) -> str:
@@ -87,6 +94,50 @@ def batch_id(batch: DataFrame) -> int | None:
     return row[0] if row else None
 
 
+def pool_bucket() -> Column:
+    """The part of a day's swaps that a pool belongs to (0 for events without a yield, which have no pool)."""
+    return F.coalesce(F.pmod(F.xxhash64("pool"), F.lit(POOL_BUCKETS)), F.lit(0)).cast("int").alias("pools")
+
+
+def _with_hashes(events: DataFrame) -> DataFrame:
+    """Adds 128 bits of hashes that stand for an event's key, and the bucket they are stored in."""
+    first = F.xxhash64(*KEY)
+    return events.select("*", first.alias("key1"), F.xxhash64(F.lit(1), *KEY).alias("key2"), F.pmod(first, F.lit(KEY_BUCKETS)).alias("bucket"))
+
+
+def _write_key_index(swaps: DataFrame, store_dir: str) -> None:
+    keys = _with_hashes(swaps.select(*KEY, "batch")).select(*HASHES, "batch", "bucket")
+    write_table(keys, os.path.join(store_dir, KEY_STORE), ["bucket"])
+
+
+def _open_batches(spark: SparkSession, store_dir: str) -> list[int]:
+    """Batches that stopped between their keys and their swaps; the next one that ends well closes them."""
+    found = read_if_exists(spark, os.path.join(store_dir, "_open"))
+    return [] if found is None else [r[0] for r in found.collect()]
+
+
+def _set_open_batches(spark: SparkSession, store_dir: str, batches: list[int]) -> None:
+    spark.createDataFrame([(b,) for b in batches], "batch bigint").write.mode("overwrite").parquet(os.path.join(store_dir, "_open"))
+
+
+def stored_keys(events: DataFrame, store_dir: str) -> DataFrame | None:
+    """Hashes of the decided events in the buckets that ``events`` (with hashes) fall in; None for an empty store."""
+    spark = events.sparkSession
+    stored = read_if_exists(spark, os.path.join(store_dir, SWAP_STORE))
+    if stored is None:
+        return None
+    index = read_if_exists(spark, os.path.join(store_dir, KEY_STORE))
+    if index is None:
+        _write_key_index(stored, store_dir)
+        index = spark.read.parquet(os.path.join(store_dir, KEY_STORE))
+    buckets = [r[0] for r in events.select("bucket").distinct().collect()]
+    index, unsure = index.where(F.col("bucket").isin(buckets)), _open_batches(spark, store_dir)
+    if not unsure:
+        return index.select(*HASHES)
+    kept = _with_hashes(stored.where(F.col("batch").isin(unsure)).select(*KEY))
+    return index.where(~F.col("batch").isin(unsure)).select(*HASHES).unionByName(kept.select(*HASHES))
+
+
 def merge_new_swaps(
     tables: SwapTables, feed: DataFrame, store_dir: str, batch: int, rule: str = "compat"
 ) -> list[dt.date]:
@@ -98,18 +149,21 @@ def merge_new_swaps(
     the feed touches, the same ones when a batch is run again.
     """
     spark = feed.sparkSession
-    path = os.path.join(store_dir, SWAP_STORE)
-    events = first_deliveries(feed)
-    stored = read_if_exists(spark, path)
+    events = _with_hashes(first_deliveries(feed))
+    stored = stored_keys(events, store_dir)
     if stored is not None:
         # The new keys look up the stored ones, which are scanned but not shuffled when the batch is small.
-        known = lookup_join(stored.select(*KEY), events.select(*KEY), KEY, "left_semi", skewed_keys=False)
-        events = lookup_join(events, known, KEY, "left_anti", skewed_keys=False)
+        known = lookup_join(stored, events.select(*HASHES), HASHES, "left_semi", skewed_keys=False)
+        events = lookup_join(events, known, HASHES, "left_anti", skewed_keys=False)
     events = events.checkpoint(eager=True)
-    rows = yields.swap_yields(tables, rule, events=events)
+    tag = F.lit(batch).cast("bigint").alias("batch")
+    _set_open_batches(spark, store_dir, sorted({*_open_batches(spark, store_dir), batch}))
+    append_table(events.select(*HASHES, tag, "bucket"), os.path.join(store_dir, KEY_STORE), ["bucket"])
+    rows = yields.swap_yields(tables, rule, events=events.drop(*HASHES, "bucket"))
     decided = events.select(*KEY, utc_day("evt_block_time").alias("day")).join(rows, KEY, "left")
-    decided = decided.withColumn("batch", F.lit(batch).cast("bigint"))
-    append_table(decided.select(*SWAP_YIELD_COLUMNS, "batch", "day"), path, ["day"])
+    decided = decided.select("*", tag, pool_bucket()).select(*STORED_SWAP_COLUMNS)
+    append_table(decided, os.path.join(store_dir, SWAP_STORE), SWAP_FOLDERS)
+    _set_open_batches(spark, store_dir, [])
     return _days_of(feed.select(utc_day("evt_block_time").alias("day")))
 
 
@@ -128,7 +182,7 @@ def refresh_windows(spark: SparkSession, store_dir: str, days: list[dt.date]) ->
     """Recompute the windows of ``days`` from the stored swaps; running it again changes nothing."""
     if days:
         stored = spark.read.parquet(os.path.join(store_dir, SWAP_STORE))
-        _replace_window_days(stored.where(F.col("day").isin(days) & F.col("pool").isNotNull()).drop("day"), store_dir, days)
+        _replace_window_days(stored.where(F.col("day").isin(days) & F.col("pool").isNotNull()).drop(*SWAP_FOLDERS), store_dir, days)
 
 
 def incremental_swap_yields(tables: SwapTables, store_dir: str, rule: str = "compat") -> DataFrame:
@@ -200,12 +254,12 @@ def backfill_window_yields(
 
 
 def build_stores(tables: SwapTables, store_dir: str, rule: str = "compat") -> None:
-    """Full build of the per-swap and window stores (replaces both)."""
-    swaps = yields.swap_yields(tables, rule).withColumns(
-        {"batch": F.lit(0).cast("bigint"), "day": utc_day("evt_block_time")}
-    )
-    stored = write_table(swaps, os.path.join(store_dir, SWAP_STORE), ["day"])
-    state = rollup.window_partials(stored.drop("day")).withColumn("day", utc_day("evt_block_time"))
+    """Full build of the per-swap, key and window stores (replaces them)."""
+    day, batch = utc_day("evt_block_time").alias("day"), F.lit(0).cast("bigint").alias("batch")
+    swaps = yields.swap_yields(tables, rule).select("*", batch, day, pool_bucket())
+    stored = write_table(swaps, os.path.join(store_dir, SWAP_STORE), SWAP_FOLDERS)
+    _write_key_index(stored, store_dir)
+    state = rollup.window_partials(stored.drop(*SWAP_FOLDERS)).withColumn("day", utc_day("evt_block_time"))
     write_table(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
 
 
@@ -217,20 +271,32 @@ def changed_token_days(previous_prices: DataFrame, current_prices: DataFrame) ->
     return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("token", "day").distinct()
 
 
+def _affected_folders(tables: SwapTables, changed: DataFrame) -> dict[dt.date, list[int]]:
+    """Per day, the buckets of pools that trade a token whose price changed: at most POOL_BUCKETS values a day."""
+    pools = dimensions.normalize_pools(tables.pool_created)
+    traded = pools.select(pool_bucket(), F.explode(F.array("token0", "token1")).alias("token")).distinct()
+    found = traded.join(changed, "token").groupBy("day").agg(F.collect_set("pools").alias("pools"))
+    return {r.day: sorted(r.pools) for r in found.collect()}
+
+
 def reprice_after_price_update(
     tables: SwapTables, store_dir: str, previous_prices: DataFrame
 ) -> DataFrame:
     """Refresh stored swaps and windows on days whose prices changed; return the window table.
 
     Repricing needs no raw events: stored rows keep reserves and fees in whole
-    tokens, so only prices and USD columns are recomputed.
+    tokens, so only prices and USD columns are recomputed. Files of other days,
+    and of pool buckets without an affected pool, are neither read nor written.
     """
     spark = tables.swap_events.sparkSession
-    changed = changed_token_days(previous_prices, tables.token_prices_daily)
-    days = _days_of(changed)
-    if days:
+    folders = _affected_folders(tables, changed_token_days(previous_prices, tables.token_prices_daily))
+    if folders:
         swap_path = os.path.join(store_dir, SWAP_STORE)
-        stored = spark.read.parquet(swap_path).where(F.col("day").isin(days))
+        days_of: dict[tuple[int, ...], list[dt.date]] = {}
+        for day, buckets in folders.items():
+            days_of.setdefault(tuple(buckets), []).append(day)
+        affected = [F.col("day").isin(days) & F.col("pools").isin(*buckets) for buckets, days in days_of.items()]
+        stored = spark.read.parquet(swap_path).where(reduce(operator.or_, affected))
         price_columns = [
             "token0_price",
             "token1_price",
@@ -242,10 +308,10 @@ def reprice_after_price_update(
             "reserves_usd",
             "yield_per_dollar",
         ]
-        base = stored.where(F.col("pool").isNotNull()).drop(*price_columns, "day")
+        base = stored.where(F.col("pool").isNotNull()).drop(*price_columns)
         repriced = yields.with_usd_values(yields.with_day_prices(base, tables.token_prices_daily))
-        repriced = repriced.select(*SWAP_YIELD_COLUMNS, "batch", "day")
-        without_yield = stored.where(F.col("pool").isNull()).select(*SWAP_YIELD_COLUMNS, "batch", "day")
-        replace_partitions(repriced.unionByName(without_yield), swap_path, ["day"])
-        refresh_windows(spark, store_dir, days)
+        without_yield = stored.where(F.col("pool").isNull())
+        rows = repriced.select(*STORED_SWAP_COLUMNS).unionByName(without_yield.select(*STORED_SWAP_COLUMNS))
+        replace_partitions(rows, swap_path, SWAP_FOLDERS)
+        refresh_windows(spark, store_dir, sorted(folders))
     return stored_windows(spark, store_dir)

@@ -10,13 +10,10 @@ query restarts where it left off.
   its keys already stored and adds nothing, so every event lands exactly
   once, however late a repeat delivery arrives.
 - Windows: each micro-batch is merged into the per-swap store the same way;
-  the swaps stored under its identifier (never a repeat) are aggregated into
-  window state and added to the stored state of their windows, replacing any
-  state a failed attempt of the same batch left, so nothing counts twice.
-  Work per micro-batch follows the batch, not the history: only the small
-  window store's touched day partitions are rewritten. Late events of any lateness update their
-  windows. The latest-snapshot table takes in the windows of the touched days
-  after every micro-batch.
+  then the windows of every day it touches are recomputed from the stored
+  swaps, so repeats and replayed batches never count twice and events of any
+  lateness update their windows. The latest-snapshot table takes in the windows
+  of the touched days after every micro-batch.
 """
 
 from __future__ import annotations
@@ -101,8 +98,8 @@ def streaming_window_yields(
     """Run the window stream over everything available, then return the stored window table.
 
     Each micro-batch merges its first deliveries into the per-swap store and
-    adds the state of the swaps it added to their windows, so late events
-    update their windows and repeats never count twice. With
+    recomputes the windows of the days it touches, so late events update their
+    windows and repeats never count twice. With
     ``snapshot_dir``, the latest-snapshot table there is brought up to date
     after every micro-batch.
     """

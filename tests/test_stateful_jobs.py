@@ -233,6 +233,48 @@ def test_rows_that_land_after_a_stopped_run_lose_nothing(spark, odd_tables, scra
     same_rows(rollup.window_yields(yields.swap_yields(odd_tables)), stored)
 
 
+def test_keys_of_a_stopped_batch_do_not_hide_its_events(spark, odd_tables, scratch_dir, monkeypatch):
+    incremental.incremental_swap_yields(landed(odd_tables, CUTOFFS[0]), scratch_dir)
+    append = incremental.append_table
+
+    def stop_before_swaps(df, path, folders):
+        if path.endswith(incremental.SWAP_STORE):
+            raise RuntimeError("stopped")
+        append(df, path, folders)
+
+    for cutoff in CUTOFFS[1:2] * 2:
+        monkeypatch.setattr(incremental, "append_table", stop_before_swaps)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.incremental_swap_yields(landed(odd_tables, cutoff), scratch_dir)
+    monkeypatch.setattr(incremental, "append_table", append)
+    same_rows(yields.swap_yields(odd_tables), incremental.incremental_swap_yields(odd_tables, scratch_dir))
+    same_rows(yields.swap_yields(odd_tables), incremental.incremental_swap_yields(odd_tables, scratch_dir))
+
+
+def test_a_small_batch_reads_only_its_own_buckets_of_keys(spark, odd_tables, scratch_dir):
+    incremental.build_stores(odd_tables, scratch_dir)
+    few = incremental._with_hashes(dedup.first_deliveries(odd_tables.swap_events).limit(2)).checkpoint()
+    files = incremental.stored_keys(few, scratch_dir).select(F.input_file_name().alias("f")).distinct().collect()
+    read = {r.f.split("bucket=")[1].split("/")[0] for r in files}
+    assert read == {str(r.bucket) for r in few.select("bucket").distinct().collect()}
+
+
+def test_repricing_a_token_leaves_files_without_its_pools_alone(spark, odd_tables, scratch_dir):
+    day = dt.date(2024, 1, 5)
+    swaps = yields.swap_yields(odd_tables).where((F.to_date("evt_block_time") == F.lit(day)) & F.col("token0_price").isNotNull())
+    token = swaps.groupBy("token0").count().orderBy("count", "token0").first().token0
+    chosen = (F.lower("contract_address") == token) & (F.col("day") == F.lit(day))
+    earlier = odd_tables.token_prices_daily.withColumn("price", F.when(chosen, F.col("price") * 2).otherwise(F.col("price")))
+    incremental.build_stores(odd_tables.with_prices(earlier), scratch_dir)
+    store = os.path.join(scratch_dir, incremental.SWAP_STORE)
+    files = lambda: {os.path.join(root, f) for root, _, names in os.walk(store) for f in names if f.endswith(".parquet")}
+    before = files()
+    windows = incremental.reprice_after_price_update(odd_tables, scratch_dir, earlier)
+    same_rows(rollup.window_yields(yields.swap_yields(odd_tables)), windows)
+    gone = {os.path.relpath(f, store).rsplit("/", 1)[0] for f in before - files()}
+    assert gone and all(folder.startswith(f"day={day}/") for folder in gone) and len(gone) < incremental.POOL_BUCKETS
+
+
 def test_an_event_keeps_its_first_delivery(spark, scratch_dir):
     tables = build_hand_tables(spark)
     events = tables.swap_events
@@ -297,6 +339,22 @@ def test_choosing_pools_keeps_other_events_out_of_the_deduplication(spark, odd_t
     assert 0 < few.count() < odd_tables.swap_events.count() / 2
 
 
+def test_a_filter_spares_the_feed_a_shuffle_however_small_broadcasts_are(spark, odd_tables):
+    chosen = dimensions.tracked_pool_list(odd_tables.tracked_pools).checkpoint()
+    expected = yields.swap_yields(odd_tables, pools=chosen).checkpoint()
+    swaps = odd_tables.swap_events
+    spark.conf.set("pocketyield.broadcast.maxRows", "800")
+    try:
+        feed = dedup.normalize_events(swaps).withColumnRenamed("contract_address", "pool")
+        few = dedup.all_deliveries(swaps, feed.join(F.broadcast(chosen), "pool", "left_semi"))
+        plan = few._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert 0 < few.count() < swaps.count() / 2
+        same_rows(expected, yields.swap_yields(odd_tables, pools=chosen))
+    finally:
+        spark.conf.unset("pocketyield.broadcast.maxRows")
+
+
 def test_symbols_with_line_breaks_survive_the_files(spark, hand, scratch_dir):
     odd_symbol = "A\r\n100%0A"  # made up
     swaps = yields.swap_yields(hand).withColumn("symbol0", F.lit(odd_symbol))
