@@ -130,7 +130,7 @@ def _line(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
 
 
-def write_archive(chunks: DataFrame, path: str, date: str, least_bytes: int = 0, compression: str = "none") -> None:
+def write_archive(chunks: DataFrame, path: str, date: str, least_bytes: int = 0, compression: str = "gzip") -> None:
     """Write a stored chunk table as WARC files at ``path``, which must not exist yet.
 
     ``date`` is the capture time for all records, such as 2024-01-01T00:00:00Z.

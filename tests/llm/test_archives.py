@@ -45,7 +45,7 @@ def test_pages_come_back_whole(spark, tmp_path, least):
 
 
 def test_records_follow_the_format(spark, tmp_path):
-    archive(spark, tmp_path, PAGES)
+    archive(spark, tmp_path, PAGES, compression="none")
     held = 0
     for path in glob.glob(os.path.join(tmp_path, "warc", "part-*")):
         with open(path, "rb") as file:
@@ -60,7 +60,7 @@ def test_records_follow_the_format(spark, tmp_path):
 
 
 def test_damage_is_noticed_and_empty_tables_give_no_rows(spark, tmp_path):
-    archive(spark, tmp_path, [(1, "u", "some text")])
+    archive(spark, tmp_path, [(1, "u", "some text")], compression="none")
     damaged = spark.read.text(os.path.join(tmp_path, "warc"), wholetext=True).first()[0].replace("some text", "same text")
     spark.createDataFrame([(damaged,)], "value string").write.option("lineSep", "\r\n").text(os.path.join(tmp_path, "damaged"))
     with pytest.raises(Exception, match="damaged payload"):
