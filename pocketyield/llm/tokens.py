@@ -24,7 +24,7 @@ _ODD_SPACES = re.compile(rb"[\x1c-\x1f]|\xc2\x85")
 _LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
-MOST_WORDS, MOST_MARKS = 200_000, 20_000
+MOST_WORDS, MOST_MARKS = 500_000, 20_000
 
 
 def default_vocabulary(name: str = WORD_VOCABULARY) -> str:
