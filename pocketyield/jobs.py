@@ -26,6 +26,7 @@ from pocketyield.operators import (
     graph,
     markouts,
     models,
+    price_bands,
     prices,
     quality,
     ranges,
@@ -377,6 +378,26 @@ def rebalancing_backtest(
     return rebalancing.rebalancing_backtest(yields.swap_yields(load_tables(spark, folder)), narrow, wide)
 
 
+def hindsight_rebalancing(spark: SparkSession, folder: str, cost: float = rebalancing.MOVE_COST) -> DataFrame:
+    """What perfect rebalancing would have earned in every pool after costs."""
+    return rebalancing.hindsight_rebalancing(yields.swap_yields(load_tables(spark, folder)), cost)
+
+
+def range_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of ranges of a given width that the price doesn't leave within 1, 7 and 30 days, per pool."""
+    return price_bands.range_lifetimes(yields.known_token_swaps(load_tables(spark, folder)))
+
+
+def price_band_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Band of ticks that each pool's trading is expected to stay in, for every day from June on."""
+    return price_bands.price_band_forecast(yields.known_token_swaps(load_tables(spark, folder)))
+
+
+def round_trip_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each pool's daily volume that the same traders bought and sold back."""
+    return daily.round_trip_volume(yields.known_token_swaps(load_tables(spark, folder)))
+
+
 # Graph -----------------------------------------------------------------------
 
 

@@ -116,3 +116,29 @@ def monthly_pool_yields(swap_yields: DataFrame) -> DataFrame:
     out = rated.withColumn("annualized_yield", F.col("yield_per_dollar") * F.lit(365.0) / days)
     columns = ["pool", "month", "symbol0", "symbol1", "swaps", "fee_usd", "reserves_usd", "yield_per_dollar", "annualized_yield"]
     return out.dropna(how="any", subset=columns).select(*columns)
+
+
+def round_trip_volume(swaps: DataFrame) -> DataFrame:
+    """Per pool and UTC day: the part of the volume, in whole token0, that the same traders bought and sold back.
+
+    ``swaps`` are rows of ``known_token_swaps``; those without ``amount0`` are left out, and a trader is a swap's recipient.
+    """
+    amount = amounts.scale_decimals(F.col("amount0"), F.col("decimals0"))
+    moved = lambda side: F.coalesce(F.sum(F.when(side, F.abs(amount))), F.lit(0.0))
+    traders = (
+        swaps.where(F.col("amount0").isNotNull())
+        .groupBy("pool", "day", "recipient")
+        .agg(
+            F.count(F.lit(1)).alias("swaps"),
+            moved(F.col("amount0") > 0).alias("sold"),
+            moved(F.col("amount0") < 0).alias("bought"),
+        )
+    )
+    daily = traders.groupBy("pool", "day").agg(
+        F.sum("swaps").alias("swaps"),
+        F.count("recipient").alias("traders"),
+        F.sum(F.col("sold") + F.col("bought")).alias("volume0"),
+        F.sum(2 * F.least("sold", "bought")).alias("round_trip0"),
+    )
+    share = amounts.safe_ratio(F.col("round_trip0"), F.col("volume0"))
+    return daily.withColumn("round_trip_share", share)

@@ -5,20 +5,28 @@ and so on every move before. That part reads only the pool's windows, whose
 number the calendar bounds, and steps through them pool by pool. The swaps
 never pass through it: their fees are summed per pool, window and tick range
 first, and joined to the held ranges afterwards.
+
+The yardstick for all of them is the choice that knew every yield beforehand.
+It too is found in time order, from one row per window and tick range.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pocketyield.functions.timebuckets import window_start
+from pocketyield.functions import amounts
+from pocketyield.functions.timebuckets import epoch_seconds, window_start
 from pocketyield.functions.ticks import TICK_BASE
 from pocketyield.operators import analytics, rollup
 
 NARROW, WIDE = 1, 10  # tick spacings on each side of a window's ticks
 STRATEGIES = ("narrow", "wide", "momentum")
+MOVE_COST = 0.0005  # dollars for each dollar moved into a range
 # Constant per pool, or per pool and day, and so within a window.
 VALUE_COLUMNS = ["tickSpacing", "decimals0", "decimals1", "token0_price", "token1_price"]
 _HELD = "pool string, evt_block_time timestamp_ntz, strategy string, low long, top long, liquidity double, moved boolean, worth double"
@@ -113,3 +121,52 @@ def rebalancing_backtest(swap_yields: DataFrame, narrow: int = NARROW, wide: int
     return results.join(earned, ["pool", "strategy"], "left").select(
         "pool", "strategy", "moves", F.coalesce("earned_usd", F.lit(0.0)).alias("earned_usd"), "left_usd"
     )
+
+
+def window_range_yields(swap_yields: DataFrame) -> DataFrame:
+    """Yield per dollar of each pool, 30-minute window and tick range; null where it can't be worked out."""
+    keys = ["pool", "low_tick", "top_tick"]
+    grouped = swap_yields.groupBy(*keys, window_start("evt_block_time").alias("start")).agg(
+        F.sum("fee_usd").alias("fee_usd"), F.avg("reserves_usd").alias("reserves_usd")
+    )
+    rate = amounts.safe_ratio(F.col("fee_usd"), F.col("reserves_usd"))
+    rated = F.col("low_tick").isNotNull() & amounts.is_finite(rate)
+    return grouped.select(*keys, epoch_seconds("start").alias("start"), F.when(rated, rate).alias("yield_per_dollar"))
+
+
+def best_choice(windows: Iterable[Iterable[tuple[object, float]]], cost: float) -> tuple[int, float]:
+    """Moves and earnings of one dollar that earns most after costs, given each window's (range, yield) pairs.
+
+    Leaving is free, so the best result so far can always be kept in cash. A
+    range without a yield in a window changes nothing for those who hold it,
+    and entering it later is never worse: only ranges with a yield need a look.
+    """
+    after_costs = lambda choice: (choice[1] - choice[0] * cost, -choice[0])
+    best, holding = (0, 0.0), {}
+    for window in windows:
+        moves, earned = best
+        entered = (moves + 1, earned)
+        for place, rate in window:
+            moves, earned = max(holding.get(place, entered), entered, key=after_costs)
+            holding[place] = (moves, earned + rate)
+            best = max(best, holding[place], key=after_costs)
+    return best
+
+
+def hindsight_rebalancing(swap_yields: DataFrame, cost: float = MOVE_COST) -> DataFrame:
+    """Per pool: what one dollar earns if each window's yields are known beforehand and a move costs ``cost``.
+
+    A task reads a pool's windows as a stream in time order and remembers one
+    result for each tick range, however long the history is.
+    """
+
+    def choices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for pool, history in groupby(rows, key=lambda row: row.pool):
+            windows = groupby(history, key=lambda row: row.start)
+            rated = ([((r.low_tick, r.top_tick), r.yield_per_dollar) for r in w if r.yield_per_dollar == r.yield_per_dollar] for _, w in windows)
+            moves, earned = best_choice(rated, cost)
+            yield pd.DataFrame({"pool": [pool], "moves": [moves], "earned": [earned], "net_earned": [earned - moves * cost]})
+
+    ordered = window_range_yields(swap_yields).repartition("pool").sortWithinPartitions("pool", "start", "low_tick", "top_tick")
+    return ordered.mapInPandas(choices, "pool string, moves long, earned double, net_earned double")

@@ -157,6 +157,8 @@ def statements() -> dict[str, str]:
         "tick_liquidity_profile": _with_base(load("tick_liquidity_profile")),
         "range_width_backtest": _with_base(load("range_width_backtest")),
         "pool_markouts": _with_base(load("pool_markouts")),
+        "range_lifetimes": _with_base(load("range_lifetimes")),
+        "round_trip_volume": _with_base(load("round_trip_volume")),
         "price_mismatch_report": _with_base(load("price_mismatch_report")),
         "hourly_token_prices": _with_base(load("hourly_token_prices")),
         "allocate_liquidity": _with_base(load("allocate_liquidity", budget="1000000e0"), range_yields=ranges),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from pocketyield.operators import allocation, markouts, prices, ranges, rebalancing, yields
+from pocketyield.operators import allocation, markouts, price_bands, prices, ranges, rebalancing, yields
 from pocketyield.sources.schemas import SWAP_YIELDS
 from pocketyield.sources.tables import load_tables
 
@@ -125,3 +126,43 @@ def test_rebalancing_moves_when_the_price_leaves_the_range(spark):
     upward = left / worth(-50, 160, 55)
     assert math.isclose(found["momentum"].left_usd, upward * worth(-50, 160, -85))
     assert math.isclose(found["momentum"].earned_usd, near * 1 / 1e6)
+
+
+@pytest.mark.parametrize("cost", [0.0, 0.2, 1.0])
+def test_hindsight_finds_the_best_of_all_choices(spark, cost):
+    # Yields of three ranges in six windows, in eighths so that sums are exact; no range yields in the fourth one.
+    windows = [(4, 1, 0), (0, 5, 0), (0, 4, 6), (0, 0, 0), (8, 0, 7), (1, 0, 9)]
+    rows = [
+        {"evt_block_time": START + dt.timedelta(minutes=30 * i), "low_tick": 10 * place, "top_tick": 10 * place + 10, "fee_usd": eighths / 8, "reserves_usd": 1.0}
+        for i, window in enumerate(windows) for place, eighths in enumerate(window) if eighths
+    ]
+    unpriced = {"evt_block_time": START, "pool": "q", "fee_usd": None, "reserves_usd": None}
+    found = {r.pool: r for r in rebalancing.hindsight_rebalancing(swap_rows(spark, [*rows, unpriced]), cost).collect()}
+
+    def outcome(choice):
+        moves = sum(now is not None and now != before for before, now in zip((None, *choice), choice))
+        earned = sum(window[place] / 8 for window, place in zip(windows, choice) if place is not None)
+        return earned - moves * cost, -moves, earned
+
+    net, moves, earned = max(map(outcome, itertools.product((None, 0, 1, 2), repeat=len(windows))))
+    assert (found["p"].moves, found["p"].earned) == (-moves, earned) and math.isclose(found["p"].net_earned, net)
+    assert tuple(found["q"]) == ("q", 0, 0.0, 0.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_price_bands_beat_one_width_for_all_pools(spark, folder):
+    swaps = yields.known_token_swaps(load_tables(spark, table_folder(folder))).where("tick is not null").checkpoint()
+    bands = price_bands.price_band_forecast(swaps).toPandas()
+    ticks = swaps.select("pool", "day", "tick").toPandas()
+    before = price_bands.last_ticks_before(swaps).toPandas()
+    known = ticks.merge(before, on=["pool", "day"])
+    june = known[known.day >= dt.date(2024, 6, 1)].merge(bands, on=["pool", "day"], how="left")
+    assert len(bands) == len(june[["pool", "day"]].drop_duplicates()) and (bands.low_tick <= bands.top_tick).all()
+
+    def score(rows, low, top):
+        return (top - low + 10 * ((low - rows.tick).clip(lower=0) + (rows.tick - top).clip(lower=0))).mean()
+
+    past = known[known.day < dt.date(2024, 6, 1)]
+    plain = lambda rows, half: score(rows, rows.last_tick - half, rows.last_tick + half)
+    half = min((past.tick - past.last_tick).abs().unique(), key=lambda half: plain(past, half))
+    assert score(june, june.low_tick, june.top_tick) <= plain(june, half)
