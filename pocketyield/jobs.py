@@ -40,6 +40,7 @@ from pocketyield.plans import files, incremental, refresh
 from pocketyield.plans.storage import write_table
 from pocketyield.session import storage_path
 from pocketyield.sources.tables import load_tables
+from pocketyield.streaming import alerts
 from pocketyield.streaming import swaps as streaming
 
 KEY = ["evt_tx_hash", "evt_index"]
@@ -503,6 +504,14 @@ def streaming_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.streaming_latest_snapshot(t, stream, run, os.path.join(run, "_checkpoint"))
 
 
+def streaming_range_alerts(spark: SparkSession, folder: str, half_width: int = alerts.HALF_WIDTH) -> DataFrame:
+    """Run the alert stream over the feed; return every moment at which a pool's price left its range."""
+    run = _run_dir(spark, "stream_alerts")
+    stream = streaming.swap_event_stream(spark, folder)
+    pools = load_tables(spark, folder).pool_created
+    return alerts.streaming_range_alerts(pools, stream, run, os.path.join(run, "_checkpoint"), half_width)
+
+
 def incremental_swap_yields(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run of the per-swap merge over everything landed; return the store."""
     return incremental.incremental_swap_yields(load_tables(spark, folder), storage_path(spark, "incremental_swaps"))

@@ -99,14 +99,14 @@ def pool_bucket() -> Column:
     return F.coalesce(F.pmod(F.xxhash64("pool"), F.lit(POOL_BUCKETS)), F.lit(0)).cast("int").alias("pools")
 
 
-def _with_hashes(events: DataFrame) -> DataFrame:
+def with_key_hashes(events: DataFrame) -> DataFrame:
     """Adds 128 bits of hashes that stand for an event's key, and the bucket they are stored in."""
     first = F.xxhash64(*KEY)
     return events.select("*", first.alias("key1"), F.xxhash64(F.lit(1), *KEY).alias("key2"), F.pmod(first, F.lit(KEY_BUCKETS)).alias("bucket"))
 
 
 def _write_key_index(swaps: DataFrame, store_dir: str) -> None:
-    keys = _with_hashes(swaps.select(*KEY, "batch")).select(*HASHES, "batch", "bucket")
+    keys = with_key_hashes(swaps.select(*KEY, "batch")).select(*HASHES, "batch", "bucket")
     write_table(keys, os.path.join(store_dir, KEY_STORE), ["bucket"])
 
 
@@ -134,7 +134,7 @@ def stored_keys(events: DataFrame, store_dir: str) -> DataFrame | None:
     index, unsure = index.where(F.col("bucket").isin(buckets)), _open_batches(spark, store_dir)
     if not unsure:
         return index.select(*HASHES)
-    kept = _with_hashes(stored.where(F.col("batch").isin(unsure)).select(*KEY))
+    kept = with_key_hashes(stored.where(F.col("batch").isin(unsure)).select(*KEY))
     return index.where(~F.col("batch").isin(unsure)).select(*HASHES).unionByName(kept.select(*HASHES))
 
 
@@ -149,7 +149,7 @@ def merge_new_swaps(
     the feed touches, the same ones when a batch is run again.
     """
     spark = feed.sparkSession
-    events = _with_hashes(first_deliveries(feed))
+    events = with_key_hashes(first_deliveries(feed))
     stored = stored_keys(events, store_dir)
     if stored is not None:
         # The new keys look up the stored ones, which are scanned but not shuffled when the batch is small.

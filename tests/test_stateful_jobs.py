@@ -253,7 +253,7 @@ def test_keys_of_a_stopped_batch_do_not_hide_its_events(spark, odd_tables, scrat
 
 def test_a_small_batch_reads_only_its_own_buckets_of_keys(spark, odd_tables, scratch_dir):
     incremental.build_stores(odd_tables, scratch_dir)
-    few = incremental._with_hashes(dedup.first_deliveries(odd_tables.swap_events).limit(2)).checkpoint()
+    few = incremental.with_key_hashes(dedup.first_deliveries(odd_tables.swap_events).limit(2)).checkpoint()
     files = incremental.stored_keys(few, scratch_dir).select(F.input_file_name().alias("f")).distinct().collect()
     read = {r.f.split("bucket=")[1].split("/")[0] for r in files}
     assert read == {str(r.bucket) for r in few.select("bucket").distinct().collect()}
