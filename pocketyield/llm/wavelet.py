@@ -18,7 +18,7 @@ it. Columns of a shard:
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +115,17 @@ class WaveletMatrix:
             position = low
         return position
 
+    def find(self, token: int) -> np.ndarray:
+        """All positions of an id, in their order."""
+        low, high = self._range(token, self.size)
+        places = np.arange(low, high)
+        if len(places):
+            for level in reversed(range(len(self.planes))):
+                one = token >> (len(self.planes) - 1 - level) & 1
+                bits = np.unpackbits(self.planes[level], count=self.size, bitorder="little")
+                places = np.flatnonzero(bits == one)[places - self.zeros[level] * one]
+        return places
+
     def to_array(self) -> np.ndarray:
         """All ids in their order."""
         kind = np.uint16 if len(self.planes) <= 16 else np.uint32
@@ -211,3 +222,48 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return stored.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def _stored_matrix(row: dict[str, pa.Scalar]) -> WaveletMatrix:
+    """The matrix of a shard as it is stored, not unpacked."""
+    return WaveletMatrix(sum(row["sizes"].as_py()), [p.as_py() for p in row["planes"]], row["zeros"].as_py())
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """How often each of the given ids occurs in an index: token, occurrences (0 for absent ids)."""
+    wanted = sorted(set(tokens))
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in range(batch.num_rows):
+                matrix = _stored_matrix({name: batch[name][shard] for name in batch.schema.names})
+                found = [matrix.rank(token) for token in wanted]
+                yield pa.record_batch({"token": pa.array(wanted, pa.int64()), "occurrences": pa.array(found, pa.int64())})
+
+    shards = spark.read.parquet(path).select("sizes", "planes", "zeros")
+    asked = spark.createDataFrame([(token, 0) for token in wanted], "token long, occurrences long")
+    found = shards.mapInArrow(counts, asked.schema).unionByName(asked)
+    return found.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def find_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """Where the given ids occur in an index: token, doc_id, position in the document (from 0).
+
+    Only shards that hold an id unpack their planes for it.
+    """
+    wanted = sorted(set(tokens))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in range(batch.num_rows):
+                row = {name: batch[name][shard] for name in batch.schema.names}
+                matrix, ends = _stored_matrix(row), np.cumsum(row["sizes"].as_py())
+                for token in wanted:
+                    at = matrix.find(token)
+                    document = np.searchsorted(ends, at, "right")
+                    begin = np.concatenate(([0], ends))[document]
+                    columns = [pa.array(np.full(len(at), token)), row["doc_ids"].values.take(pa.array(document)), pa.array(at - begin)]
+                    yield pa.record_batch(columns, ["token", "doc_id", "position"])
+
+    shards = spark.read.parquet(path).select("doc_ids", "sizes", "planes", "zeros")
+    return shards.mapInArrow(places, "token long, doc_id long, position long")

@@ -74,6 +74,19 @@ def test_stored_tokens_read_back_in_order(spark, documents, tmp_path):
     assert found.ids_crc32.tolist() == expected
 
 
+def test_ids_are_counted_and_found_in_stored_files(spark, documents, tmp_path):
+    path = str(tmp_path / "index")
+    wavelet.write_token_index(documents, path, shard_tokens=500)
+    texts = [(r.doc_id, [*plain_ids(r.text), wavelet.END_ID]) for r in documents.collect()]
+    common = texts[0][1][0]
+    wanted = [wavelet.END_ID, common, 49_000, 10**6]
+    places = [(token, doc, at) for doc, ids in texts for at, token in enumerate(ids) if token in wanted]
+    found = wavelet.find_tokens(spark, path, wanted)
+    assert found.columns == ["token", "doc_id", "position"] and sorted(map(tuple, found.collect()), key=str) == sorted(places, key=str)
+    counts = {r.token: r.occurrences for r in wavelet.count_tokens(spark, path, wanted).collect()}
+    assert counts == {token: sum(p[0] == token for p in places) for token in wanted}
+
+
 @pytest.mark.parametrize("highest", [1, 2, 300, 70_000])
 def test_wavelet_matrix_answers_like_the_ids(highest):
     ids = np.random.default_rng(0).integers(0, highest, 3000).astype(np.uint32)
