@@ -520,3 +520,10 @@ def incremental_swap_yields(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_window_yields(spark: SparkSession, folder: str) -> DataFrame:
     """One scheduled run of the window merge over everything landed; return the window table."""
     return incremental.incremental_window_yields(load_tables(spark, folder), storage_path(spark, "incremental_windows"))
+
+
+def incremental_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run of the window merge, then the newest window of every pool, read from the newest days."""
+    store = storage_path(spark, "incremental_windows")
+    incremental.incremental_window_yields(load_tables(spark, folder), store)
+    return incremental.stored_snapshot(spark, store)

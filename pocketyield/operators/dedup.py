@@ -12,6 +12,8 @@ the window, so only what a job needs crosses the network.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,17 +76,19 @@ def all_deliveries(swap_events: DataFrame, some: DataFrame) -> DataFrame:
     return bloom_semi_join(swap_events.select("*", event), some.select(event), "_event").drop("_event")
 
 
-def delivery_counts(swap_events: DataFrame) -> DataFrame:
-    """Source rows per event, counted with map-side combining (a hot event never lands whole in one task)."""
-    keys = normalize_events(swap_events.select(*EVENT_KEY))
-    return keys.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).cast("int").alias("deliveries"))
-
-
-def dedup_swap_events(swap_events: DataFrame) -> DataFrame:
+def dedup_swap_events(swap_events: DataFrame, columns: Sequence[str] = DEDUP_COLUMNS) -> DataFrame:
     """Clean feed: the earliest delivery of every event plus ``deliveries``, its number of source rows.
 
-    Both sides are one row per event and hash-partitioned by the event key,
-    so the join needs no further shuffle.
+    One scan and one shuffle: each task first reduces an event to its least
+    delivery and their count, so a hot event never lands whole in one task.
+    With fewer ``columns``, only those and what decides between deliveries
+    before them are read.
     """
-    first = first_deliveries(swap_events)
-    return first.join(delivery_counts(swap_events), EVENT_KEY, "inner").select(*DEDUP_COLUMNS)
+    others = [c for c in columns if c not in (*EVENT_KEY, *DELIVERY_ORDER, "deliveries")]
+    last = max((DELIVERY_ORDER.index(c) for c in columns if c in DELIVERY_ORDER), default=0)
+    order = DELIVERY_ORDER if others else DELIVERY_ORDER[: last + 1]
+    nulls_last = [part for c in order for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    grouped = normalize_events(swap_events).groupBy(*EVENT_KEY).agg(
+        F.min(F.struct(*nulls_last, *others)).alias("_first"), F.count(F.lit(1)).cast("int").alias("deliveries")
+    )
+    return grouped.select(*[c if c in (*EVENT_KEY, "deliveries") else f"_first.{c}" for c in columns])

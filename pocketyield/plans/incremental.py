@@ -10,6 +10,8 @@ window store by the day of the window start):
 - ``windows/`` the state of every non-empty 30-minute pool window (swap
   count, fee sum, reserve sum and count, least and greatest tick),
   incomplete windows included; the window yield table is derived from it
+- ``pools/``   first and last day of each pool's complete windows, a row for
+  every run that moved them: where a search for the latest windows has to look
 - ``_marks/<job>`` the greatest ``ingest_time`` a job has processed
 - ``_open`` batches whose keys are written but whose swaps may not be
 
@@ -33,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pocketyield.functions.timebuckets import ntz_literal, utc_day
-from pocketyield.operators import dimensions, rollup, yields
+from pocketyield.operators import dimensions, reports, rollup, yields
 from pocketyield.operators.dedup import all_deliveries, first_deliveries
 from pocketyield.operators.joins import lookup_join
 from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
@@ -44,7 +46,9 @@ KEY = ["evt_tx_hash", "evt_index"]
 SWAP_STORE = "swaps"
 WINDOW_STORE = "windows"
 KEY_STORE = "keys"
+POOL_STORE = "pools"
 POOL_BUCKETS, KEY_BUCKETS = 4, 16
+SEARCH_DAYS = 7  # that the search for the latest windows reads first; each further step reads twice as many
 SWAP_FOLDERS = ["day", "pools"]
 STORED_SWAP_COLUMNS = [*SWAP_YIELD_COLUMNS, "batch", *SWAP_FOLDERS]
 HASHES = ["key1", "key2"]
@@ -176,6 +180,57 @@ def _replace_window_days(swaps: DataFrame, store_dir: str, days: list[dt.date])
     state = rollup.window_partials(swaps).withColumn("day", utc_day("evt_block_time"))
     marks = swaps.sparkSession.createDataFrame([(d,) for d in days], "day date")
     replace_partitions(state.unionByName(marks, allowMissingColumns=True), os.path.join(store_dir, WINDOW_STORE), ["day"])
+    _widen_pool_days(swaps.sparkSession, store_dir, days)
+
+
+def _pool_days(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """First and last day on which each pool has had complete windows: pool, first, last."""
+    found = read_if_exists(spark, os.path.join(store_dir, POOL_STORE))
+    return None if found is None else found.groupBy("pool").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _new_pool_days(windows: DataFrame) -> DataFrame:
+    day = utc_day("evt_block_time")
+    return windows.groupBy("pool").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+
+
+def _write_pool_days(spark: SparkSession, store_dir: str) -> DataFrame:
+    return write_table(_new_pool_days(stored_windows(spark, store_dir)).hint("rebalance"), os.path.join(store_dir, POOL_STORE))
+
+
+def _widen_pool_days(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
+    """Take the stored windows of ``days`` into the pools' days; pools whose days stay as they are add no row."""
+    known = _pool_days(spark, store_dir)
+    if known is None:
+        _write_pool_days(spark, store_dir)
+        return
+    known = known.withColumnsRenamed({"first": "_first", "last": "_last"})
+    new = _new_pool_days(stored_windows(spark, store_dir, days)).join(known, "pool", "left")
+    new = new.where(F.col("_last").isNull() | (F.col("first") < F.col("_first")) | (F.col("last") > F.col("_last")))
+    append_table(new.select("pool", "first", "last").hint("rebalance"), os.path.join(store_dir, POOL_STORE))
+
+
+def stored_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Newest stored window of every pool, with the pair label, searched from the newest day backwards.
+
+    Each step reads the days before the last one, twice as many as before, for
+    the pools still without a window, and skips days on which none of them
+    traded. Where all pools trade often, only the newest days are read.
+    """
+    if read_if_exists(spark, os.path.join(store_dir, WINDOW_STORE)) is None:
+        return reports.latest_snapshot(stored_windows(spark, store_dir))
+    known = _pool_days(spark, store_dir)
+    waiting = (_write_pool_days(spark, store_dir) if known is None else known).checkpoint(eager=True)
+    span, found = SEARCH_DAYS, []
+    while (high := waiting.agg(F.max("last")).first()[0]) is not None:
+        days = [high - dt.timedelta(days=i) for i in range(span)]
+        windows = lookup_join(stored_windows(spark, store_dir, days), waiting.select("pool"), ["pool"], "left_semi", skewed_keys=False)
+        found.append(reports.latest_snapshot(windows).checkpoint(eager=True))
+        # A pool whose windows were all removed since is looked for until its first day.
+        earlier = waiting.join(found[-1].select("pool"), "pool", "left_anti").where(F.col("first") < F.lit(days[-1]))
+        waiting = earlier.withColumn("last", F.least("last", F.lit(days[-1] - dt.timedelta(days=1)))).checkpoint(eager=True)
+        span *= 2
+    return reduce(DataFrame.unionByName, found) if found else reports.latest_snapshot(stored_windows(spark, store_dir))
 
 
 def refresh_windows(spark: SparkSession, store_dir: str, days: list[dt.date]) -> None:
@@ -261,6 +316,7 @@ def build_stores(tables: SwapTables, store_dir: str, rule: str = "compat") -> No
     _write_key_index(stored, store_dir)
     state = rollup.window_partials(stored.drop(*SWAP_FOLDERS)).withColumn("day", utc_day("evt_block_time"))
     write_table(state, os.path.join(store_dir, WINDOW_STORE), ["day"])
+    _write_pool_days(stored.sparkSession, store_dir)
 
 
 def changed_token_days(previous_prices: DataFrame, current_prices: DataFrame) -> DataFrame:

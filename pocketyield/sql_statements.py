@@ -191,6 +191,7 @@ def statements() -> dict[str, str]:
         "refresh_dashboard_tables": "latest_snapshot",
         "latest_snapshot_from_files": "latest_snapshot",
         "streaming_latest_snapshot": "latest_snapshot",
+        "incremental_latest_snapshot": "latest_snapshot",
         "rollup_swap_files": "window_yields",
         "streaming_window_yields": "window_yields",
         "incremental_window_yields": "window_yields",

@@ -26,7 +26,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pocketyield.functions.timebuckets import utc_day
 from pocketyield.operators import reports
-from pocketyield.plans.incremental import batch_id, merge_new_swaps, refresh_windows, stored_swaps, stored_windows
+from pocketyield.plans.incremental import (
+    batch_id,
+    merge_new_swaps,
+    refresh_windows,
+    stored_snapshot,
+    stored_swaps,
+    stored_windows,
+)
 from pocketyield.plans.storage import read_if_exists, write_table
 from pocketyield.sources.schemas import SWAP_EVENTS
 from pocketyield.sources.tables import SwapTables
@@ -80,10 +87,10 @@ def update_snapshot(spark: SparkSession, store_dir: str, snapshot_dir: str, days
     """
     snapshot = read_if_exists(spark, snapshot_dir)
     if snapshot is None:
-        windows = stored_windows(spark, store_dir)
-    else:
-        other_days = snapshot.drop("pair").where(~utc_day("evt_block_time").isin(days))
-        windows = other_days.unionByName(stored_windows(spark, store_dir, days)).checkpoint()
+        write_table(stored_snapshot(spark, store_dir), snapshot_dir)
+        return
+    other_days = snapshot.drop("pair").where(~utc_day("evt_block_time").isin(days))
+    windows = other_days.unionByName(stored_windows(spark, store_dir, days)).checkpoint()
     write_table(reports.latest_snapshot(windows), snapshot_dir)
 
 
@@ -131,7 +138,5 @@ def streaming_latest_snapshot(
     snapshot_dir = os.path.join(store_dir, "latest_snapshot")
     streaming_window_yields(tables, stream, store_dir, checkpoint_dir, rule, snapshot_dir)
     snapshot = read_if_exists(stream.sparkSession, snapshot_dir)
-    if snapshot is None:
-        return reports.latest_snapshot(stored_windows(stream.sparkSession, store_dir))
-    return snapshot
+    return stored_snapshot(stream.sparkSession, store_dir) if snapshot is None else snapshot
 

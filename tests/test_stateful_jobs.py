@@ -54,6 +54,7 @@ def test_incremental_windows_equal_batch(spark, odd_tables, scratch_dir):
         incremental.incremental_window_yields(landed(odd_tables, cutoff), scratch_dir)
     stored = incremental.incremental_window_yields(odd_tables, scratch_dir)
     same_rows(rollup.window_yields(yields.swap_yields(odd_tables)), stored)
+    same_rows(reports.latest_snapshot(rollup.window_yields(yields.swap_yields(odd_tables))), incremental.stored_snapshot(spark, scratch_dir))
 
 
 def test_reprice_equals_fresh_build(spark, odd_tables, scratch_dir):
@@ -275,6 +276,35 @@ def test_repricing_a_token_leaves_files_without_its_pools_alone(spark, odd_table
     assert gone and all(folder.startswith(f"day={day}/") for folder in gone) and len(gone) < incremental.POOL_BUCKETS
 
 
+def test_latest_windows_are_found_without_reading_old_days(spark, odd_tables, scratch_dir, monkeypatch):
+    latest = reports.latest_snapshot(rollup.window_yields(yields.swap_yields(odd_tables)))
+    newest = latest.agg(F.max(F.to_date("evt_block_time"))).first()[0]
+    busy = latest.where(F.to_date("evt_block_time") > F.lit(newest - dt.timedelta(days=3))).select(F.col("pool").alias("_pool"))
+    events = odd_tables.swap_events
+    tables = odd_tables.with_swaps(events.join(busy, F.lower(F.trim("contract_address")) == F.col("_pool"), "left_semi"))
+    incremental.build_stores(tables, scratch_dir)
+    read, stored = [], incremental.stored_windows
+    monkeypatch.setattr(incremental, "stored_windows", lambda s, folder, days=None: read.append(days) or stored(s, folder, days))
+    assert incremental.stored_snapshot(spark, scratch_dir).count() == busy.count()
+    assert [len(days) for days in read] == [incremental.SEARCH_DAYS]
+
+
+def test_a_pool_whose_newest_windows_went_is_found_further_back(spark, scratch_dir):
+    tables = build_hand_tables(spark)
+    old = tables.swap_events.withColumn("evt_block_time", F.col("evt_block_time") - F.expr("INTERVAL 90 DAYS"))
+    old = old.withColumn("evt_tx_hash", F.concat("evt_tx_hash", F.lit("00")))
+    prices = tables.token_prices_daily
+    both = tables.with_swaps(tables.swap_events.unionByName(old)).with_prices(
+        prices.unionByName(prices.withColumn("day", F.date_sub("day", 90)))
+    )
+    incremental.build_stores(both, scratch_dir)
+    newest = incremental.stored_snapshot(spark, scratch_dir)
+    same_rows(reports.latest_snapshot(rollup.window_yields(yields.swap_yields(both))), newest)
+    days = sorted(r[0] for r in newest.select(F.to_date("evt_block_time")).distinct().collect())
+    incremental.backfill_window_yields(both.with_swaps(old), scratch_dir, days[0], days[-1])
+    same_rows(reports.latest_snapshot(rollup.window_yields(yields.swap_yields(both.with_swaps(old)))), incremental.stored_snapshot(spark, scratch_dir))
+
+
 def test_an_event_keeps_its_first_delivery(spark, scratch_dir):
     tables = build_hand_tables(spark)
     events = tables.swap_events
