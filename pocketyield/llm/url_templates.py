@@ -5,9 +5,11 @@ segments that vary (numbers, long codes, and any place where a host has many
 different ones for its pages) become wildcards. Such a place has one wildcard
 for branches without blocked labels and one for wholly blocked branches; mixed
 ones keep their names, so no page is blocked for its neighbours. Branches whose labelled pages are blocked
-about as often as their parent's are merged into it. A template is blocked when
-its smoothed share of blocked pages is high; without labels of its own or of a
-merged parent it stays allowed.
+about as often as their parent's are merged into it. A branch without labels is
+merged with its place's blocked branches if it holds the same further segments
+as they do and the allowed branches hold others. A template is blocked when
+its smoothed share of blocked pages is high; without labels of its own or of
+merged branches it stays allowed.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pocketyield.operators.joins import lookup_join
+
 # (host, path, verdict): a rule fits its host and all subdomains if the path starts with its path.
 RULES = (
     ("com", "/", "allow"),
@@ -32,6 +36,7 @@ OTHERS, BLOCKED = "{any}", "{blocked}"  # its branches without blocked labels, a
 LEAST_PURITY = 0.8  # smoothed share of blocked pages from which a template is blocked
 PRIOR = (1.0, 3.0)  # pages that every template is taken to have beforehand: blocked, and all
 SIMILAR = 1.96  # standard errors within which a branch counts as its parent's like
+LEAST_SHARED = 0.5  # share of a branch's pages that blocked branches must have the like of
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -74,7 +79,8 @@ def judge_urls(
     Reads page_id and url. Pages that a rule fits take its verdict and are the
     labelled pages from which templates learn; ``purity`` is a template's
     smoothed share of blocked ones. Repeated rows each return, an empty table
-    gives none, and a url without a host is judged like any other.
+    gives none, and a url without a host is judged like any other. The tree is
+    written to Spark's checkpoint folder.
     """
     host, path = url_parts(F.col("url").cast("string"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -101,11 +107,17 @@ def judge_urls(
         tree = tree.withColumn("template", F.when(F.col("_host").isNotNull(), wild).otherwise(F.col("template")))
         tree = tree.drop("_host", "_place", "_mixed")
 
-    verdicts = _purity(tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")))
+    tree = tree.checkpoint()  # far fewer rows than pages, and read several times from here on
+    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
+    templates = tree.groupBy("host", "template").agg(*sums)
+    verdicts = _purity(templates).join(_like_blocked_branches(templates, depth), ["host", "template"], "left")
+    verdicts = verdicts.select("host", "template", F.greatest("purity", "branch_purity").alias("purity"))
     learned = tree.select("host", "segments", "template").join(verdicts, ["host", "template"])
-    learned = learned.select("host", "segments", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity")
+    joined = lambda c: F.concat(F.lit("/"), F.array_join(c, "/"))
+    learned = learned.select("host", joined("segments").alias("segments"), joined("template").alias("template"), "purity")
     by_template = F.when(F.col("purity") >= least_purity, "block").otherwise("allow")
-    return judged.join(learned, ["host", "segments"]).select(
+    judged = judged.withColumn("segments", joined("segments"))
+    return lookup_join(judged, learned, ["host", "segments"], "inner", salt_from=["page_id", "path"]).select(
         "page_id",
         "host",
         "path",
@@ -128,3 +140,44 @@ def _purity(templates: DataFrame) -> DataFrame:
     merged = Window.partitionBy("host", F.size("template"), F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0))), "alike")
     pool = lambda c: F.when(F.col("alike"), F.sum(c).over(merged)).otherwise(F.col(c))
     return templates.select("host", "template", ((pool("blocked") + PRIOR[0]) / (pool("labelled") + PRIOR[1])).alias("purity"))
+
+
+def _like_blocked_branches(templates: DataFrame, depth: int) -> DataFrame:
+    """Templates in unlabelled branches that resemble their place's blocked branches: host, template, branch_purity.
+
+    Branches are compared by what follows them in their paths. Only places that
+    also have allowed branches tell what sets the blocked ones apart.
+    """
+    level, branch, place = F.col("level"), ["host", "place", "name"], ["host", "place"]
+    parts = templates.where(F.size("template") > 1).withColumn("level", F.explode(F.sequence(F.lit(1), F.size("template") - 1)))
+    parts = parts.select(
+        "*",
+        F.slice("template", 1, level - 1).alias("place"),
+        F.element_at("template", level).alias("name"),
+        F.slice("template", level + 1, depth + 1).alias("rest"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
+    kind = F.when(F.col("labelled") == 0, "open").when(F.col("blocked") == 0, "allowed")
+    kind = kind.when(F.col("blocked") == F.col("labelled"), "blocked")
+    kinds = parts.groupBy(*branch).agg(*sums).withColumn("kind", kind)
+    of = lambda kind, count: F.sum(F.when(F.col("kind") == kind, F.col(count)).otherwise(0))
+    places = kinds.groupBy(*place).agg(
+        of("blocked", "pages").alias("blocked_pages"),
+        of("allowed", "pages").alias("allowed_pages"),
+        of("blocked", "blocked").alias("known"),
+    )
+    places = places.where((F.col("blocked_pages") > 0) & (F.col("allowed_pages") > 0))
+    whole = kinds.select(*branch, "kind", F.col("pages").alias("branch_pages"))
+    held = parts.select(*branch, "rest", "pages").join(whole, branch).join(places, place)
+    shares = held.groupBy(*place, "rest").agg(
+        (of("blocked", "pages") / F.max("blocked_pages")).alias("in_blocked"),
+        (of("allowed", "pages") / F.max("allowed_pages")).alias("in_allowed"),
+    )
+    compared = held.where("kind = 'open'").join(shares, [*place, "rest"]).withColumn("share", F.col("pages") / F.col("branch_pages"))
+    shared = lambda other: F.sum(F.least("share", other))
+    alike = compared.groupBy(*branch).agg(
+        shared("in_blocked").alias("like_blocked"), shared("in_allowed").alias("like_allowed"), F.max("known").alias("known")
+    )
+    alike = alike.where((F.col("like_blocked") >= LEAST_SHARED) & (F.col("like_allowed") <= F.col("like_blocked") / 2))
+    purity = (F.col("known") + PRIOR[0]) / (F.col("known") + PRIOR[1])
+    return parts.join(alike, branch).groupBy("host", "template").agg(F.max(purity).alias("branch_purity"))

@@ -136,3 +136,17 @@ def test_many_sections_do_not_spread_a_block(spark):
     assert ((found.verdict == "block") == found.path.str.match("/(es|fr)/")).all()
     assert found[found.host == "a.net"].template.nunique() == 62
     assert set(found[found.host == "b.net"].template) == {"/{any}/*", "/{blocked}/*"}
+
+
+def test_an_unlabelled_branch_like_the_blocked_ones_is_blocked(spark):
+    # Made-up sections: two hold adverts, two hold articles, one of each kind has labels; a third has nothing but numbers.
+    holds = {"ads": ("banner", "click"), "promo": ("banner", "click"), "blog": ("post", "tag"), "news": ("post", "tag"), "list": ("7", "8")}
+    urls = [f"http://{h}/{s}/{x}/{i}" for h in ("h.org", "g.org") for s, rest in holds.items() for x in rest for i in range(9)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    # The second host has no allowed pages to compare with.
+    rules = [("h.org", "/ads/", "block"), ("h.org", "/blog/", "allow"), ("g.org", "/ads/", "block")]
+    found = url_templates.judge_urls(pages, rules).toPandas()
+    assert len(found) == len(urls)
+    blocked = found[found.verdict == "block"]
+    assert set(blocked.host + "/" + blocked.path.str.split("/").str[1]) == {"h.org/ads", "h.org/promo", "g.org/ads"}
+    assert url_templates.judge_urls(pages.limit(0)).count() == 0
