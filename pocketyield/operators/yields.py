@@ -158,12 +158,14 @@ def known_token_swaps(
     rule: str = "compat",
     pools: DataFrame | None = None,
     events: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """First deliveries of known pools whose tokens both have decimals, with reserves and fees in tokens.
 
     ``pools`` (column ``pool``) restricts the pool dimension, and the feed to
     events delivered for one of these pools before repeats are removed; ``events`` replaces the deduplicated feed (for input that is already
-    one row per event, such as a stream that drops repeats itself).
+    one row per event, such as a stream that drops repeats itself). With
+    ``how="left"``, events of other pools stay, without tokens.
     """
     meta = dimensions.known_pools(tables.pool_created, tables.erc20_tokens).drop("pair")
     if pools is not None:
@@ -174,7 +176,7 @@ def known_token_swaps(
             named = feed.select(*KEY, canonical("contract_address").alias("pool"))
             feed = all_deliveries(feed, lookup_join(named, meta.select("pool"), ["pool"], "left_semi"))
         events = first_deliveries(feed)
-    df = lookup_join(events.withColumnRenamed("contract_address", "pool"), meta, ["pool"], "inner")
+    df = lookup_join(events.withColumnRenamed("contract_address", "pool"), meta, ["pool"], how)
     return df.withColumns({**swap_math(rule), "day": utc_day("evt_block_time")})
 
 
@@ -183,9 +185,10 @@ def valued_swaps(
     rule: str = "compat",
     pools: DataFrame | None = None,
     events: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """``known_token_swaps`` plus each token's USD price of the day, USD values and yield per dollar."""
-    df = known_token_swaps(tables, rule, pools, events)
+    df = known_token_swaps(tables, rule, pools, events, how)
     return with_usd_values(with_day_prices(df, tables.token_prices_daily))
 
 
@@ -194,9 +197,13 @@ def swap_yields(
     rule: str = "compat",
     pools: DataFrame | None = None,
     events: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """The per-swap yield table: one row per event of a known pool with known token decimals."""
-    return valued_swaps(tables, rule, pools, events).select(*SWAP_YIELD_COLUMNS)
+    """The per-swap yield table: one row per event of a known pool with known token decimals.
+
+    With ``how="left"``, events of other pools stay as well, with null tokens and values.
+    """
+    return valued_swaps(tables, rule, pools, events, how).select(*SWAP_YIELD_COLUMNS)
 
 
 def input_value_usd() -> Column:

@@ -13,7 +13,7 @@ window store by the day of the window start):
 - ``pools/``   first and last day of each pool's complete windows, a row for
   every run that moved them: where a search for the latest windows has to look
 - ``_marks/<job>`` the greatest ``ingest_time`` a job has processed
-- ``_open`` batches whose keys are written but whose swaps may not be
+- ``_open`` batches whose swaps may be written but whose keys may not be
 
 Each run handles feed rows landed after its mark, writes data first and the
 mark last. New events are told from stored ones by key alone. The windows of
@@ -34,10 +34,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pocketyield import session
 from pocketyield.functions.timebuckets import ntz_literal, utc_day
 from pocketyield.operators import dimensions, reports, rollup, yields
-from pocketyield.operators.dedup import all_deliveries, first_deliveries
-from pocketyield.operators.joins import lookup_join
+from pocketyield.operators.dedup import all_deliveries, first_deliveries, normalize_events
+from pocketyield.operators.joins import fits_broadcast, lookup_join
 from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS, SWAP_YIELDS, WINDOW_YIELDS
 from pocketyield.sources.tables import SwapTables
@@ -109,13 +110,16 @@ def with_key_hashes(events: DataFrame) -> DataFrame:
     return events.select("*", first.alias("key1"), F.xxhash64(F.lit(1), *KEY).alias("key2"), F.pmod(first, F.lit(KEY_BUCKETS)).alias("bucket"))
 
 
+def _key_rows(swaps: DataFrame) -> DataFrame:
+    return with_key_hashes(swaps.select(*KEY, "batch")).select(*HASHES, "batch", "bucket")
+
+
 def _write_key_index(swaps: DataFrame, store_dir: str) -> None:
-    keys = with_key_hashes(swaps.select(*KEY, "batch")).select(*HASHES, "batch", "bucket")
-    write_table(keys, os.path.join(store_dir, KEY_STORE), ["bucket"])
+    write_table(_key_rows(swaps), os.path.join(store_dir, KEY_STORE), ["bucket"])
 
 
 def _open_batches(spark: SparkSession, store_dir: str) -> list[int]:
-    """Batches that stopped between their keys and their swaps; the next one that ends well closes them."""
+    """Batches that stopped between their swaps and their keys; the next one that ends well closes them."""
     found = read_if_exists(spark, os.path.join(store_dir, "_open"))
     return [] if found is None else [r[0] for r in found.collect()]
 
@@ -142,6 +146,18 @@ def stored_keys(events: DataFrame, store_dir: str) -> DataFrame | None:
     return index.where(~F.col("batch").isin(unsure)).select(*HASHES).unionByName(kept.select(*HASHES))
 
 
+def _already_stored(feed: DataFrame, store_dir: str) -> DataFrame | None:
+    """Key hashes of the stored events that ``feed`` delivers again; None for an empty store."""
+    keys = with_key_hashes(normalize_events(feed.select(*KEY)))
+    stored = stored_keys(keys, store_dir)
+    if stored is None:
+        return None
+    # The keys look up the stored ones, which are scanned but not shuffled when the batch is small.
+    small = fits_broadcast(keys.select(*HASHES), session.broadcast_max_rows(feed.sparkSession))
+    known = lookup_join(stored, keys.select(*HASHES).distinct(), HASHES, "left_semi", small=small, skewed_keys=False)
+    return known.checkpoint(eager=True)
+
+
 def merge_new_swaps(
     tables: SwapTables, feed: DataFrame, store_dir: str, batch: int, rule: str = "compat"
 ) -> list[dt.date]:
@@ -153,20 +169,21 @@ def merge_new_swaps(
     the feed touches, the same ones when a batch is run again.
     """
     spark = feed.sparkSession
-    events = with_key_hashes(first_deliveries(feed))
-    stored = stored_keys(events, store_dir)
-    if stored is not None:
-        # The new keys look up the stored ones, which are scanned but not shuffled when the batch is small.
-        known = lookup_join(stored, events.select(*HASHES), HASHES, "left_semi", skewed_keys=False)
-        events = lookup_join(events, known, HASHES, "left_anti", skewed_keys=False)
-    events = events.checkpoint(eager=True)
+    events = first_deliveries(feed)
+    known = _already_stored(feed, store_dir)
+    if known is not None:
+        events = lookup_join(with_key_hashes(events), known, HASHES, "left_anti", skewed_keys=False)
     tag = F.lit(batch).cast("bigint").alias("batch")
-    _set_open_batches(spark, store_dir, sorted({*_open_batches(spark, store_dir), batch}))
-    append_table(events.select(*HASHES, tag, "bucket"), os.path.join(store_dir, KEY_STORE), ["bucket"])
-    rows = yields.swap_yields(tables, rule, events=events.drop(*HASHES, "bucket"))
-    decided = events.select(*KEY, utc_day("evt_block_time").alias("day")).join(rows, KEY, "left")
-    decided = decided.select("*", tag, pool_bucket()).select(*STORED_SWAP_COLUMNS)
-    append_table(decided, os.path.join(store_dir, SWAP_STORE), SWAP_FOLDERS)
+    unfinished = sorted({*_open_batches(spark, store_dir), batch})
+    _set_open_batches(spark, store_dir, unfinished)
+    # One pass from the feed to the store: only the columns that yields need are shuffled, and nothing is staged.
+    rows = yields.swap_yields(tables, rule, events=events, how="left")
+    rows = rows.select("*", utc_day("evt_block_time").alias("day"), tag)
+    decided = rows.withColumn("pool", F.when(F.col("token0").isNotNull(), F.col("pool"))).select("*", pool_bucket())
+    swap_path = os.path.join(store_dir, SWAP_STORE)
+    append_table(decided.select(*STORED_SWAP_COLUMNS), swap_path, SWAP_FOLDERS)
+    written = spark.read.parquet(swap_path).where(F.col("batch").isin(unfinished))
+    append_table(_key_rows(written), os.path.join(store_dir, KEY_STORE), ["bucket"])
     _set_open_batches(spark, store_dir, [])
     return _days_of(feed.select(utc_day("evt_block_time").alias("day")))
 

@@ -252,6 +252,33 @@ def test_keys_of_a_stopped_batch_do_not_hide_its_events(spark, odd_tables, scrat
     same_rows(yields.swap_yields(odd_tables), incremental.incremental_swap_yields(odd_tables, scratch_dir))
 
 
+def test_swaps_of_a_batch_stopped_before_its_keys_are_stored_once(spark, hand, scratch_dir, monkeypatch):
+    append = incremental.append_table
+
+    def stop_before_keys(df, path, folders):
+        if path.endswith(incremental.KEY_STORE):
+            raise RuntimeError("stopped")
+        append(df, path, folders)
+
+    monkeypatch.setattr(incremental, "append_table", stop_before_keys)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.incremental_swap_yields(hand, scratch_dir)
+    monkeypatch.setattr(incremental, "append_table", append)
+    for _ in range(2):
+        same_rows(yields.swap_yields(hand), incremental.incremental_swap_yields(hand, scratch_dir))
+
+
+def staged_bytes(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(root, f)) for root, _, names in os.walk(folder) for f in names)
+
+
+def test_a_first_merge_stages_no_copy_of_its_events(spark, hand, scratch_dir):
+    before = staged_bytes(spark)
+    incremental.merge_new_swaps(hand, hand.swap_events, scratch_dir, 1)
+    assert staged_bytes(spark) == before
+
+
 def test_a_small_batch_reads_only_its_own_buckets_of_keys(spark, odd_tables, scratch_dir):
     incremental.build_stores(odd_tables, scratch_dir)
     few = incremental.with_key_hashes(dedup.first_deliveries(odd_tables.swap_events).limit(2)).checkpoint()
