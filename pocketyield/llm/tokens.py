@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -19,9 +20,9 @@ import pyarrow.compute as pc
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # Splitting at white space takes these for spaces; vocabularies may take them for ordinary characters.
-_ODD_SPACES = re.compile(rb"[\x1c-\x1f]|\xc2\x85")
-# Letters, then ASCII marks without the apostrophe, which can begin a contraction.
-_LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+_ODD_SPACES = re.compile(rb"[\x1c-\x1f]"), re.compile(rb"\xc2\x85")
+# ASCII marks without the apostrophe, which can begin a contraction.
+_MARKS = string.punctuation.replace("'", "")
 
 
 MOST_WORDS, MOST_MARKS = 500_000, 20_000
@@ -62,12 +63,10 @@ class _Words:
 
     def ids(self, word: str) -> bytes:
         """Little-endian unsigned 32-bit ids of one word."""
-        letters, marks = word, ""
-        if not word.isalpha():
-            parts = _LETTERS_AND_MARKS.fullmatch(word)
-            if parts is None:
-                return self._whole(word)
-            letters, marks = parts.groups()
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha():
+            return self._whole(word)
+        marks = word[len(letters) :]
         ids = self._run(letters)
         if ids is None:
             # Lower-casing such letters can leave a mark of its own, which joins those that follow.
@@ -80,6 +79,11 @@ class _Words:
             self.marks[marks] = self._whole(marks)
         return ids + self.marks[marks]
 
+    def column(self, words: list[str]) -> list[bytes]:
+        """Ids of many words. Most are runs of letters seen before, which need no more than a look-up."""
+        seen = self.letters.get
+        return [seen(word.lower()) or self.ids(word) for word in words]
+
     def _run(self, letters: str) -> bytes | None:
         """Ids of a run of letters, which is one unit of the vocabulary's model; None if it has to be encoded in place."""
         lower = letters.lower()
@@ -160,19 +164,19 @@ class TokenEncoder:
         A null text has no ids.
         """
         texts = pc.fill_null(texts.cast(pa.string()), "")
-        if not self.by_words or _ODD_SPACES.search(_characters(texts)):
+        if not self.by_words or any(space.search(_characters(texts)) for space in _ODD_SPACES):
             return self._by_texts(texts.to_pylist())
         split = pc.utf8_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        known = list(map(self.words.ids, coded.dictionary.to_pylist()))
-        ids = np.frombuffer(b"".join(known), np.uint32)
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        first = np.cumsum(sizes) - sizes
-        words = np.asarray(coded.indices)
-        ends = np.concatenate(([0], np.cumsum(sizes[words])))
-        at = np.repeat(first[words] - ends[:-1], sizes[words]) + np.arange(ends[-1])
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(self.words.column(words), pa.large_binary())
+        # Arrow lines up the ids of all words in one buffer, and the ends of the words with them.
+        found = known.take(coded.indices)
+        _, bounds, data = found.buffers()
+        ends = np.frombuffer(bounds, np.int64, len(found) + 1) // 4 if len(found) else np.zeros(1, np.int64)
+        ids = np.frombuffer(data, np.uint32, ends[-1]) if ends[-1] else np.zeros(0, np.uint32)
         starts = np.asarray(split.offsets).astype(np.int64) - split.offsets[0].as_py()
-        return ids[at], ends[starts]
+        return ids, ends[starts]
 
     def _by_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts]
