@@ -196,7 +196,8 @@ def _replace_window_days(swaps: DataFrame, store_dir: str, days: list[dt.date])
     """
     state = rollup.window_partials(swaps).withColumn("day", utc_day("evt_block_time"))
     marks = swaps.sparkSession.createDataFrame([(d,) for d in days], "day date")
-    replace_partitions(state.unionByName(marks, allowMissingColumns=True), os.path.join(store_dir, WINDOW_STORE), ["day"])
+    rows = state.unionByName(marks, allowMissingColumns=True)
+    replace_partitions(rows, os.path.join(store_dir, WINDOW_STORE), ["day"], own_rows=False)
     _widen_pool_days(swaps.sparkSession, store_dir, days)
 
 
