@@ -206,6 +206,18 @@ def swap_yields(
     return valued_swaps(tables, rule, pools, events, how).select(*SWAP_YIELD_COLUMNS)
 
 
+def event_inputs() -> list[str | Column]:
+    """What the per-swap table needs of a normalized event: key, pool, time, tick, and raw amounts as numbers."""
+    numbers = [amounts.raw_number(c).alias(c) for c in ("liquidity", "amount0", "amount1")]
+    return [*KEY, "contract_address", "evt_block_time", "tick", *numbers]
+
+
+def lookups_fit_broadcast(tables: SwapTables) -> bool:
+    """True when ``swap_yields`` looks up pools and prices without moving the events."""
+    dims = dimensions.known_pools(tables.pool_created, tables.erc20_tokens), dimensions.daily_prices(tables.token_prices_daily)
+    return all(fits_broadcast(dim, session.broadcast_max_rows(dim.sparkSession)) for dim in dims)
+
+
 def input_value_usd() -> Column:
     """USD value paid into the pool: sum over input legs of ``amount / 10^decimals * price``."""
     leg0 = F.when(

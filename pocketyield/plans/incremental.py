@@ -37,9 +37,9 @@ from pyspark.sql import functions as F
 from pocketyield import session
 from pocketyield.functions.timebuckets import ntz_literal, utc_day
 from pocketyield.operators import dimensions, reports, rollup, yields
-from pocketyield.operators.dedup import all_deliveries, first_deliveries, normalize_events
+from pocketyield.operators.dedup import all_deliveries, first_deliveries, first_deliveries_in_place, normalize_events, repeated_events
 from pocketyield.operators.joins import fits_broadcast, lookup_join
-from pocketyield.plans.storage import append_table, read_if_exists, replace_partitions, write_table
+from pocketyield.plans.storage import append_table, balanced, read_if_exists, replace_partitions, write_table
 from pocketyield.sources.schemas import SWAP_YIELD_COLUMNS, SWAP_YIELDS, WINDOW_YIELDS
 from pocketyield.sources.tables import SwapTables
 
@@ -99,9 +99,9 @@ def batch_id(batch: DataFrame) -> int | None:
     return row[0] if row else None
 
 
-def pool_bucket() -> Column:
-    """The part of a day's swaps that a pool belongs to (0 for events without a yield, which have no pool)."""
-    return F.coalesce(F.pmod(F.xxhash64("pool"), F.lit(POOL_BUCKETS)), F.lit(0)).cast("int").alias("pools")
+def pool_bucket(pool: str = "pool") -> Column:
+    """The part of a day's swaps that a pool belongs to (the same one for all events without a yield, which have no pool)."""
+    return F.coalesce(F.pmod(F.xxhash64(pool), F.lit(POOL_BUCKETS)), F.lit(0)).cast("int").alias("pools")
 
 
 def with_key_hashes(events: DataFrame) -> DataFrame:
@@ -168,24 +168,38 @@ def merge_new_swaps(
     stored as rows without a pool, so that they stay decided. Returns the days
     the feed touches, the same ones when a batch is run again.
     """
+    repeated = repeated_events(feed).persist()  # read again by every scan of the feed
+    try:
+        _append_new_swaps(tables, feed, first_deliveries_in_place(feed, repeated), store_dir, batch, rule)
+    finally:
+        repeated.unpersist()
+    return _days_of(feed.select(utc_day("evt_block_time").alias("day")))
+
+
+def _append_new_swaps(
+    tables: SwapTables, feed: DataFrame, events: DataFrame, store_dir: str, batch: int, rule: str
+) -> None:
+    """Write the yields and keys of those ``events``, the first deliveries of ``feed``, that are not yet stored."""
     spark = feed.sparkSession
-    events = first_deliveries(feed)
     known = _already_stored(feed, store_dir)
     if known is not None:
         events = lookup_join(with_key_hashes(events), known, HASHES, "left_anti", skewed_keys=False)
     tag = F.lit(batch).cast("bigint").alias("batch")
     unfinished = sorted({*_open_batches(spark, store_dir), batch})
     _set_open_batches(spark, store_dir, unfinished)
-    # One pass from the feed to the store: only the columns that yields need are shuffled, and nothing is staged.
-    rows = yields.swap_yields(tables, rule, events=events, how="left")
-    rows = rows.select("*", utc_day("evt_block_time").alias("day"), tag)
+    # Events move to their folders once, before the wide columns of the table exist, and nothing is staged.
+    day, in_place = utc_day("evt_block_time").alias("day"), yields.lookups_fit_broadcast(tables)
+    events = events.select(*yields.event_inputs())
+    if in_place:
+        events = balanced(events.select("*", day, pool_bucket("contract_address")), SWAP_FOLDERS).drop(*SWAP_FOLDERS)
+    rows = yields.swap_yields(tables, rule, events=events, how="left").select("*", day, tag)
     decided = rows.withColumn("pool", F.when(F.col("token0").isNotNull(), F.col("pool"))).select("*", pool_bucket())
+    decided = decided.select(*STORED_SWAP_COLUMNS)
     swap_path = os.path.join(store_dir, SWAP_STORE)
-    append_table(decided.select(*STORED_SWAP_COLUMNS), swap_path, SWAP_FOLDERS)
+    append_table(decided if in_place else balanced(decided, SWAP_FOLDERS), swap_path, SWAP_FOLDERS)
     written = spark.read.parquet(swap_path).where(F.col("batch").isin(unfinished))
-    append_table(_key_rows(written), os.path.join(store_dir, KEY_STORE), ["bucket"])
+    append_table(balanced(_key_rows(written), ["bucket"]), os.path.join(store_dir, KEY_STORE), ["bucket"])
     _set_open_batches(spark, store_dir, [])
-    return _days_of(feed.select(utc_day("evt_block_time").alias("day")))
 
 
 def _replace_window_days(swaps: DataFrame, store_dir: str, days: list[dt.date]) -> None:

@@ -279,6 +279,37 @@ def test_a_first_merge_stages_no_copy_of_its_events(spark, hand, scratch_dir):
     assert staged_bytes(spark) == before
 
 
+def test_a_merge_moves_events_before_their_yields_exist(spark, hand, scratch_dir, monkeypatch):
+    plans, append = {}, incremental.append_table
+
+    def keep_plan(df, path, folders=()):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        append(df, path, folders)
+
+    monkeypatch.setattr(incremental, "append_table", keep_plan)
+    incremental.merge_new_swaps(hand, hand.swap_events, scratch_dir, 1)
+    above, _ = plans[incremental.SWAP_STORE].split("RebalancePartitions")
+    assert above.count("Join LeftOuter") == 3, "pools and both prices are looked up after the move"
+    same_rows(yields.swap_yields(hand), incremental.stored_swaps(spark, scratch_dir))
+
+
+def test_only_repeated_events_are_shuffled_for_their_first_delivery(spark, odd_tables):
+    feed = odd_tables.swap_events
+    repeated = dedup.repeated_events(feed).checkpoint()
+    assert 0 < repeated.count() < feed.count() / 4
+    same_rows(dedup.first_deliveries(feed), dedup.first_deliveries_in_place(feed, repeated))
+
+
+def test_merges_store_the_same_swaps_when_no_lookup_may_be_broadcast(spark, hand, scratch_dir):
+    expected = yields.swap_yields(hand).checkpoint()
+    spark.conf.set("pocketyield.broadcast.maxRows", "1")
+    try:
+        incremental.merge_new_swaps(hand, hand.swap_events, scratch_dir, 1)
+        same_rows(expected, incremental.stored_swaps(spark, scratch_dir))
+    finally:
+        spark.conf.unset("pocketyield.broadcast.maxRows")
+
+
 def test_a_small_batch_reads_only_its_own_buckets_of_keys(spark, odd_tables, scratch_dir):
     incremental.build_stores(odd_tables, scratch_dir)
     few = incremental.with_key_hashes(dedup.first_deliveries(odd_tables.swap_events).limit(2)).checkpoint()
